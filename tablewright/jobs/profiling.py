@@ -165,3 +165,17 @@ def select_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
             fams.append("datetime")
         rows.extend((info.name, f) for f in fams)
     return spark.createDataFrame(rows, "column_name STRING, family STRING")
+
+
+def approx_distinct_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct present values of every wide-table column, in bounded memory."""
+    from tablewright.operators.approx import approx_distinct
+
+    return approx_distinct(read_table(spark, tables_dir, "features_wide"))
+
+
+def approx_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most frequent pages and accounts of the event table, with approximate counts."""
+    from tablewright.operators.approx import approx_top_values
+
+    return approx_top_values(read_table(spark, tables_dir, "event_log"), ["page", "user_id"], k=10)

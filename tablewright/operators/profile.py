@@ -75,6 +75,11 @@ def _encode(info: C.ColumnInfo, nan_is_null: bool) -> Column:
     return c.cast("string")
 
 
+def encode_value(info: C.ColumnInfo, nan_is_null: bool = True) -> Column:
+    """A column's present value in its comparable encoding (NULL when missing)."""
+    return _encode(info, nan_is_null)
+
+
 def render_value(family_col: Column, type_col: Column) -> Column:
     """Text of a value-table row given its column's family and Spark type string.
 

@@ -15,12 +15,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "tablewright", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
+def local_session(app_name: str = "tablewright", cores: str = "*", shuffle_partitions: int = 8,
+                  driver_memory: str = "8g") -> SparkSession:
     """A local session with settings suited to small inputs (tests, examples)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
