@@ -97,3 +97,32 @@ def score_role_logistic(spark: SparkSession, tables_dir: str, model_path: str |
         model = FE.RoleModel.load(path)
     score = read_table(spark, tables_dir, "score_rows")
     return model.score(score, KEY)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+
+STANDARD_SCALE_SQL = """
+WITH s AS (
+  SELECT avg(num_var1) AS m1, coalesce(nullif(stddev_pop(num_var1), 0), 1) AS s1,
+         avg(num_var2) AS m2, coalesce(nullif(stddev_pop(num_var2), 0), 1) AS s2
+  FROM train_rows)
+SELECT row_id, (num_var1 - m1) / s1 AS num_var1_scaled, (num_var2 - m2) / s2 AS num_var2_scaled
+FROM score_rows CROSS JOIN s
+"""
+
+ONE_HOT_ENCODE_SQL = """
+WITH lv AS (
+  SELECT DISTINCT 'cat_varA' AS column_name, cat_varA AS value FROM train_rows
+  UNION ALL SELECT DISTINCT 'cat_varB', cat_varB FROM train_rows),
+ix AS (
+  SELECT column_name, value,
+         (row_number() OVER (PARTITION BY column_name ORDER BY value ASC NULLS LAST) - 1)::INTEGER AS hot_index,
+         (count(*) OVER (PARTITION BY column_name))::INTEGER AS n_levels
+  FROM lv),
+n AS (SELECT DISTINCT column_name, n_levels FROM ix),
+s AS (FROM (SELECT row_id, cat_varA, cat_varB FROM score_rows)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN (cat_varA, cat_varB)))
+SELECT s.row_id, s.column_name, ix.hot_index, n.n_levels
+FROM s JOIN n ON n.column_name = s.column_name
+LEFT JOIN ix ON ix.column_name = s.column_name AND ix.value IS NOT DISTINCT FROM s.value
+"""

@@ -179,3 +179,43 @@ def approx_top_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tablewright.operators.approx import approx_top_values
 
     return approx_top_values(read_table(spark, tables_dir, "event_log"), ["page", "user_id"], k=10)
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+
+TABLE_SHAPE_SQL = """
+SELECT t.table_name,
+       (CASE t.table_name
+          WHEN 'event_log' THEN (SELECT count(*) FROM event_log)
+          WHEN 'features_wide' THEN (SELECT count(*) FROM features_wide)
+          WHEN 'wide_raw' THEN (SELECT count(*) FROM wide_raw)
+          WHEN 'train_rows' THEN (SELECT count(*) FROM train_rows)
+          WHEN 'score_rows' THEN (SELECT count(*) FROM score_rows)
+          WHEN 'source_rows' THEN (SELECT count(*) FROM source_rows) END)::BIGINT AS n_rows,
+       (SELECT count(*) FROM information_schema.columns c WHERE c.table_name = t.table_name)::INTEGER AS n_columns
+FROM (VALUES ('event_log'), ('features_wide'), ('wide_raw'), ('train_rows'), ('score_rows'), ('source_rows')) t(table_name)
+"""
+
+VALUE_COUNTS_SQL = """
+WITH t AS (SELECT CAST(user_id AS VARCHAR) AS user_id, session_id, event_type, device, country, page FROM event_log),
+l AS (FROM t UNPIVOT (value FOR column_name IN (user_id, session_id, event_type, device, country, page)))
+SELECT column_name, value, count(*)::BIGINT AS n FROM l GROUP BY column_name, value
+"""
+
+PROFILE_MERGE_SQL = """
+WITH t AS (SELECT CAST(timezone('UTC', received_at) AS DATE) AS d, event_type, device, country FROM event_log),
+l AS (FROM t UNPIVOT INCLUDE NULLS (value FOR column_name IN (event_type, device, country))),
+b AS (SELECT d, column_name, value, count(*) AS n FROM l GROUP BY ALL)
+SELECT column_name, value, sum(n)::BIGINT AS n, count(*)::BIGINT AS n_batches FROM b GROUP BY column_name, value
+"""
+
+CAPPED_CATEGORY_COUNTS_SQL = """
+WITH l AS (FROM (SELECT COLUMNS('^(email|user_code|cat_[0-9]+|const_half_null|near_const)$') FROM features_wide)
+           UNPIVOT (value FOR column_name IN (COLUMNS(*)))),
+vc AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY ALL),
+d AS (SELECT column_name, count(*) AS n_distinct FROM vc GROUP BY column_name)
+SELECT vc.column_name, vc.value, vc.n::BIGINT AS n, false AS high_card
+FROM vc JOIN d USING (column_name) WHERE d.n_distinct <= 10000
+UNION ALL
+SELECT column_name, NULL, NULL, true FROM d WHERE n_distinct > 10000
+"""

@@ -318,3 +318,53 @@ def roles_of_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bytes_of_table(spark: SparkSession, tables_dir: str, name: str) -> int:
     return bytes_on_disk(spark, table_path(tables_dir, name))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+# The text columns of the wide table, NULL kept, as (column_name, value) rows.
+_WIDE_TEXT_LONG = """
+l AS (FROM (SELECT COLUMNS('^(email|user_code|cat_[0-9]+|const_half_null|near_const)$') FROM features_wide)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
+vc AS (SELECT column_name, value, count(*) AS n FROM l GROUP BY ALL),
+st AS (SELECT column_name, sum(n) AS n_rows, count(value) AS n_distinct, max(n) FILTER (WHERE value IS NOT NULL) AS mode_count
+       FROM vc GROUP BY column_name),
+ranked AS (SELECT column_name, value, n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, value ASC) AS rank
+           FROM vc WHERE value IS NOT NULL),
+kept AS (SELECT * FROM ranked WHERE rank <= 500 AND (n >= 50 OR rank = 1))
+"""
+
+TOP_K_CATEGORIES_SQL = "WITH " + _WIDE_TEXT_LONG + """
+SELECT column_name, value, n::BIGINT AS n, rank::INTEGER AS rank FROM kept
+"""
+
+CLASSIFY_TEXT_CARDINALITY_SQL = "WITH " + _WIDE_TEXT_LONG + """
+SELECT column_name, n_distinct::BIGINT AS n_distinct, n_distinct::DOUBLE / n_rows AS ratio,
+       n_distinct > 0 AND n_distinct::DOUBLE / n_rows <= 0.01 AS low_card
+FROM st
+"""
+
+BUCKET_RARE_CATEGORIES_SQL = "WITH " + _WIDE_TEXT_LONG + """,
+low AS (SELECT column_name FROM st WHERE n_distinct > 0 AND n_distinct::DOUBLE / n_rows <= 0.01)
+SELECT vc.column_name, coalesce(kept.value, 'OTHER') AS value, sum(vc.n)::BIGINT AS n
+FROM vc JOIN low USING (column_name)
+LEFT JOIN kept ON kept.column_name = vc.column_name AND kept.value = vc.value
+GROUP BY ALL
+"""
+
+DROP_NEAR_CONSTANT_TEXT_SQL = "WITH " + _WIDE_TEXT_LONG + """
+SELECT column_name, mode_count::DOUBLE / n_rows AS share, 'near_constant' AS reason
+FROM st WHERE mode_count::DOUBLE / n_rows >= 0.995
+"""
+
+DOWNCAST_INTEGERS_SQL = """
+WITH l AS (FROM (SELECT COLUMNS('^(id|user_id|account|cnt_[0-9]+|const_num|y)$')::BIGINT FROM features_wide)
+           UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+r AS (SELECT column_name, min(v) AS min_int, max(v) AS max_int FROM l GROUP BY column_name)
+SELECT column_name, min_int, max_int,
+       CASE WHEN min_int IS NULL THEN 'bigint'
+            WHEN min_int >= -128 AND max_int <= 127 THEN 'tinyint'
+            WHEN min_int >= -32768 AND max_int <= 32767 THEN 'smallint'
+            WHEN min_int >= -2147483648 AND max_int <= 2147483647 THEN 'int'
+            ELSE 'bigint' END AS target_type
+FROM r
+"""

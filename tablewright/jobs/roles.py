@@ -107,3 +107,14 @@ def split_target(spark: SparkSession, tables_dir: str, target: str = TARGET) ->
 def feature_columns(df: DataFrame, target: str = TARGET) -> list[str]:
     """Every column except the target, in table order (unchanged when the target is absent)."""
     return [c for c in df.columns if c != target]
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+
+DETECT_ID_BY_NAME_SQL = """
+SELECT table_name, column_name,
+       regexp_extract(lower(column_name), '\\b(id|uuid|guid|ssn|account|email)\\b', 1) <> '' AS id_by_name,
+       nullif(regexp_extract(lower(column_name), '\\b(id|uuid|guid|ssn|account|email)\\b', 1), '') AS matched
+FROM information_schema.columns
+WHERE table_name IN ('features_wide', 'wide_raw')
+"""

@@ -48,7 +48,7 @@ def approx_top_values(df: DataFrame, columns: list[str], k: int = 10, max_items:
     aggs = []
     for i, name in enumerate(columns):
         text = C.qcol(name).cast("string")
-        sketch = F.expr(f"approx_top_k(__v{i}, {int(k)}, {int(max_items)})")
+        sketch = F.expr(f"approx_top_k(__v{i}, {int(k)}, {int(max_items)}) FILTER (WHERE __v{i} IS NOT NULL)")
         aggs.append((text.alias(f"__v{i}"), sketch.alias(f"__t{i}")))
     src = df.select(*[a[0] for a in aggs])
     tops = src.agg(*[a[1] for a in aggs])
