@@ -67,9 +67,7 @@ def _encode(info: C.ColumnInfo, nan_is_null: bool) -> Column:
     if info.family == C.STRING:
         return c.cast("string")
     if info.family == C.NESTED:
-        if isinstance(dt, T.ArrayType):
-            return F.to_json(F.struct(c.alias("v")))
-        return F.to_json(c)
+        return F.when(c.isNotNull(), F.to_json(c))
     if isinstance(dt, T.BinaryType):
         return F.hex(c)
     return c.cast("string")
