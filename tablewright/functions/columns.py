@@ -104,3 +104,24 @@ def is_missing(info: ColumnInfo) -> Column:
 def flt_max() -> float:
     """The largest finite single-precision value."""
     return 3.4028234663852886e38
+
+
+def sql_ident(name: str) -> str:
+    """``name`` as a quoted SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+_SQL_ESCAPES = {"\\": "\\\\", "'": "\\'", "\n": "\\n", "\r": "\\r", "\t": "\\t", "\0": "\\0"}
+
+
+def sql_string(value: str) -> str:
+    """``value`` as a Spark SQL string literal (quotes, backslashes and control characters escaped)."""
+    out = []
+    for ch in value:
+        if ch in _SQL_ESCAPES:
+            out.append(_SQL_ESCAPES[ch])
+        elif ord(ch) < 32:
+            out.append("\\u%04x" % ord(ch))
+        else:
+            out.append(ch)
+    return "'" + "".join(out) + "'"

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
-from tablewright.operators.profile import encode_value
+from tablewright.operators.profile import encode_sql
 
 
 def approx_distinct(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -32,9 +32,9 @@ def approx_distinct(df: DataFrame, columns: list[str] | None = None, rsd: float
     """
     infos = C.columns_of(df, columns)
     spark = df.sparkSession
-    hashes = [F.when(encode_value(i).isNotNull(), F.xxhash64(encode_value(i))) for i in infos]
-    positions = F.array(*[F.lit(i.position) for i in infos])
-    exploded = df.select(F.posexplode(F.array(*hashes)).alias("i", "h")).select(
+    hashes = ", ".join(f"CASE WHEN ({encode_sql(i)}) IS NOT NULL THEN xxhash64({encode_sql(i)}) END" for i in infos)
+    positions = F.expr("array(" + ", ".join(str(i.position) for i in infos) + ")")
+    exploded = df.select(F.posexplode(F.expr(f"array({hashes})")).alias("i", "h")).select(
         F.element_at(positions, F.col("i") + 1).alias("pos"), "h"
     )
     sketches = exploded.groupBy("pos").agg(F.approx_count_distinct("h", rsd).alias("n_distinct_approx"))

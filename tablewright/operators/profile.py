@@ -48,29 +48,36 @@ def _slot_of(info: C.ColumnInfo) -> str:
     return "s"
 
 
-def _encode(info: C.ColumnInfo, nan_is_null: bool) -> Column:
-    c = C.qcol(info.name)
+def _encode_sql(info: C.ColumnInfo, nan_is_null: bool = True) -> str:
+    """SQL text of a column's present value in its comparable encoding (NULL when missing).
+
+    Expressions are built as SQL text so a table of thousands of columns costs
+    one parse per branch instead of several JVM calls per column.
+    """
+    c = C.sql_ident(info.name)
     dt = info.data_type
-    if info.family == C.INTEGER:
-        return c.cast("bigint")
-    if info.family == C.BOOLEAN:
-        return c.cast("bigint")
+    if info.family in (C.INTEGER, C.BOOLEAN):
+        return f"CAST({c} AS BIGINT)"
     if isinstance(dt, T.DateType):
-        return F.unix_date(c).cast("bigint")
+        return f"CAST(unix_date({c}) AS BIGINT)"
     if isinstance(dt, T.TimestampType):
-        return F.unix_micros(c)
+        return f"unix_micros({c})"
     if info.family in (C.FLOATING, C.DECIMAL):
-        d = c.cast("double")
+        d = f"CAST({c} AS DOUBLE)"
         if nan_is_null:
-            return F.when(~F.isnan(d), d + F.lit(0.0))
-        return d + F.lit(0.0)
+            return f"CASE WHEN isnan({d}) THEN NULL ELSE {d} + 0.0 END"
+        return f"{d} + 0.0"
     if info.family == C.STRING:
-        return c.cast("string")
+        return f"CAST({c} AS STRING)"
     if info.family == C.NESTED:
-        return F.when(c.isNotNull(), F.to_json(c))
+        return f"CASE WHEN {c} IS NOT NULL THEN to_json({c}) END"
     if isinstance(dt, T.BinaryType):
-        return F.hex(c)
-    return c.cast("string")
+        return f"hex({c})"
+    return f"CAST({c} AS STRING)"
+
+
+def _encode(info: C.ColumnInfo, nan_is_null: bool) -> Column:
+    return F.expr(_encode_sql(info, nan_is_null))
 
 
 def encode_value(info: C.ColumnInfo, nan_is_null: bool = True) -> Column:
@@ -78,6 +85,11 @@ def encode_value(info: C.ColumnInfo, nan_is_null: bool = True) -> Column:
     return _encode(info, nan_is_null)
 
 
+def encode_sql(info: C.ColumnInfo, nan_is_null: bool = True) -> str:
+    """SQL text of :func:`encode_value`."""
+    return _encode_sql(info, nan_is_null)
+
+
 def render_value(family_col: Column, type_col: Column) -> Column:
     """Text of a value-table row given its column's family and Spark type string.
 
@@ -113,11 +125,9 @@ def value_table(
         group = [i for i in infos if _slot_of(i) == slot]
         if not group:
             continue
-        positions = F.array(*[F.lit(i.position) for i in group])
-        exploded = df.select(
-            *[e.alias(k) for k, e in keys.items()],
-            F.posexplode(F.array(*[_encode(i, nan_is_null).cast(spark_type) for i in group])).alias("i", "v"),
-        )
+        positions = F.expr("array(" + ", ".join(str(i.position) for i in group) + ")")
+        values = F.expr("array(" + ", ".join(f"CAST({_encode_sql(i, nan_is_null)} AS {spark_type})" for i in group) + ")")
+        exploded = df.select(*[e.alias(k) for k, e in keys.items()], F.posexplode(values).alias("i", "v"))
         slots = {name: F.lit(None).cast(t) for name, t in (("l", "bigint"), ("d", "double"), ("s", "string"))}
         slots[slot] = F.col("v")
         branches.append(

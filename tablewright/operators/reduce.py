@@ -192,33 +192,41 @@ def _int_bounds(type_name: str) -> tuple[int, int]:
     raise ValueError(type_name)
 
 
-def column_expression(d: ColumnDecision, c: Column, on_overflow: str = "error", boolean_mode: str | None = None) -> Column:
-    """The applied value of one column under decision ``d`` (without its alias)."""
+def column_sql(d: ColumnDecision, on_overflow: str = "error", boolean_mode: str | None = None) -> str:
+    """SQL text of the applied value of one column under decision ``d``.
+
+    Built as text so a wide plan (hundreds of columns, up to ``top_k`` kept values
+    each) is one parse per column rather than one JVM call per literal.
+    """
+    c = C.sql_ident(d.column_name)
     if d.action in INTEGER_TYPES:
         lo, hi = _int_bounds(d.action)
-        inside = (c >= F.lit(lo)) & (c <= F.lit(hi))
+        inside = f"({c} >= {lo} AND {c} <= {hi})"
         if on_overflow == "null":
-            return F.when(inside, c.cast(d.action))
-        message = F.concat(F.lit(f"value out of the planned {d.action} range in column {d.column_name}: "), c.cast("string"))
-        return F.when(c.isNull() | inside, c.cast(d.action)).otherwise(F.raise_error(message).cast(d.action))
+            return f"CASE WHEN {inside} THEN CAST({c} AS {d.action}) END"
+        msg = C.sql_string(f"value out of the planned {d.action} range in column {d.column_name}: ")
+        return (
+            f"CASE WHEN {c} IS NULL OR {inside} THEN CAST({c} AS {d.action}) "
+            f"ELSE CAST(raise_error(concat({msg}, CAST({c} AS STRING))) AS {d.action}) END"
+        )
     if d.action == "float":
-        return c.cast("float")
+        return f"CAST({c} AS FLOAT)"
     if d.action == "boolean":
         if d.in_type != "string":
-            return c.cast("boolean")
-        return _boolean_expression(c, boolean_mode)
+            return f"CAST({c} AS BOOLEAN)"
+        key = f"lower({c})" if boolean_mode == "ci" else c
+        true_t, false_t = (BOOL_TRUE_CI, BOOL_FALSE_CI) if boolean_mode == "ci" else (BOOL_TRUE, BOOL_FALSE)
+        trues = ", ".join(C.sql_string(t) for t in true_t)
+        falses = ", ".join(C.sql_string(t) for t in false_t)
+        return f"CASE WHEN {key} IN ({trues}) THEN true WHEN {key} IN ({falses}) THEN false END"
     if d.action == "category":
-        return F.when(c.isin(*d.kept_values), c).otherwise(F.lit(OTHER))
+        kept = ", ".join(C.sql_string(v) for v in d.kept_values or ())
+        if not kept:
+            return f"{C.sql_string(OTHER)}"
+        return f"CASE WHEN {c} IN ({kept}) THEN {c} ELSE {C.sql_string(OTHER)} END"
     return c
 
 
-def _boolean_expression(c: Column, mode: str | None) -> Column:
-    if mode == "ci":
-        lc = F.lower(c)
-        return F.when(lc.isin(*BOOL_TRUE_CI), F.lit(True)).when(lc.isin(*BOOL_FALSE_CI), F.lit(False))
-    return F.when(c.isin(*BOOL_TRUE), F.lit(True)).when(c.isin(*BOOL_FALSE), F.lit(False))
-
-
 def column_metadata(d: ColumnDecision) -> dict:
     """Field metadata recording a category's levels and an integer's unsigned class."""
     meta: dict = {}
@@ -240,15 +248,16 @@ def apply_plan(df: DataFrame, plan: ReductionPlan, on_overflow: str = "error") -
     if on_overflow not in ("error", "null"):
         raise ValueError("on_overflow must be 'error' or 'null'")
     exprs = []
+    decisions = {d.column_name: d for d in plan.decisions}
     for field in df.schema.fields:
         c = C.qcol(field.name)
-        d = plan.decision(field.name)
+        d = decisions.get(field.name)
         if d is None:
             exprs.append(c)
             continue
         if d.dropped:
             continue
-        value = column_expression(d, c, on_overflow, plan.settings.booleans)
+        value = F.expr(column_sql(d, on_overflow, plan.settings.booleans))
         meta = column_metadata(d)
         exprs.append(value.alias(field.name, metadata=meta) if meta else value.alias(field.name))
     if not exprs:

@@ -157,3 +157,14 @@ def test_sampled_counts_null_as_category_value(spark):
     with_null = ReductionSettings(missing_threshold=None, constant_threshold=None, low_card_fraction=0.015,
                                   category_counts_null=True)
     assert RD.fit_plan(P.profile(df), with_null).decision("v").action == "keep"
+
+
+def test_kept_values_with_quotes_and_control_characters(spark):
+    # Made-up category texts that need escaping inside a SQL literal.
+    texts = ["it's", "back\\slash", "new\nline", "tab\there", "ünïcödé", "quote\"d", "nul\x01l"]
+    rows = [(t,) for t in texts for _ in range(60)] + [("rare",)]
+    df = spark.createDataFrame(rows, "v STRING")
+    plan = RD.fit_plan(P.profile(df), ReductionSettings(low_card_fraction=0.5))
+    assert set(plan.decision("v").kept_values) == set(texts)
+    counts = {r.v: r["count"] for r in RD.apply_plan(df, plan).groupBy("v").count().collect()}
+    assert counts == {**{t: 60 for t in texts}, "OTHER": 1}
