@@ -25,9 +25,13 @@ def click_rule(n: int) -> bool:
     return n > 1_000_000
 
 
+def _recorder(recorder: Q.CheckRecorder | None) -> Q.CheckRecorder:
+    return recorder if recorder is not None else Q.CheckRecorder(notifier=Q.log_alert)
+
+
 def checked_click_events(spark: SparkSession, tables_dir: str, recorder: Q.CheckRecorder | None = None) -> DataFrame:
     """The click extraction with its row-count rule and user_id non-null check (alerts only)."""
-    rec = recorder or Q.CheckRecorder()
+    rec = _recorder(recorder)
 
     @Q.expect_row_count(click_rule, rule_text=CLICK_RULE_TEXT, recorder=rec)
     @Q.assert_non_null(["user_id"], recorder=rec)
@@ -40,7 +44,8 @@ def checked_click_events(spark: SparkSession, tables_dir: str, recorder: Q.Check
 def expect_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count of the whole landed source against the expected 10 rows."""
     df = read_table(spark, tables_dir, "source_rows")
-    results, _ = Q.run_checks(df, [Q.RowCountCheck(expected=SOURCE_EXPECTED_ROWS)], "load_source_table")
+    results, alerts = Q.run_checks(df, [Q.RowCountCheck(expected=SOURCE_EXPECTED_ROWS)], "load_source_table")
+    _recorder(None).record(results, alerts)
     rows = [(r.check, r.expected, r.actual, r.passed) for r in results]
     return spark.createDataFrame(rows, "check STRING, expected BIGINT, actual BIGINT, passed BOOLEAN")
 
@@ -49,7 +54,8 @@ def expect_row_count_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Click count against the rule ``n > 1000000``."""
     clicks = click_events(read_table(spark, tables_dir, "event_log"))
     check = Q.RowCountCheck(rule=click_rule, rule_text=CLICK_RULE_TEXT)
-    results, _ = Q.run_checks(clicks, [check], "transform_events")
+    results, alerts = Q.run_checks(clicks, [check], "transform_events")
+    _recorder(None).record(results, alerts)
     rows = [(r.check, r.rule, r.actual, r.passed) for r in results]
     return spark.createDataFrame(rows, "check STRING, rule STRING, actual BIGINT, passed BOOLEAN")
 
@@ -57,7 +63,8 @@ def expect_row_count_rule(spark: SparkSession, tables_dir: str) -> DataFrame:
 def assert_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
     """NULL counts of the five source fields, and of rows with a NULL in any of them."""
     df = read_table(spark, tables_dir, "source_rows")
-    results, _ = Q.run_checks(df, [Q.NonNullCheck(tuple(SOURCE_COLUMNS))], "load_source_table")
+    results, alerts = Q.run_checks(df, [Q.NonNullCheck(tuple(SOURCE_COLUMNS))], "load_source_table")
+    _recorder(None).record(results, alerts)
     r = results[0]
     rows = [(c, r.null_counts[c], r.null_counts[c] == 0) for c in SOURCE_COLUMNS]
     rows.append(("(any)", r.actual, r.actual == 0))
@@ -83,7 +90,7 @@ def checked_landed_batches(spark: SparkSession, landing_root: str, recorder: Q.C
 
     The rows are returned unchanged; failed checks become alerts in ``recorder``.
     """
-    rec = recorder or Q.CheckRecorder()
+    rec = _recorder(recorder)
 
     @Q.expect_row_count(SOURCE_EXPECTED_ROWS, recorder=rec, group_by="src_file")
     @Q.assert_non_null(SOURCE_COLUMNS, recorder=rec, group_by="src_file")
@@ -95,7 +102,7 @@ def checked_landed_batches(spark: SparkSession, landing_root: str, recorder: Q.C
 
 def landed_check_results(spark: SparkSession, landing_root: str) -> DataFrame:
     """Per landed file and check: passed, actual and expected."""
-    rec = Q.CheckRecorder()
+    rec = _recorder(None)
     checked_landed_batches(spark, landing_root, rec)
     rows = [(r.group, r.check, r.passed, r.actual, r.expected) for r in rec.results]
     return spark.createDataFrame(rows, "src_file STRING, check STRING, passed BOOLEAN, actual BIGINT, expected BIGINT")
@@ -103,7 +110,7 @@ def landed_check_results(spark: SparkSession, landing_root: str) -> DataFrame:
 
 def alert_records(spark: SparkSession, tables_dir: str, landing_root: str) -> DataFrame:
     """One alert row per failed check of the landed-source load and the click extraction."""
-    rec = Q.CheckRecorder()
+    rec = _recorder(None)
     checked_landed_batches(spark, landing_root, rec)
     checked_click_events(spark, tables_dir, rec)
     return rec.alerts_frame(spark).select("function_name", "src_file", "subject", "actual", "body")

@@ -158,11 +158,11 @@ def _samples(df: DataFrame, check: NonNullCheck, failing: list[str | None], grou
     offending = df.filter(any_null(check.columns))
     if group_by is None:
         return {None: tuple(offending.limit(SAMPLE_ROWS).collect())}
-    keys = df.sparkSession.createDataFrame([(k,) for k in failing], "_group STRING")
+    # Offending rows exist only in failing groups; at most SAMPLE_ROWS per group are kept,
+    # and the limit runs per partition before the shuffle.
     w = Window.partitionBy(qcol(group_by)).orderBy(F.monotonically_increasing_id())
     picked = (
-        offending.join(F.broadcast(keys), qcol(group_by) == keys["_group"], "left_semi")
-        .withColumn("_r", F.row_number().over(w))
+        offending.withColumn("_r", F.row_number().over(w))
         .filter(F.col("_r") <= SAMPLE_ROWS)
         .drop("_r")
         .collect()
@@ -181,8 +181,6 @@ def run_checks(
 ) -> tuple[list[CheckResult], list[Alert]]:
     """Run a suite in one aggregation (plus one sample query per failing NULL check)."""
     rows = suite_aggregate(df, checks, group_by).collect()
-    if group_by is None and not rows:
-        rows = []
     cols = _null_columns(checks)
     app_id = df.sparkSession.sparkContext.applicationId
     results: list[CheckResult] = []
@@ -222,7 +220,12 @@ def run_checks(
     return results, alerts
 
 
-DEFAULT_RECORDER = CheckRecorder()
+def log_alert(subject: str, body: str) -> None:
+    """A notifier that writes each alert to the job's log."""
+    log.warning("%s\n%s", subject, body)
+
+
+DEFAULT_RECORDER = CheckRecorder(notifier=log_alert)
 
 
 def _checked(check: Check, recorder: CheckRecorder | None, group_by: str | None):
