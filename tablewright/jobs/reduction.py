@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import OTHER
+from tablewright.jobs.profiling import WIDE_LONG_CTE
 from tablewright.jobs.tables import read_table, table_path
 from tablewright.operators import profile as P
 from tablewright.operators import reduce as RD
@@ -368,3 +369,34 @@ SELECT column_name, min_int, max_int,
             ELSE 'bigint' END AS target_type
 FROM r
 """
+
+REDUCE_FEATURES_PARQUET_SQL = "WITH " + WIDE_LONG_CTE + r""",
+ints AS (FROM (SELECT COLUMNS('^(id|user_id|account|cnt_[0-9]+|const_num|y)$')::BIGINT FROM features_wide)
+         UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
+irange AS (SELECT column_name, min(x) AS mn, max(x) AS mx FROM ints GROUP BY column_name),
+dbls AS (FROM (SELECT COLUMNS('^(amt_[0-9]+|score_[0-9]+|all_null)$') FROM features_wide)
+         UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
+drange AS (SELECT column_name,
+                  max(abs(x)) FILTER (WHERE lower(CAST(x AS VARCHAR)) NOT IN ('nan', '-nan', 'inf', '-inf')) AS max_abs
+           FROM dbls GROUP BY column_name),
+a AS (
+  SELECT st.column_name, ty.position, ty.dtype, st.n_distinct,
+         CASE WHEN n_rows > 0 AND n_missing::DOUBLE / n_rows >= 0.98::DOUBLE THEN 'drop_mostly_missing'
+              WHEN n_rows > n_missing AND mode_count::DOUBLE / (n_rows - n_missing) >= 0.995::DOUBLE THEN 'drop_near_constant'
+              WHEN ty.data_type IN ('BIGINT', 'INTEGER') THEN
+                CASE WHEN mn IS NULL THEN 'bigint'
+                     WHEN mn >= -128 AND mx <= 127 THEN 'tinyint'
+                     WHEN mn >= -32768 AND mx <= 32767 THEN 'smallint'
+                     WHEN mn >= -2147483648 AND mx <= 2147483647 THEN 'int'
+                     ELSE 'bigint' END
+              WHEN ty.data_type = 'DOUBLE' THEN CASE WHEN max_abs > 3.4028234663852886e38 THEN 'keep' ELSE 'float' END
+              WHEN ty.data_type = 'VARCHAR' AND n_distinct > 0 AND n_distinct::DOUBLE / n_rows <= 0.01::DOUBLE THEN 'category'
+              ELSE 'keep' END AS action
+  FROM st JOIN ty USING (column_name) LEFT JOIN irange USING (column_name) LEFT JOIN drange USING (column_name))
+SELECT column_name, position::INTEGER AS position, action,
+       CASE WHEN action LIKE 'drop_%' THEN NULL
+            WHEN action IN ('tinyint', 'smallint', 'int', 'bigint', 'float') THEN action
+            WHEN action = 'category' THEN 'string' ELSE dtype END AS out_type,
+       CASE WHEN action = 'category' THEN n_distinct::BIGINT END AS n_distinct
+FROM a
+"""

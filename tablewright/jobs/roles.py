@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
+from tablewright.jobs.profiling import WIDE_LONG_CTE
 from tablewright.jobs.tables import read_table
 from tablewright.operators import profile as P
 from tablewright.operators import roles as R
@@ -118,3 +119,26 @@ SELECT table_name, column_name,
 FROM information_schema.columns
 WHERE table_name IN ('features_wide', 'wide_raw')
 """
+
+INFER_FEATURE_ROLES_SQL = "WITH " + WIDE_LONG_CTE + r""",
+b AS (
+  SELECT st.column_name, ty.dtype, ty.data_type, n_distinct AS u, n_rows - n_missing AS nn,
+         regexp_matches(lower(st.column_name), '\b(id|uuid|guid|ssn|account|email)\b') AS by_name,
+         ty.data_type IN ('BIGINT', 'INTEGER', 'DOUBLE', 'FLOAT', 'SMALLINT', 'TINYINT') AS is_numeric
+  FROM st JOIN ty USING (column_name)
+  WHERE st.column_name <> 'y' AND n_distinct > 1),
+r AS (
+  SELECT *, by_name OR (nn > 0 AND u::DOUBLE >= 0.98::DOUBLE * nn) AS id_like FROM b),
+c AS (
+  SELECT *, is_numeric AND NOT id_like AND (u <= 20 OR (nn > 0 AND u::DOUBLE / nn <= 0.1::DOUBLE)) AS num_as_cat FROM r),
+k AS (
+  SELECT *, NOT id_like AND (data_type IN ('VARCHAR', 'BOOLEAN') OR num_as_cat) AS cand,
+         u >= 50 OR (nn > 0 AND u::DOUBLE / nn >= 0.2::DOUBLE) AS high FROM c)
+SELECT column_name AS "column", dtype, u::BIGINT AS n_unique, CASE WHEN nn > 0 THEN u::DOUBLE / nn END AS pct_unique,
+       CASE WHEN cand AND high THEN 'high_card_cat' WHEN cand THEN 'categorical'
+            WHEN is_numeric AND NOT id_like AND NOT num_as_cat THEN 'continuous'
+            WHEN data_type IN ('TIMESTAMP', 'DATE', 'TIMESTAMP WITH TIME ZONE') AND NOT id_like THEN 'datetime'
+            WHEN id_like THEN 'drop' ELSE 'other' END AS suggested_kind,
+       CASE WHEN id_like THEN 'id-like' ELSE '' END AS reason
+FROM k
+"""

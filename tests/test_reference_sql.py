@@ -26,6 +26,11 @@ CASES = [
     (reduction.bucket_rare_categories, reduction.BUCKET_RARE_CATEGORIES_SQL),
     (reduction.drop_near_constant_text, reduction.DROP_NEAR_CONSTANT_TEXT_SQL),
     (reduction.downcast_integers, reduction.DOWNCAST_INTEGERS_SQL),
+    (profiling.null_profile, profiling.NULL_PROFILE_SQL),
+    (profiling.distinct_profile, profiling.DISTINCT_PROFILE_SQL),
+    (profiling.modal_frequency, profiling.MODAL_FREQUENCY_SQL),
+    (roles.infer_feature_roles, roles.INFER_FEATURE_ROLES_SQL),
+    (reduction.reduce_features_parquet, reduction.REDUCE_FEATURES_PARQUET_SQL),
 ]
 
 
