@@ -111,8 +111,9 @@ def normalize_types(spark: SparkSession, tables_dir: str) -> DataFrame:
         d < F.lit(9223372036854775808.0)
     )
     agg = values.groupBy("pos").agg(F.bool_and(whole).alias("ok"))
-    meta = F.broadcast(P.info_frame(spark, infos))
-    return meta.join(agg, meta.position == agg.pos, "left").select(
+    meta = P.info_frame(spark, infos)
+    # One row per column on both sides: the aggregate is broadcast to the column list.
+    return meta.join(F.broadcast(agg), meta.position == agg.pos, "left").select(
         "column_name", F.coalesce(F.col("ok"), F.lit(False)).alias("converts")
     )
 

@@ -38,8 +38,8 @@ def approx_distinct(df: DataFrame, columns: list[str] | None = None, rsd: float
         F.element_at(positions, F.col("i") + 1).alias("pos"), "h"
     )
     sketches = exploded.groupBy("pos").agg(F.approx_count_distinct("h", rsd).alias("n_distinct_approx"))
-    meta = F.broadcast(spark.createDataFrame([(i.position, i.name) for i in infos], "position INT, column_name STRING"))
-    j = meta.join(sketches, meta.position == sketches.pos, "left")
+    meta = spark.createDataFrame([(i.position, i.name) for i in infos], "position INT, column_name STRING")
+    j = meta.join(F.broadcast(sketches), meta.position == sketches.pos, "left")
     return j.select("column_name", F.coalesce(F.col("n_distinct_approx"), F.lit(0)).cast("bigint").alias("n_distinct_approx"))
 
 

@@ -201,8 +201,9 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
         F.count(F.when(F.col("s").isNotNull() & ~F.col("s").isin(*BOOL_TOKENS), F.lit(1))).alias("n_values_not_bool"),
         F.count(F.when(F.col("s").isNotNull() & ~F.lower("s").isin(*BOOL_TOKENS_CI), F.lit(1))).alias("n_values_not_bool_ci"),
     )
-    meta = F.broadcast(info_frame(spark, infos))
-    j = meta.join(agg, meta.position == agg.pos, "left")
+    # Both sides hold one row per column; the aggregate is the broadcast side of the outer join.
+    meta = info_frame(spark, infos)
+    j = meta.join(F.broadcast(agg), meta.position == agg.pos, "left")
     is_int = F.col("family") == C.INTEGER
     is_dbl = F.col("family").isin(C.FLOATING, C.DECIMAL)
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")
