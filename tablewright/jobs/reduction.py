@@ -177,11 +177,16 @@ def encode_categories(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.select("column_name", F.col("value").alias("level"), (F.row_number().over(w) - 1).cast("int").alias("code"), "n")
 
 
-def write_encoded_categories(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame:
-    """Write the wide table's bucketed category columns with their levels in the field metadata."""
+def write_encoded_categories(spark: SparkSession, tables_dir: str, out_path: str) -> DataFrame | None:
+    """Write the wide table's bucketed category columns with their levels in the field metadata.
+
+    Returns the written table, or None when no text column is low-cardinality.
+    """
     df = _wide(spark, tables_dir)
     plan = RD.fit_plan(P.profile(df, _text_columns(df)), ReductionSettings(missing_threshold=None, constant_threshold=None))
     cats = [d.column_name for d in plan.decisions if d.action == "category"]
+    if not cats:
+        return None
     write_parquet(RD.apply_plan(df.select(*[C.qcol(c) for c in cats]), plan), out_path)
     return spark.read.parquet(out_path)
 
