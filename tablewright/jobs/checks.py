@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,60 +87,46 @@ def violation_sample(spark: SparkSession, tables_dir: str) -> DataFrame:
     return offending.select("event_id", "received_at", F.lit(n).cast("bigint").alias("n_offending"))
 
 
-def checked_landed_batches(spark: SparkSession, landing_root: str, recorder: Q.CheckRecorder | None = None) -> DataFrame:
-    """Load every landed CSV batch as text and check each file: exactly 10 rows, no NULL field.
+@dataclass(frozen=True)
+class LandedLoad:
+    """The landed rows (unchanged) with their per-file check results and alerts, all as DataFrames."""
+
+    rows: DataFrame
+    results: DataFrame
+    alerts: DataFrame
 
-    The rows are returned unchanged; failed checks become alerts in ``recorder``.
-    """
-    rec = _recorder(recorder)
 
-    @Q.expect_row_count(SOURCE_EXPECTED_ROWS, recorder=rec, group_by="src_file")
-    @Q.assert_non_null(SOURCE_COLUMNS, recorder=rec, group_by="src_file")
-    def load_source_table() -> DataFrame:
-        return read_landed_csv(spark, landing_root, SOURCE_COLUMNS)
+LANDED_CHECKS = [Q.NonNullCheck(tuple(SOURCE_COLUMNS)), Q.RowCountCheck(expected=SOURCE_EXPECTED_ROWS)]
 
-    return load_source_table()
+
+def checked_landed_batches(spark: SparkSession, landing_root: str, notifier=Q.log_alert) -> LandedLoad:
+    """Load every landed CSV batch as text and check each file: exactly 10 rows, no NULL field.
+
+    The checks run per file in one grouped aggregation; results and alerts stay
+    in Spark (one row per file and check), the grouped results are persisted for
+    the alert and notification steps, and the rows are returned unchanged.
+    """
+    rows = read_landed_csv(spark, landing_root, SOURCE_COLUMNS)
+    results = Q.grouped_results(rows, LANDED_CHECKS, "src_file").persist()
+    alerts = Q.grouped_alerts(rows, LANDED_CHECKS, "load_source_table", "src_file", results)
+    if notifier is not None:
+        Q.notify_all(alerts, notifier)
+    return LandedLoad(rows, results, alerts)
 
 
 def landed_check_results(spark: SparkSession, landing_root: str) -> DataFrame:
     """Per landed file and check: passed, actual and expected."""
-    rec = _recorder(None)
-    checked_landed_batches(spark, landing_root, rec)
-    rows = [(r.group, r.check, r.passed, r.actual, r.expected) for r in rec.results]
-    return spark.createDataFrame(rows, "src_file STRING, check STRING, passed BOOLEAN, actual BIGINT, expected BIGINT")
+    load = checked_landed_batches(spark, landing_root, notifier=None)
+    return load.results.select(F.col("group").alias("src_file"), "check", "passed", "actual", "expected")
 
 
 def alert_records(spark: SparkSession, tables_dir: str, landing_root: str) -> DataFrame:
     """One alert row per failed check of the landed-source load and the click extraction."""
+    landed = checked_landed_batches(spark, landing_root, notifier=None).alerts
     rec = _recorder(None)
-    checked_landed_batches(spark, landing_root, rec)
     checked_click_events(spark, tables_dir, rec)
-    return rec.alerts_frame(spark).select("function_name", "src_file", "subject", "actual", "body")
-
-
-# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
-
-EXPECT_ROW_COUNT_SQL = """
-SELECT 'row_count' AS "check", 10::BIGINT AS expected, count(*)::BIGINT AS actual, count(*) = 10 AS passed
-FROM source_rows
-"""
-
-EXPECT_ROW_COUNT_RULE_SQL = """
-SELECT 'row_count' AS "check", 'n > 1000000' AS rule, count(*)::BIGINT AS actual, count(*) > 1000000 AS passed
-FROM event_log WHERE event_type = 'click'
-"""
-
-ASSERT_NON_NULL_SQL = """
-WITH c AS (
-  SELECT count(*) FILTER (WHERE c1 IS NULL) AS c1, count(*) FILTER (WHERE c2 IS NULL) AS c2,
-         count(*) FILTER (WHERE c3 IS NULL) AS c3, count(*) FILTER (WHERE c4 IS NULL) AS c4,
-         count(*) FILTER (WHERE c5 IS NULL) AS c5,
-         count(*) FILTER (WHERE c1 IS NULL OR c2 IS NULL OR c3 IS NULL OR c4 IS NULL OR c5 IS NULL) AS "(any)"
-  FROM source_rows),
-l AS (FROM c UNPIVOT (n_null FOR column_name IN (c1, c2, c3, c4, c5, "(any)")))
-SELECT column_name, n_null::BIGINT AS n_null, n_null = 0 AS passed FROM l
-"""
-
-FILTER_ANY_NULL_SQL = """
-SELECT * FROM event_log WHERE user_id IS NULL OR event_type IS NULL OR device IS NULL
-"""
+    clicks = rec.alerts_frame(spark)
+    return (
+        landed.select("function_name", F.col("group").alias("src_file"), "subject", "actual", "body")
+        .unionByName(clicks.select("function_name", "src_file", "subject", "actual", "body"))
+    )

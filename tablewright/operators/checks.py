@@ -268,3 +268,82 @@ def expect_row_count(expected: int | Callable[[int], bool], rule_text: str | Non
 def assert_non_null(columns: list[str], recorder: CheckRecorder | None = None, group_by: str | None = None):
     """Decorator: alert when any returned row has a NULL in one of ``columns``."""
     return _checked(NonNullCheck(tuple(columns)), recorder, group_by)
+
+
+RESULT_SCHEMA = "src_file STRING, check STRING, passed BOOLEAN, actual BIGINT, expected BIGINT"
+
+
+def grouped_results(df: DataFrame, checks: list[Check], group_by: str) -> DataFrame:
+    """Per group and check: (group, check, passed, actual, expected), computed and kept in Spark.
+
+    One grouped aggregation; the output has one row per group and check, so it
+    is never brought to the driver whole, however many groups (files) there are.
+    """
+    agg = suite_aggregate(df, checks, group_by)
+    parts = []
+    for i, c in enumerate(checks):
+        if isinstance(c, RowCountCheck):
+            if c.rule is not None:
+                raise ValueError("grouped checks take an exact expected row count, not a Python rule")
+            actual = F.col("n_rows")
+            expected = F.lit(c.expected).cast("bigint")
+        else:
+            actual = F.col(f"any_null_{i}")
+            expected = F.lit(0).cast("bigint")
+        parts.append(F.struct(F.lit(c.name).alias("check"), (actual == expected).alias("passed"),
+                              actual.cast("bigint").alias("actual"), expected.alias("expected")))
+    return agg.select(F.col("_group").alias("group"), F.inline(F.array(*parts)))
+
+
+def grouped_alerts(df: DataFrame, checks: list[Check], function_name: str, group_by: str,
+                   results: DataFrame | None = None) -> DataFrame:
+    """One alert row per failed check and group: (function_name, group, subject, body, actual).
+
+    NULL alerts carry up to ten offending rows per group as JSON lines; the rows are
+    picked by a per-group row limit that runs before the shuffle.
+    """
+    results = results if results is not None else grouped_results(df, checks, group_by)
+    failed = results.filter(~F.col("passed"))
+    app_id = df.sparkSession.sparkContext.applicationId
+    out = None
+    for i, c in enumerate(checks):
+        mine = failed.filter(F.col("check") == c.name)
+        if isinstance(c, RowCountCheck):
+            body = F.format_string(f"Expected %d, but got %d rows.\nSpark app: {app_id.replace('%', '%%')}",
+                                   F.col("expected"), F.col("actual"))
+            subject = F.lit(f"[DQ-FAIL] Row count check in {function_name}")
+            alerts = mine.select(F.lit(function_name).alias("function_name"), "group", subject.alias("subject"),
+                                 body.alias("body"), "actual")
+        else:
+            cols = list(c.columns)
+            w = Window.partitionBy(qcol(group_by)).orderBy(F.monotonically_increasing_id())
+            sample = (
+                df.filter(any_null(cols))
+                .select(qcol(group_by).alias("group"), F.to_json(F.struct(*[qcol(x) for x in df.columns])).alias("row"),
+                        F.row_number().over(w).alias("_r"))
+                .filter(F.col("_r") <= SAMPLE_ROWS)
+                .groupBy("group")
+                .agg(F.array_join(F.collect_list("row"), "\n").alias("sample"))
+            )
+            body = F.concat(
+                F.format_string("%d rows have NULLs in columns %s.\n\nSample (up to %d):\n", F.col("actual"),
+                                F.lit(str(cols)), F.lit(SAMPLE_ROWS)),
+                F.coalesce(F.col("sample"), F.lit("")),
+            )
+            subject = F.lit(f"[DQ-FAIL] NULLs detected in {function_name}")
+            alerts = mine.join(sample, "group", "left").select(
+                F.lit(function_name).alias("function_name"), "group", subject.alias("subject"), body.alias("body"), "actual")
+        out = alerts if out is None else out.unionByName(alerts)
+    return out
+
+
+def notify_all(alerts: DataFrame, notifier: Callable[[str, str], None]) -> int:
+    """Send every alert row to ``notifier`` one partition at a time; a failing send is logged. Returns the count."""
+    sent = 0
+    for row in alerts.select("subject", "body").toLocalIterator():
+        try:
+            notifier(row.subject, row.body)
+        except Exception:
+            log.exception("notifier failed for %r; the job goes on", row.subject)
+        sent += 1
+    return sent

@@ -83,3 +83,22 @@ def test_empty_column_list_keeps_no_row(spark):
     df = spark.createDataFrame([(None,)], "a STRING")
     assert Q.filter_any_null(df, []).count() == 0
     assert Q.filter_any_null(df, ["a"]).count() == 1
+
+
+def test_grouped_results_and_alerts_stay_in_spark(spark):
+    rows = [("f1", "a")] * 10 + [("f2", None)] * 12 + [("f3", "b")] * 3
+    df = spark.createDataFrame(rows, "src_file STRING, c1 STRING")
+    checks = [Q.NonNullCheck(("c1",)), Q.RowCountCheck(expected=10)]
+    results = Q.grouped_results(df, checks, "src_file")
+    got = {(r.group, r.check): (r.passed, r.actual) for r in results.collect()}
+    assert got == {("f1", "non_null"): (True, 0), ("f1", "row_count"): (True, 10),
+                   ("f2", "non_null"): (False, 12), ("f2", "row_count"): (False, 12),
+                   ("f3", "non_null"): (True, 0), ("f3", "row_count"): (False, 3)}
+    alerts = {(r.group, r.subject): r for r in Q.grouped_alerts(df, checks, "load", "src_file", results).collect()}
+    assert set(alerts) == {("f2", "[DQ-FAIL] NULLs detected in load"), ("f2", "[DQ-FAIL] Row count check in load"),
+                           ("f3", "[DQ-FAIL] Row count check in load")}
+    body = alerts[("f2", "[DQ-FAIL] NULLs detected in load")].body
+    assert body.startswith("12 rows have NULLs in columns ['c1'].")
+    assert len(body.split("Sample (up to 10):\n", 1)[1].splitlines()) == 10
+    sent = []
+    assert Q.notify_all(Q.grouped_alerts(df, checks, "load", "src_file"), lambda s, b: sent.append(s)) == 3
