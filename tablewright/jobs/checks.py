@@ -130,3 +130,40 @@ def alert_records(spark: SparkSession, tables_dir: str, landing_root: str) -> Da
         landed.select("function_name", F.col("group").alias("src_file"), "subject", "actual", "body")
         .unionByName(clicks.select("function_name", "src_file", "subject", "actual", "body"))
     )
+
+
+def filter_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events matching the SQL predicate ``event_type = 'click'``, without checks."""
+    return click_events(read_table(spark, tables_dir, "event_log"))
+
+FILTER_PREDICATE_SQL = """
+SELECT * FROM event_log WHERE event_type = 'click'
+"""
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
+
+EXPECT_ROW_COUNT_SQL = """
+SELECT 'row_count' AS "check", 10::BIGINT AS expected, count(*)::BIGINT AS actual, count(*) = 10 AS passed
+FROM source_rows
+"""
+
+EXPECT_ROW_COUNT_RULE_SQL = """
+SELECT 'row_count' AS "check", 'n > 1000000' AS rule, count(*)::BIGINT AS actual, count(*) > 1000000 AS passed
+FROM event_log WHERE event_type = 'click'
+"""
+
+ASSERT_NON_NULL_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE c1 IS NULL) AS c1, count(*) FILTER (WHERE c2 IS NULL) AS c2,
+         count(*) FILTER (WHERE c3 IS NULL) AS c3, count(*) FILTER (WHERE c4 IS NULL) AS c4,
+         count(*) FILTER (WHERE c5 IS NULL) AS c5,
+         count(*) FILTER (WHERE c1 IS NULL OR c2 IS NULL OR c3 IS NULL OR c4 IS NULL OR c5 IS NULL) AS "(any)"
+  FROM source_rows),
+l AS (FROM c UNPIVOT (n_null FOR column_name IN (c1, c2, c3, c4, c5, "(any)")))
+SELECT column_name, n_null::BIGINT AS n_null, n_null = 0 AS passed FROM l
+"""
+
+FILTER_ANY_NULL_SQL = """
+SELECT * FROM event_log WHERE user_id IS NULL OR event_type IS NULL OR device IS NULL
+"""

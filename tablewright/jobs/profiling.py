@@ -259,3 +259,40 @@ SELECT column_name, mode_count::BIGINT AS mode_count, mode_count::DOUBLE / n_row
        CASE WHEN n_rows > n_missing THEN mode_count::DOUBLE / (n_rows - n_missing) END AS share_present
 FROM st
 """
+
+
+EVENT_SCAN_COLUMNS = ["event_id", "user_id", "event_type", "received_at"]
+
+
+def parquet_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table read with a column subset: only these columns are read from storage."""
+    from tablewright.sources.parquet import read_parquet
+    from tablewright.jobs.tables import table_path
+
+    return read_parquet(spark, table_path(tables_dir, "event_log"), EVENT_SCAN_COLUMNS)
+
+
+def filter_non_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Events with a present amount (neither NULL nor NaN), the rows a value statistic counts."""
+    events = read_table(spark, tables_dir, "event_log")
+    info = C.columns_of(events, ["value"])[0]
+    return events.filter(~C.is_missing(info))
+
+
+def sort_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event-type frequencies ordered by count (descending), ties by value, as a ranked report."""
+    counts = value_frequencies(read_table(spark, tables_dir, "event_log"), ["event_type"])
+    return counts.orderBy(F.desc("n"), F.asc("value"))
+
+PARQUET_SCAN_SQL = """
+SELECT event_id, user_id, event_type, received_at FROM event_log
+"""
+
+FILTER_NON_NULL_SQL = """
+SELECT * FROM event_log WHERE value IS NOT NULL AND lower(CAST(value AS VARCHAR)) NOT IN ('nan', '-nan')
+"""
+
+SORT_ROWS_SQL = """
+SELECT 'event_type' AS column_name, event_type AS value, count(*)::BIGINT AS n
+FROM event_log WHERE event_type IS NOT NULL GROUP BY event_type ORDER BY n DESC, value ASC
+"""

@@ -238,6 +238,13 @@ def parquet_write_parts(spark: SparkSession, tables_dir: str, max_rows: int = PA
     return file_rows(spark, out).select("file_name", "n_rows")
 
 
+def parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the wide table as one zstd (level 6) Parquet file; report the file's rows and bytes."""
+    out = work_path(spark, "parquet_write")
+    write_parquet(_wide(spark, tables_dir), out, single_file=True)
+    return file_rows(spark, out)
+
+
 def apply_plan_new_data(spark: SparkSession, tables_dir: str, on_overflow: str = "null") -> DataFrame:
     """Fit the default plan on the training rows, apply it to the rows to score, and count overflows and OTHERs."""
     train = read_table(spark, tables_dir, "train_rows")

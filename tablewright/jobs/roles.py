@@ -142,3 +142,8 @@ SELECT column_name AS "column", dtype, u::BIGINT AS n_unique, CASE WHEN nn > 0 T
        CASE WHEN id_like THEN 'id-like' ELSE '' END AS reason
 FROM k
 """
+
+
+def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The wide table projected to the model's feature columns plus the target (columns kept by name)."""
+    return model_feature_rows(spark, tables_dir)

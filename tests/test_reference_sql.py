@@ -31,6 +31,10 @@ CASES = [
     (profiling.modal_frequency, profiling.MODAL_FREQUENCY_SQL),
     (roles.infer_feature_roles, roles.INFER_FEATURE_ROLES_SQL),
     (reduction.reduce_features_parquet, reduction.REDUCE_FEATURES_PARQUET_SQL),
+    (profiling.parquet_scan, profiling.PARQUET_SCAN_SQL),
+    (profiling.filter_non_null, profiling.FILTER_NON_NULL_SQL),
+    (profiling.sort_rows, profiling.SORT_ROWS_SQL),
+    (checks.filter_predicate, checks.FILTER_PREDICATE_SQL),
 ]
 
 
