@@ -219,6 +219,24 @@ def reduce_features(spark: SparkSession, tables_dir: str, out_path: str | None =
     )
 
 
+def reduce_features_screened(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The default reduction of the wide table fitted on a screened profile.
+
+    Columns far from every threshold are judged from sketches, so only the rest
+    are counted value by value; the decisions equal those of the exact profile.
+    ``exact_counted`` tells which columns were counted exactly.
+    """
+    from tablewright.operators.screen import screened_profile
+
+    df = _wide(spark, tables_dir)
+    prof = screened_profile(df)
+    counted = {r.column_name: r.exact for r in prof.stats.select("column_name", "exact").collect()}
+    result = RD.reduce_table(df, work_path(spark, "reduce_features_screened"), DEFAULT, prof=prof,
+                             input_path=table_path(tables_dir, "features_wide"))
+    flags = spark.createDataFrame(list(counted.items()), "column_name STRING, exact_counted BOOLEAN")
+    return result.plan.to_frame(spark).select(*DECISION_COLUMNS).join(flags, "column_name")
+
+
 def reduce_features_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One decision per column of the wide table after reducing it to compact Parquet."""
     result = reduce_features(spark, tables_dir)

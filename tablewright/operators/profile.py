@@ -106,15 +106,10 @@ def render_value(family_col: Column, type_col: Column) -> Column:
     )
 
 
-def value_table(
+def long_values(
     df: DataFrame, infos: list[C.ColumnInfo], nan_is_null: bool = True, keys: dict[str, Column] | None = None
 ) -> DataFrame:
-    """Frequency of every value of every listed column, missing kept as a value.
-
-    Returns ``(pos, l, d, s, n)``; see the module docstring for the slot encoding.
-    ``keys`` (name -> expression) adds grouping columns in front, e.g. a batch date,
-    giving one value table per key in the same pass.
-    """
+    """Every cell of the listed columns as a row ``(keys..., pos, l, d, s)``, before any counting."""
     keys = keys or {}
     spark = df.sparkSession
     if not infos:
@@ -142,6 +137,20 @@ def value_table(
     longs = branches[0]
     for b in branches[1:]:
         longs = longs.unionByName(b)
+    return longs
+
+
+def value_table(
+    df: DataFrame, infos: list[C.ColumnInfo], nan_is_null: bool = True, keys: dict[str, Column] | None = None
+) -> DataFrame:
+    """Frequency of every value of every listed column, missing kept as a value.
+
+    Returns ``(pos, l, d, s, n)``; see the module docstring for the slot encoding.
+    ``keys`` (name -> expression) adds grouping columns in front, e.g. a batch date,
+    giving one value table per key in the same pass.
+    """
+    keys = keys or {}
+    longs = long_values(df, infos, nan_is_null, keys)
     return longs.groupBy(*[F.col(f"`{k}`") for k in keys], "pos", "l", "d", "s").agg(F.count(F.lit(1)).alias("n"))
 
 
