@@ -141,7 +141,9 @@ def profile_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value counts of event columns per received day (NULL kept), merged into whole-table counts."""
     df = read_table(spark, tables_dir, "event_log")
     infos = C.columns_of(df, EVENT_BATCH_COLUMNS)
-    batch = {"batch_date": F.to_date(F.col("received_at")).cast("string")}
+    # The UTC calendar day, whatever the session time zone.
+    day = F.floor(F.unix_micros(F.col("received_at")) / F.lit(86_400_000_000)).cast("int")
+    batch = {"batch_date": F.date_from_unix_date(day).cast("string")}
     per_batch = P.value_table(df, infos, keys=batch)
     merged = P.merge_value_tables(per_batch, ["batch_date"])
     meta = F.broadcast(P.info_frame(spark, infos))
