@@ -298,3 +298,42 @@ SORT_ROWS_SQL = """
 SELECT 'event_type' AS column_name, event_type AS value, count(*)::BIGINT AS n
 FROM event_log WHERE event_type IS NOT NULL GROUP BY event_type ORDER BY n DESC, value ASC
 """
+
+# Typed ranges of the wide table's integer and double columns (NaN skipped through its text).
+WIDE_RANGES_CTE = """
+ints AS (FROM (SELECT COLUMNS('^(id|user_id|account|cnt_[0-9]+|const_num|y)$')::BIGINT FROM features_wide)
+         UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
+irange AS (SELECT column_name, min(x) AS min_int, max(x) AS max_int FROM ints GROUP BY column_name),
+dbls AS (FROM (SELECT COLUMNS('^(amt_[0-9]+|score_[0-9]+|all_null)$') FROM features_wide)
+         UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
+drange AS (SELECT column_name,
+                  min(x) FILTER (WHERE lower(CAST(x AS VARCHAR)) NOT IN ('nan', '-nan')) AS min_double,
+                  max(x) FILTER (WHERE lower(CAST(x AS VARCHAR)) NOT IN ('nan', '-nan')) AS max_double,
+                  max(abs(x)) FILTER (WHERE lower(CAST(x AS VARCHAR)) NOT IN ('nan', '-nan', 'inf', '-inf')) AS max_abs_finite,
+                  bool_and(x = floor(x) AND lower(CAST(x AS VARCHAR)) NOT IN ('inf', '-inf')
+                           AND x >= -9223372036854775808.0 AND x < 9223372036854775808.0)
+                    FILTER (WHERE lower(CAST(x AS VARCHAR)) NOT IN ('nan', '-nan')) AS all_whole
+           FROM dbls GROUP BY column_name)
+"""
+
+NUMERIC_RANGE_SQL = "WITH " + WIDE_RANGES_CTE + """
+SELECT column_name, true AS is_integer, min_int, max_int, NULL::DOUBLE AS min_double, NULL::DOUBLE AS max_double FROM irange
+UNION ALL
+SELECT column_name, false, NULL::BIGINT, NULL::BIGINT, min_double, max_double FROM drange
+"""
+
+PROFILE_TABLE_SQL = "WITH " + WIDE_LONG_CTE + ", " + WIDE_RANGES_CTE + """
+SELECT st.column_name, ty.dtype AS spark_type, n_rows::BIGINT AS n_rows, n_missing::BIGINT AS n_missing,
+       n_distinct::BIGINT AS n_distinct, mode_count::BIGINT AS mode_count,
+       coalesce(CAST(min_int AS DOUBLE), min_double) AS min_value, coalesce(CAST(max_int AS DOUBLE), max_double) AS max_value
+FROM st JOIN ty USING (column_name) LEFT JOIN irange USING (column_name) LEFT JOIN drange USING (column_name)
+"""
+
+SELECT_BY_TYPE_SQL = """
+WITH c AS (SELECT column_name, data_type FROM information_schema.columns WHERE table_name = 'features_wide')
+SELECT column_name, 'numeric' AS family FROM c
+  WHERE data_type IN ('BIGINT', 'INTEGER', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT') OR data_type LIKE 'DECIMAL%'
+UNION ALL SELECT column_name, 'stringlike' FROM c WHERE data_type IN ('VARCHAR', 'BOOLEAN')
+UNION ALL SELECT column_name, 'boolean' FROM c WHERE data_type = 'BOOLEAN'
+UNION ALL SELECT column_name, 'datetime' FROM c WHERE data_type IN ('DATE', 'TIMESTAMP', 'TIMESTAMP WITH TIME ZONE')
+"""

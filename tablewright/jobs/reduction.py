@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import OTHER
-from tablewright.jobs.profiling import WIDE_LONG_CTE
+from tablewright.jobs.profiling import WIDE_LONG_CTE, WIDE_RANGES_CTE
 from tablewright.jobs.tables import read_table, table_path
 from tablewright.operators import profile as P
 from tablewright.operators import reduce as RD
@@ -431,3 +431,47 @@ SELECT column_name, position::INTEGER AS position, action,
        CASE WHEN action = 'category' THEN n_distinct::BIGINT END AS n_distinct
 FROM a
 """
+
+DROP_MOSTLY_MISSING_SQL = "WITH " + WIDE_LONG_CTE + """
+SELECT column_name, n_missing::DOUBLE / n_rows AS missing_frac, 'mostly_missing' AS reason
+FROM st WHERE n_rows > 0 AND n_missing::DOUBLE / n_rows >= 0.98::DOUBLE
+"""
+
+DROP_NEAR_CONSTANT_SQL = "WITH " + WIDE_LONG_CTE + """
+SELECT column_name, mode_count::DOUBLE / (n_rows - n_missing) AS share, 'near_constant' AS reason
+FROM st
+WHERE NOT (n_rows > 0 AND n_missing::DOUBLE / n_rows >= 0.98::DOUBLE)
+  AND n_rows > n_missing AND mode_count::DOUBLE / (n_rows - n_missing) >= 0.995::DOUBLE
+"""
+
+DOWNCAST_UNSIGNED_SQL = "WITH " + WIDE_RANGES_CTE + """
+SELECT column_name, min_int, max_int,
+       CASE WHEN min_int >= 0 THEN CASE WHEN max_int <= 255 THEN 'UInt8' WHEN max_int <= 65535 THEN 'UInt16'
+                                        WHEN max_int <= 4294967295 THEN 'UInt32' ELSE 'UInt64' END END AS unsigned_class,
+       CASE WHEN min_int IS NULL THEN NULL
+            WHEN min_int >= -128 AND max_int <= 127 THEN 'tinyint'
+            WHEN min_int >= -32768 AND max_int <= 32767 THEN 'smallint'
+            WHEN min_int >= -2147483648 AND max_int <= 2147483647 THEN 'int'
+            ELSE 'bigint' END AS storage_type
+FROM irange
+"""
+
+DOWNCAST_FLOATS_SQL = "WITH " + WIDE_RANGES_CTE + """
+SELECT column_name, max_abs_finite,
+       CASE WHEN max_abs_finite > 3.4028234663852886e38 THEN 'double' ELSE 'float' END AS target_type
+FROM drange
+"""
+
+NORMALIZE_TYPES_SQL = "WITH " + WIDE_RANGES_CTE + """
+SELECT column_name, coalesce(all_whole, false) AS converts FROM drange
+"""
+
+ENCODE_CATEGORIES_SQL = "WITH " + _WIDE_TEXT_LONG + """,
+low AS (SELECT column_name FROM st WHERE n_distinct > 0 AND n_distinct::DOUBLE / n_rows <= 0.01),
+b AS (SELECT vc.column_name, coalesce(kept.value, 'OTHER') AS level, sum(vc.n) AS n
+      FROM vc JOIN low USING (column_name)
+      LEFT JOIN kept ON kept.column_name = vc.column_name AND kept.value = vc.value
+      GROUP BY ALL)
+SELECT column_name, level, (row_number() OVER (PARTITION BY column_name ORDER BY level) - 1)::INTEGER AS code, n::BIGINT AS n
+FROM b
+"""

@@ -147,3 +147,81 @@ FROM k
 def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The wide table projected to the model's feature columns plus the target (columns kept by name)."""
     return model_feature_rows(spark, tables_dir)
+
+
+def _role_rules_sql(drop_constant: bool) -> str:
+    """SQL CTEs applying the role rules to the wide table's column statistics (target y left out)."""
+    considered = "u > 1" if drop_constant else "true"
+    return "WITH " + WIDE_LONG_CTE + rf""",
+b AS (
+  SELECT st.column_name, ty.dtype, ty.data_type, n_distinct AS u, n_rows - n_missing AS nn, n_distinct <= 1 AS is_constant,
+         {considered} AS considered,
+         regexp_matches(lower(st.column_name), '\b(id|uuid|guid|ssn|account|email)\b') AS by_name,
+         ty.data_type IN ('BIGINT', 'INTEGER', 'DOUBLE', 'FLOAT', 'SMALLINT', 'TINYINT') AS is_numeric
+  FROM st JOIN ty USING (column_name)
+  WHERE st.column_name <> 'y'),
+r AS (
+  SELECT *, nn > 0 AND u::DOUBLE >= 0.98::DOUBLE * nn AS by_unique,
+         considered AND (by_name OR (nn > 0 AND u::DOUBLE >= 0.98::DOUBLE * nn)) AS id_like FROM b),
+c AS (
+  SELECT *, is_numeric AND considered AND NOT id_like AND (u <= 20 OR (nn > 0 AND u::DOUBLE / nn <= 0.1::DOUBLE)) AS num_as_cat
+  FROM r),
+k AS (
+  SELECT *, considered AND NOT id_like AND (data_type IN ('VARCHAR', 'BOOLEAN') OR num_as_cat) AS cand,
+         u >= 50 OR (nn > 0 AND u::DOUBLE / nn >= 0.2::DOUBLE) AS high FROM c),
+f AS (
+  SELECT *, CASE WHEN cand AND high THEN 'high_card_cat' WHEN cand THEN 'categorical'
+                 WHEN considered AND is_numeric AND NOT id_like AND NOT num_as_cat THEN 'continuous'
+                 WHEN considered AND data_type IN ('TIMESTAMP', 'DATE', 'TIMESTAMP WITH TIME ZONE') AND NOT id_like THEN 'datetime'
+                 WHEN id_like OR is_constant THEN 'drop' ELSE 'other' END AS kind,
+            CASE WHEN id_like THEN 'id-like' WHEN is_constant THEN 'constant' ELSE '' END AS reason,
+            CASE WHEN nn > 0 THEN u::DOUBLE / nn END AS ratio
+  FROM k)
+"""
+
+
+ROLE_RULES_CTE = _role_rules_sql(drop_constant=True)
+ROLE_RULES_WITH_CONSTANTS_CTE = _role_rules_sql(drop_constant=False)
+
+DETECT_CONSTANT_SQL = ROLE_RULES_CTE + """
+SELECT column_name, u::BIGINT AS n_unique, 'constant' AS reason FROM f WHERE is_constant
+"""
+
+DETECT_ID_BY_UNIQUENESS_SQL = ROLE_RULES_CTE + """
+SELECT column_name, u::BIGINT AS n_unique, nn::BIGINT AS n_present, by_unique AS id_by_uniqueness FROM f WHERE NOT is_constant
+"""
+
+NUMERIC_AS_CATEGORICAL_SQL = ROLE_RULES_CTE + """
+SELECT column_name, u::BIGINT AS n_unique, ratio, num_as_cat FROM f WHERE is_numeric AND considered AND NOT id_like
+"""
+
+SPLIT_CARDINALITY_SQL = ROLE_RULES_CTE + """
+SELECT column_name, u::BIGINT AS n_unique, kind FROM f WHERE cand
+"""
+
+DETECT_CONTINUOUS_SQL = ROLE_RULES_CTE + """
+SELECT column_name FROM f WHERE kind = 'continuous'
+"""
+
+FEATURE_LISTS_SQL = ROLE_RULES_CTE + """,
+m AS (
+  SELECT 'categorical' AS list_name, column_name FROM f WHERE kind = 'categorical'
+  UNION ALL SELECT 'high_cardinality', column_name FROM f WHERE kind = 'high_card_cat'
+  UNION ALL SELECT 'continuous', column_name FROM f WHERE kind = 'continuous'
+  UNION ALL SELECT 'id_like_or_constant', column_name FROM f WHERE id_like OR is_constant)
+SELECT list_name, column_name, (row_number() OVER (PARTITION BY list_name ORDER BY column_name) - 1)::INTEGER AS position FROM m
+"""
+
+SELECT_MODEL_FEATURES_SQL = ROLE_RULES_CTE + """
+SELECT (row_number() OVER (ORDER BY CASE kind WHEN 'continuous' THEN 0 ELSE 1 END, column_name) - 1)::INTEGER AS position,
+       column_name, kind AS role
+FROM f WHERE kind IN ('continuous', 'categorical')
+"""
+
+FEATURE_SUMMARY_WITH_CONSTANTS_SQL = ROLE_RULES_WITH_CONSTANTS_CTE + """
+SELECT column_name AS "column", dtype, u::BIGINT AS n_unique, ratio AS pct_unique, kind AS suggested_kind, reason FROM f
+"""
+
+SPLIT_TARGET_SQL = """
+SELECT id, CAST(y AS TINYINT) AS label FROM features_wide
+"""

@@ -35,6 +35,24 @@ CASES = [
     (profiling.filter_non_null, profiling.FILTER_NON_NULL_SQL),
     (profiling.sort_rows, profiling.SORT_ROWS_SQL),
     (checks.filter_predicate, checks.FILTER_PREDICATE_SQL),
+    (roles.detect_constant, roles.DETECT_CONSTANT_SQL),
+    (roles.detect_id_by_uniqueness, roles.DETECT_ID_BY_UNIQUENESS_SQL),
+    (roles.numeric_as_categorical, roles.NUMERIC_AS_CATEGORICAL_SQL),
+    (roles.split_cardinality, roles.SPLIT_CARDINALITY_SQL),
+    (roles.detect_continuous, roles.DETECT_CONTINUOUS_SQL),
+    (roles.feature_lists, roles.FEATURE_LISTS_SQL),
+    (roles.select_model_features, roles.SELECT_MODEL_FEATURES_SQL),
+    (roles.feature_summary_with_constants, roles.FEATURE_SUMMARY_WITH_CONSTANTS_SQL),
+    (profiling.numeric_range, profiling.NUMERIC_RANGE_SQL),
+    (profiling.profile_table, profiling.PROFILE_TABLE_SQL),
+    (profiling.select_by_type, profiling.SELECT_BY_TYPE_SQL),
+    (reduction.drop_mostly_missing, reduction.DROP_MOSTLY_MISSING_SQL),
+    (reduction.drop_near_constant, reduction.DROP_NEAR_CONSTANT_SQL),
+    (reduction.downcast_unsigned, reduction.DOWNCAST_UNSIGNED_SQL),
+    (reduction.downcast_floats, reduction.DOWNCAST_FLOATS_SQL),
+    (reduction.normalize_types, reduction.NORMALIZE_TYPES_SQL),
+    (reduction.encode_categories, reduction.ENCODE_CATEGORIES_SQL),
+    (roles.split_target, roles.SPLIT_TARGET_SQL),
 ]
 
 
