@@ -126,3 +126,18 @@ SELECT s.row_id, s.column_name, ix.hot_index, n.n_levels
 FROM s JOIN n ON n.column_name = s.column_name
 LEFT JOIN ix ON ix.column_name = s.column_name AND ix.value IS NOT DISTINCT FROM s.value
 """
+
+ASSEMBLE_FEATURES_SQL = """
+WITH s AS (
+  SELECT avg(num_var1) AS m1, coalesce(nullif(stddev_pop(num_var1), 0), 1) AS s1,
+         avg(num_var2) AS m2, coalesce(nullif(stddev_pop(num_var2), 0), 1) AS s2
+  FROM train_rows),
+la AS (SELECT list(v ORDER BY v ASC NULLS LAST) AS lv FROM (SELECT DISTINCT cat_varA AS v FROM train_rows)),
+lb AS (SELECT list(v ORDER BY v ASC NULLS LAST) AS lv FROM (SELECT DISTINCT cat_varB AS v FROM train_rows))
+SELECT row_id,
+       [CAST((num_var1 - m1) / s1 AS DOUBLE), CAST((num_var2 - m2) / s2 AS DOUBLE)]
+       || list_transform(la.lv, lambda x: CASE WHEN x IS NOT DISTINCT FROM cat_varA THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+       || list_transform(lb.lv, lambda x: CASE WHEN x IS NOT DISTINCT FROM cat_varB THEN 1.0::DOUBLE ELSE 0.0::DOUBLE END)
+       AS features
+FROM score_rows CROSS JOIN s CROSS JOIN la CROSS JOIN lb
+"""

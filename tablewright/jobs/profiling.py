@@ -222,15 +222,19 @@ UNION ALL
 SELECT column_name, NULL, NULL, true FROM d WHERE n_distinct > 10000
 """
 
-# The wide table as (column_name, value text) rows, NULL kept: NaN is missing (tested through its
-# text, which no engine folds away), -0.0 is 0.0, nested values compare by their whole text.
-_WIDE_DOUBLES = "'^(amt_[0-9]+|score_[0-9]+|all_null)$'"
-WIDE_LONG_CTE = f"""
+def long_cte(table: str, doubles: str) -> str:
+    """SQL CTEs t, l, vc, st, ty: a table as (column_name, value text) rows with NULL kept, value counts,
+    per-column statistics and Spark type names.
+
+    NaN is missing (tested through its text, which no engine folds away), -0.0 is 0.0,
+    nested values compare by their whole text. ``doubles`` is a regex naming the DOUBLE columns.
+    """
+    return f"""
 t AS (
-  SELECT COLUMNS(lambda c: NOT regexp_matches(c, {_WIDE_DOUBLES}))::VARCHAR,
-         CASE WHEN lower(CAST(COLUMNS({_WIDE_DOUBLES}) AS VARCHAR)) IN ('nan', '-nan') THEN NULL
-              ELSE CAST(COLUMNS({_WIDE_DOUBLES}) + 0.0 AS VARCHAR) END
-  FROM features_wide),
+  SELECT COLUMNS(lambda c: NOT regexp_matches(c, '{doubles}'))::VARCHAR,
+         CASE WHEN lower(CAST(COLUMNS('{doubles}') AS VARCHAR)) IN ('nan', '-nan') THEN NULL
+              ELSE CAST(COLUMNS('{doubles}') + 0.0 AS VARCHAR) END
+  FROM {table}),
 l AS (FROM t UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
 vc AS (SELECT column_name, v, count(*) AS n FROM l GROUP BY ALL),
 st AS (SELECT column_name, sum(n) AS n_rows, coalesce(sum(n) FILTER (WHERE v IS NULL), 0) AS n_missing,
@@ -239,11 +243,16 @@ st AS (SELECT column_name, sum(n) AS n_rows, coalesce(sum(n) FILTER (WHERE v IS
 ty AS (SELECT column_name, ordinal_position - 1 AS position, data_type,
               CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
                              WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean'
-                             WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'FLOAT[]' THEN 'array<float>'
+                             WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+                             WHEN 'FLOAT[]' THEN 'array<float>'
                              WHEN 'STRUCT(lat DOUBLE, lon DOUBLE)' THEN 'struct<lat:double,lon:double>' END AS dtype
-       FROM information_schema.columns WHERE table_name = 'features_wide')
+       FROM information_schema.columns WHERE table_name = '{table}')
 """
 
+
+WIDE_LONG_CTE = long_cte("features_wide", "^(amt_[0-9]+|score_[0-9]+|all_null)$")
+EVENT_LONG_CTE = long_cte("event_log", "^value$")
+
 NULL_PROFILE_SQL = "WITH " + WIDE_LONG_CTE + """
 SELECT st.column_name, ty.position::INTEGER AS position, n_rows::BIGINT AS n_rows, n_missing::BIGINT AS n_missing,
        (n_rows - n_missing)::BIGINT AS n_present, n_missing::DOUBLE / n_rows AS missing_frac

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import OTHER
-from tablewright.jobs.profiling import WIDE_LONG_CTE, WIDE_RANGES_CTE
+from tablewright.jobs.profiling import EVENT_LONG_CTE, WIDE_LONG_CTE, WIDE_RANGES_CTE
 from tablewright.jobs.tables import read_table, table_path
 from tablewright.operators import profile as P
 from tablewright.operators import reduce as RD
@@ -401,17 +401,30 @@ SELECT column_name, min_int, max_int,
 FROM r
 """
 
-REDUCE_FEATURES_PARQUET_SQL = "WITH " + WIDE_LONG_CTE + r""",
-ints AS (FROM (SELECT COLUMNS('^(id|user_id|account|cnt_[0-9]+|const_num|y)$')::BIGINT FROM features_wide)
+def _decisions_cte(long: str, table: str, ints: str | None, doubles: str | None) -> str:
+    """SQL CTEs ending in ``a``: the default reduction decision of every column of ``table``."""
+    parts = ["WITH " + long]
+    if ints:
+        parts.append(f""",
+ints AS (FROM (SELECT COLUMNS('{ints}')::BIGINT FROM {table})
          UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
-irange AS (SELECT column_name, min(x) AS mn, max(x) AS mx FROM ints GROUP BY column_name),
-dbls AS (FROM (SELECT COLUMNS('^(amt_[0-9]+|score_[0-9]+|all_null)$') FROM features_wide)
+irange AS (SELECT column_name, min(x) AS mn, max(x) AS mx FROM ints GROUP BY column_name)""")
+    else:
+        parts.append(""",
+irange AS (SELECT NULL::VARCHAR AS column_name, NULL::BIGINT AS mn, NULL::BIGINT AS mx WHERE false)""")
+    if doubles:
+        parts.append(f""",
+dbls AS (FROM (SELECT COLUMNS('{doubles}') FROM {table})
          UNPIVOT INCLUDE NULLS (x FOR column_name IN (COLUMNS(*)))),
 drange AS (SELECT column_name,
                   max(abs(x)) FILTER (WHERE lower(CAST(x AS VARCHAR)) NOT IN ('nan', '-nan', 'inf', '-inf')) AS max_abs
-           FROM dbls GROUP BY column_name),
+           FROM dbls GROUP BY column_name)""")
+    else:
+        parts.append(""",
+drange AS (SELECT NULL::VARCHAR AS column_name, NULL::DOUBLE AS max_abs WHERE false)""")
+    parts.append(""",
 a AS (
-  SELECT st.column_name, ty.position, ty.dtype, st.n_distinct,
+  SELECT st.column_name, ty.position, ty.dtype, st.n_distinct, st.n_rows,
          CASE WHEN n_rows > 0 AND n_missing::DOUBLE / n_rows >= 0.98::DOUBLE THEN 'drop_mostly_missing'
               WHEN n_rows > n_missing AND mode_count::DOUBLE / (n_rows - n_missing) >= 0.995::DOUBLE THEN 'drop_near_constant'
               WHEN ty.data_type IN ('BIGINT', 'INTEGER') THEN
@@ -424,6 +437,11 @@ a AS (
               WHEN ty.data_type = 'VARCHAR' AND n_distinct > 0 AND n_distinct::DOUBLE / n_rows <= 0.01::DOUBLE THEN 'category'
               ELSE 'keep' END AS action
   FROM st JOIN ty USING (column_name) LEFT JOIN irange USING (column_name) LEFT JOIN drange USING (column_name))
+""")
+    return "".join(parts)
+
+
+_DECISIONS_SELECT = """
 SELECT column_name, position::INTEGER AS position, action,
        CASE WHEN action LIKE 'drop_%' THEN NULL
             WHEN action IN ('tinyint', 'smallint', 'int', 'bigint', 'float') THEN action
@@ -432,6 +450,29 @@ SELECT column_name, position::INTEGER AS position, action,
 FROM a
 """
 
+WIDE_DECISIONS_CTE = _decisions_cte(WIDE_LONG_CTE, "features_wide", "^(id|user_id|account|cnt_[0-9]+|const_num|y)$",
+                                    "^(amt_[0-9]+|score_[0-9]+|all_null)$")
+
+REDUCE_FEATURES_PARQUET_SQL = WIDE_DECISIONS_CTE + _DECISIONS_SELECT
+
+REDUCE_EVENT_LOG_SQL = _decisions_cte(EVENT_LONG_CTE, "event_log", "^(event_id|user_id)$", "^value$") + _DECISIONS_SELECT
+
+REDUCTION_REPORT_SQL = WIDE_DECISIONS_CTE + """,
+c AS (SELECT count(*) AS columns_before, count(*) FILTER (WHERE action NOT LIKE 'drop_%') AS columns_after,
+             count(*) FILTER (WHERE action = 'drop_mostly_missing') AS dropped_mostly_missing,
+             count(*) FILTER (WHERE action = 'drop_near_constant') AS dropped_near_constant,
+             count(*) FILTER (WHERE action IN ('tinyint', 'smallint', 'int', 'bigint')) AS downcast_integer,
+             count(*) FILTER (WHERE action = 'float') AS downcast_float,
+             count(*) FILTER (WHERE action = 'category') AS categorical,
+             0 AS boolean,
+             count(*) FILTER (WHERE action = 'keep') AS kept_unchanged,
+             (SELECT count(*) FROM features_wide) AS "rows"
+      FROM a)
+SELECT metric, value::BIGINT AS value FROM c
+UNPIVOT (value FOR metric IN ("rows", columns_before, columns_after, dropped_mostly_missing, dropped_near_constant,
+                              downcast_integer, downcast_float, categorical, boolean, kept_unchanged))
+"""
+
 DROP_MOSTLY_MISSING_SQL = "WITH " + WIDE_LONG_CTE + """
 SELECT column_name, n_missing::DOUBLE / n_rows AS missing_frac, 'mostly_missing' AS reason
 FROM st WHERE n_rows > 0 AND n_missing::DOUBLE / n_rows >= 0.98::DOUBLE
@@ -475,3 +516,17 @@ b AS (SELECT vc.column_name, coalesce(kept.value, 'OTHER') AS level, sum(vc.n) A
 SELECT column_name, level, (row_number() OVER (PARTITION BY column_name ORDER BY level) - 1)::INTEGER AS code, n::BIGINT AS n
 FROM b
 """
+
+REDUCTION_PLAN_SQL = WIDE_DECISIONS_CTE + """,
+ranked AS (SELECT column_name, v AS value, n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v ASC) AS rank
+           FROM vc WHERE v IS NOT NULL),
+kept AS (SELECT column_name, list(value ORDER BY value) AS kept_values
+         FROM ranked WHERE rank <= 500 AND (n >= 50 OR rank = 1) GROUP BY column_name)
+SELECT a.column_name, position::INTEGER AS position, action,
+       CASE WHEN action LIKE 'drop_%' THEN NULL
+            WHEN action IN ('tinyint', 'smallint', 'int', 'bigint', 'float') THEN action
+            WHEN action = 'category' THEN 'string' ELSE dtype END AS out_type,
+       CASE WHEN action = 'category' THEN kept.kept_values END AS kept_values,
+       n_rows::BIGINT AS n_rows_profiled
+FROM a LEFT JOIN kept USING (column_name)
+"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
-from tablewright.jobs.profiling import WIDE_LONG_CTE
+from tablewright.jobs.profiling import EVENT_LONG_CTE, WIDE_LONG_CTE
 from tablewright.jobs.tables import read_table
 from tablewright.operators import profile as P
 from tablewright.operators import roles as R
@@ -149,17 +149,17 @@ def project_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_feature_rows(spark, tables_dir)
 
 
-def _role_rules_sql(drop_constant: bool) -> str:
-    """SQL CTEs applying the role rules to the wide table's column statistics (target y left out)."""
+def _role_rules_sql(drop_constant: bool, long: str = WIDE_LONG_CTE, target: str = "y") -> str:
+    """SQL CTEs applying the role rules to a table's column statistics (the target left out)."""
     considered = "u > 1" if drop_constant else "true"
-    return "WITH " + WIDE_LONG_CTE + rf""",
+    return "WITH " + long + rf""",
 b AS (
   SELECT st.column_name, ty.dtype, ty.data_type, n_distinct AS u, n_rows - n_missing AS nn, n_distinct <= 1 AS is_constant,
          {considered} AS considered,
          regexp_matches(lower(st.column_name), '\b(id|uuid|guid|ssn|account|email)\b') AS by_name,
          ty.data_type IN ('BIGINT', 'INTEGER', 'DOUBLE', 'FLOAT', 'SMALLINT', 'TINYINT') AS is_numeric
   FROM st JOIN ty USING (column_name)
-  WHERE st.column_name <> 'y'),
+  WHERE st.column_name <> '{target}'),
 r AS (
   SELECT *, nn > 0 AND u::DOUBLE >= 0.98::DOUBLE * nn AS by_unique,
          considered AND (by_name OR (nn > 0 AND u::DOUBLE >= 0.98::DOUBLE * nn)) AS id_like FROM b),
@@ -222,6 +222,11 @@ FEATURE_SUMMARY_WITH_CONSTANTS_SQL = ROLE_RULES_WITH_CONSTANTS_CTE + """
 SELECT column_name AS "column", dtype, u::BIGINT AS n_unique, ratio AS pct_unique, kind AS suggested_kind, reason FROM f
 """
 
+INFER_EVENT_ROLES_SQL = _role_rules_sql(True, EVENT_LONG_CTE, "") + """
+SELECT column_name AS "column", dtype, u::BIGINT AS n_unique, ratio AS pct_unique, kind AS suggested_kind, reason
+FROM f WHERE considered
+"""
+
 SPLIT_TARGET_SQL = """
 SELECT id, CAST(y AS TINYINT) AS label FROM features_wide
 """

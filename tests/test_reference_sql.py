@@ -53,6 +53,11 @@ CASES = [
     (reduction.normalize_types, reduction.NORMALIZE_TYPES_SQL),
     (reduction.encode_categories, reduction.ENCODE_CATEGORIES_SQL),
     (roles.split_target, roles.SPLIT_TARGET_SQL),
+    (roles.infer_event_roles, roles.INFER_EVENT_ROLES_SQL),
+    (reduction.reduce_event_log, reduction.REDUCE_EVENT_LOG_SQL),
+    (reduction.reduction_report, reduction.REDUCTION_REPORT_SQL),
+    (reduction.reduction_plan, reduction.REDUCTION_PLAN_SQL),
+    (modelling.assemble_features, modelling.ASSEMBLE_FEATURES_SQL),
 ]
 
 
