@@ -167,3 +167,5 @@ SELECT column_name, n_null::BIGINT AS n_null, n_null = 0 AS passed FROM l
 FILTER_ANY_NULL_SQL = """
 SELECT * FROM event_log WHERE user_id IS NULL OR event_type IS NULL OR device IS NULL
 """
+
+CHECKED_CLICK_EVENTS_SQL = FILTER_PREDICATE_SQL

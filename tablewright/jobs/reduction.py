@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import OTHER
-from tablewright.jobs.profiling import EVENT_LONG_CTE, WIDE_LONG_CTE, WIDE_RANGES_CTE
+from tablewright.jobs.profiling import EVENT_LONG_CTE, WIDE_LONG_CTE, WIDE_RANGES_CTE, long_cte
 from tablewright.jobs.tables import read_table, table_path
 from tablewright.operators import profile as P
 from tablewright.operators import reduce as RD
@@ -530,3 +530,29 @@ SELECT a.column_name, position::INTEGER AS position, action,
        n_rows::BIGINT AS n_rows_profiled
 FROM a LEFT JOIN kept USING (column_name)
 """
+
+_TRAIN_DECISIONS_CTE = _decisions_cte(long_cte("train_rows", "^num_var1$"), "train_rows", "^(target|num_var2)$", "^num_var1$")
+
+APPLY_PLAN_NEW_DATA_SQL = _TRAIN_DECISIONS_CTE + """,
+ranked AS (SELECT column_name, v AS value, n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v ASC) AS rank
+           FROM vc WHERE v IS NOT NULL),
+kept AS (SELECT column_name, list(value) AS kept_values FROM ranked WHERE rank <= 500 AND (n >= 50 OR rank = 1)
+         GROUP BY column_name),
+sl AS (FROM (SELECT CAST(num_var1 AS VARCHAR) AS num_var1, CAST(num_var2 AS VARCHAR) AS num_var2, cat_varA, cat_varB
+             FROM score_rows)
+       UNPIVOT INCLUDE NULLS (v FOR column_name IN (num_var1, num_var2, cat_varA, cat_varB))),
+j AS (SELECT sl.column_name, sl.v, a.action, kept.kept_values,
+             CASE a.action WHEN 'tinyint' THEN 127 WHEN 'smallint' THEN 32767 WHEN 'int' THEN 2147483647 END AS hi,
+             CASE a.action WHEN 'tinyint' THEN -128 WHEN 'smallint' THEN -32768 WHEN 'int' THEN -2147483648 END AS lo
+      FROM sl JOIN a USING (column_name) LEFT JOIN kept USING (column_name))
+SELECT 'row_id' AS column_name, 'bigint' AS out_type, 0::BIGINT AS n_overflow, 0::BIGINT AS n_other
+UNION ALL
+SELECT j.column_name,
+       CASE WHEN any_value(action) LIKE 'drop_%' THEN NULL
+            WHEN any_value(action) IN ('tinyint', 'smallint', 'int', 'bigint', 'float') THEN any_value(action)
+            WHEN any_value(action) = 'category' THEN 'string' ELSE any_value(a2.dtype) END,
+       count(*) FILTER (WHERE hi IS NOT NULL AND v IS NOT NULL AND (TRY_CAST(v AS BIGINT) > hi OR TRY_CAST(v AS BIGINT) < lo))::BIGINT,
+       count(*) FILTER (WHERE action = 'category' AND NOT coalesce(list_contains(kept_values, v), false))::BIGINT
+FROM j JOIN (SELECT column_name, dtype FROM a) a2 USING (column_name)
+GROUP BY j.column_name
+"""

@@ -58,6 +58,8 @@ CASES = [
     (reduction.reduction_report, reduction.REDUCTION_REPORT_SQL),
     (reduction.reduction_plan, reduction.REDUCTION_PLAN_SQL),
     (modelling.assemble_features, modelling.ASSEMBLE_FEATURES_SQL),
+    (reduction.apply_plan_new_data, reduction.APPLY_PLAN_NEW_DATA_SQL),
+    (checks.checked_click_events, checks.CHECKED_CLICK_EVENTS_SQL),
 ]
 
 
