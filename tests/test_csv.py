@@ -84,3 +84,16 @@ def test_boolean_conversion_and_reduction(spark, messy, tmp_out):
     assert out.count() == 5 and out.columns == ["id", "amount", "code", "when", "note", "flag", "mixed"]
     assert dict(out.dtypes)["flag"] == "boolean"
     assert r.result.plan.decision("id").unsigned_class == "UInt8"
+
+
+def test_head_spans_files_in_path_order(spark, tmp_out):
+    folder = os.path.join(tmp_out, "many")
+    os.makedirs(folder)
+    for name, start in (("c.csv", 7), ("a.csv", 1), ("b.csv", 4)):
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write("k\n" + "".join(f"{i}\n" for i in range(start, start + 3)))
+    text = CSV.read_csv_text(spark, folder)
+    head = CSV.head_rows(text, 4).collect()
+    assert [(r.row_number, r.k) for r in head] == [(0, "1"), (1, "2"), (2, "3"), (3, "4")]
+    everything = CSV.head_rows(text, 100).collect()
+    assert [r.k for r in sorted(everything, key=lambda r: r.row_number)] == [str(i) for i in range(1, 10)]
