@@ -78,21 +78,6 @@ def columns_of(df: DataFrame, names: list[str] | None = None) -> list[ColumnInfo
     return [ColumnInfo(i, f.name, f.dataType.simpleString(), family_of(f.dataType), f.dataType) for i, f in chosen]
 
 
-def present_value(info: ColumnInfo, nan_is_null: bool = True) -> Column:
-    """The column's value with missing values as NULL and ``-0.0`` folded into ``0.0``.
-
-    NaN counts as missing in floating columns; nested values are missing only when
-    the whole value is NULL.
-    """
-    c = qcol(info.name)
-    if info.family == FLOATING:
-        d = c.cast("double")
-        if nan_is_null:
-            return F.when(~F.isnan(d), d + F.lit(0.0))
-        return d + F.lit(0.0)
-    return c
-
-
 def is_missing(info: ColumnInfo) -> Column:
     """True where the column holds no present value (NULL, or NaN in a floating column)."""
     c = qcol(info.name)

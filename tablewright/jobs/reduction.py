@@ -16,7 +16,7 @@ from tablewright.operators import reduce as RD
 from tablewright.operators import roles as R
 from tablewright.plans.reduction import DEFAULT, ReductionPlan, ReductionSettings
 from tablewright.session import work_path
-from tablewright.sources.parquet import bytes_on_disk, file_rows, write_parquet
+from tablewright.sources.parquet import file_rows, write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -348,10 +348,6 @@ def roles_of_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.summary_frame(R.role_frame(P.profile(reduced).stats, "y"))
 
 
-def bytes_of_table(spark: SparkSession, tables_dir: str, name: str) -> int:
-    return bytes_on_disk(spark, table_path(tables_dir, name))
-
-
 # Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
 # The text columns of the wide table, NULL kept, as (column_name, value) rows.
 _WIDE_TEXT_LONG = """

@@ -30,8 +30,6 @@ from tablewright.functions import columns as C
 from tablewright.functions.tokens import ID_NAME_PATTERN
 from tablewright.operators.profile import TableProfile, profile
 
-KIND_ORDER = ("categorical", "continuous", "datetime", "drop", "high_card_cat", "other")
-LIST_NAMES = ("categorical", "high_cardinality", "continuous", "id_like_or_constant")
 
 
 @dataclass(frozen=True)

@@ -102,3 +102,14 @@ def test_grouped_results_and_alerts_stay_in_spark(spark):
     assert len(body.split("Sample (up to 10):\n", 1)[1].splitlines()) == 10
     sent = []
     assert Q.notify_all(Q.grouped_alerts(df, checks, "load", "src_file"), lambda s, b: sent.append(s)) == 3
+
+
+def test_split_target_label_and_feature_list(spark, sf001):
+    from tablewright.jobs import roles as RJ
+
+    rows = RJ.split_target(spark, sf001)
+    assert rows.schema["label"].dataType.simpleString() == "tinyint"
+    wide = spark.read.parquet(f"{sf001}/features_wide.parquet")
+    features = RJ.feature_columns(wide)
+    assert "y" not in features and features == [c for c in wide.columns if c != "y"]
+    assert RJ.feature_columns(wide.drop("y")) == features

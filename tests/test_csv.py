@@ -97,3 +97,10 @@ def test_head_spans_files_in_path_order(spark, tmp_out):
     assert [(r.row_number, r.k) for r in head] == [(0, "1"), (1, "2"), (2, "3"), (3, "4")]
     everything = CSV.head_rows(text, 100).collect()
     assert [r.k for r in sorted(everything, key=lambda r: r.row_number)] == [str(i) for i in range(1, 10)]
+
+
+def test_typed_rows_keep_every_value(spark, messy):
+    typed, _, types = J.read_typed_csv(spark, messy, multi_line=True)
+    rows = sorted(typed.collect(), key=lambda r: r.id)
+    assert types["id"] == "bigint" and [r.id for r in rows] == [1, 2, 3, 4, 5]
+    assert rows[1].note == "two\nlines" and rows[3].amount is None

@@ -20,7 +20,7 @@ def test_click_stream_restarts_exactly_once(spark, sf001, tmp_out):
     first, second = events.randomSplit([0.5, 0.5], seed=7)
     # Land the first half as two files, run, then land the rest and run again from the same checkpoint.
     _land(spark, first, landing, "part-a")
-    sink, ckpt = os.path.join(tmp_out, "sink"), os.path.join(tmp_out, "ckpt")
+    sink, ckpt = os.path.join(tmp_out, "sink"), os.path.join(tmp_out, "checkpoint")
     schema_src = os.path.join(landing, "*")
     S.run_click_stream(spark, schema_src, sink, ckpt).awaitTermination()
     _land(spark, second, landing, "part-b")
@@ -30,7 +30,9 @@ def test_click_stream_restarts_exactly_once(spark, sf001, tmp_out):
     want = CJ.click_events(events)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
-    alerts = spark.read.parquet(os.path.join(sink, "alerts"))
+    from tablewright.jobs.streams import stream_click_alerts
+
+    alerts = stream_click_alerts(spark, tmp_out)
     assert alerts.filter(F.col("subject").startswith("[DQ-FAIL] Row count")).count() >= 1
 
 
