@@ -58,3 +58,25 @@ def test_top_values_limit_before_shuffle(spark):
     prof = P.profile(df)
     plan = P.top_values(prof.values, None)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def _mixed(spark, width, rows=5000):
+    exprs = []
+    for i in range(width):
+        kind = i % 4
+        if kind == 0:
+            exprs.append(f"id % {i + 3} AS n{i}")
+        elif kind == 1:
+            exprs.append(f"CAST(id AS DOUBLE) / {i + 1} AS d{i}")
+        elif kind == 2:
+            exprs.append(f"concat('v', CAST(id % 11 AS STRING)) AS s{i}")
+        else:
+            exprs.append(f"id % 2 = 0 AS b{i}")
+    return spark.range(rows).selectExpr(*exprs)
+
+
+def test_fourteen_hundred_columns(spark):
+    # 1,400 mixed columns by 5,000 rows take the same number of jobs to profile and fit as 40 columns.
+    narrow = _count_jobs(spark, "fit-40", lambda: RD.fit_plan(_mixed(spark, 40), DEFAULT))
+    full = _count_jobs(spark, "fit-1400", lambda: RD.fit_plan(_mixed(spark, 1400), DEFAULT))
+    assert full == narrow
