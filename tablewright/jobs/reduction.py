@@ -552,3 +552,36 @@ SELECT j.column_name,
 FROM j JOIN (SELECT column_name, dtype FROM a) a2 USING (column_name)
 GROUP BY j.column_name
 """
+
+SIZE_ESTIMATE_SQL = WIDE_DECISIONS_CTE + """,
+ranked AS (SELECT column_name, v AS value, n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v ASC) AS rank
+           FROM vc WHERE v IS NOT NULL),
+kept AS (SELECT column_name, value FROM ranked WHERE rank <= 500 AND (n >= 50 OR rank = 1)),
+textb AS (SELECT vc.column_name, sum(strlen(vc.v) * vc.n) AS b_before,
+                 sum(strlen(coalesce(kept.value, 'OTHER')) * vc.n) AS b_bucketed
+          FROM vc JOIN ty USING (column_name)
+          LEFT JOIN kept ON kept.column_name = vc.column_name AND kept.value = vc.v
+          WHERE ty.data_type = 'VARCHAR' GROUP BY vc.column_name),
+b AS (
+  SELECT a.column_name, a.action, st.n_rows - st.n_missing AS nn,
+         CASE WHEN a.dtype = 'string' THEN coalesce(textb.b_before, 0)
+              WHEN a.dtype = 'array<float>' THEN (SELECT 4 * coalesce(sum(len(emb)), 0) FROM features_wide)
+              ELSE (st.n_rows - st.n_missing) * CASE a.dtype WHEN 'bigint' THEN 8 WHEN 'int' THEN 4 WHEN 'double' THEN 8
+                                                           WHEN 'boolean' THEN 1 WHEN 'timestamp_ntz' THEN 8
+                                                           WHEN 'struct<lat:double,lon:double>' THEN 16 END END AS bytes_before,
+         textb.b_bucketed
+  FROM a JOIN st USING (column_name) LEFT JOIN textb USING (column_name)),
+r AS (
+  SELECT column_name, bytes_before,
+         CASE WHEN action LIKE 'drop_%' THEN 0
+              WHEN action = 'tinyint' THEN nn
+              WHEN action = 'smallint' THEN 2 * nn
+              WHEN action IN ('int', 'float') THEN 4 * nn
+              WHEN action = 'bigint' THEN 8 * nn
+              WHEN action = 'category' THEN b_bucketed
+              ELSE bytes_before END AS bytes_after
+  FROM b)
+SELECT column_name, bytes_before::BIGINT AS bytes_before, bytes_after::BIGINT AS bytes_after FROM r
+UNION ALL
+SELECT '(total)', sum(bytes_before)::BIGINT, sum(bytes_after)::BIGINT FROM r
+"""

@@ -60,6 +60,7 @@ CASES = [
     (modelling.assemble_features, modelling.ASSEMBLE_FEATURES_SQL),
     (reduction.apply_plan_new_data, reduction.APPLY_PLAN_NEW_DATA_SQL),
     (checks.checked_click_events, checks.CHECKED_CLICK_EVENTS_SQL),
+    (reduction.size_estimate, reduction.SIZE_ESTIMATE_SQL),
 ]
 
 
