@@ -52,3 +52,23 @@ def test_value_count_state_survives_restart(spark, sf001, tmp_out):
         for r in events.groupBy(c).count().collect():
             want[(c, r[c])] = r["count"]
     assert got == want
+
+
+def test_reduce_stream_equals_batch_apply(spark, sf001, tmp_out):
+    from tablewright.operators import profile as P
+    from tablewright.operators import reduce as RD
+
+    events = spark.read.parquet(os.path.join(sf001, "event_log.parquet"))
+    landing = os.path.join(tmp_out, "landing")
+    first, second = events.randomSplit([0.5, 0.5], seed=11)
+    _land(spark, first, landing, "part-a")
+    _land(spark, second, landing, "part-b")
+    plan = RD.fit_plan(P.profile(events))
+    sink, ckpt = os.path.join(tmp_out, "reduced"), os.path.join(tmp_out, "checkpoint")
+    S.run_reduce_stream(spark, plan, os.path.join(landing, "*"), sink, ckpt, files_per_trigger=1).awaitTermination()
+    S.run_reduce_stream(spark, plan, os.path.join(landing, "*"), sink, ckpt, files_per_trigger=1).awaitTermination()
+    got = spark.read.parquet(sink)
+    want = RD.apply_plan(events, plan, on_overflow="null")
+    assert got.columns == want.columns
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
