@@ -585,3 +585,47 @@ SELECT column_name, bytes_before::BIGINT AS bytes_before, bytes_after::BIGINT AS
 UNION ALL
 SELECT '(total)', sum(bytes_before)::BIGINT, sum(bytes_after)::BIGINT FROM r
 """
+
+ROLES_OF_REDUCED_SQL = WIDE_DECISIONS_CTE + r""",
+ranked AS (SELECT column_name, v AS value, n, row_number() OVER (PARTITION BY column_name ORDER BY n DESC, v ASC) AS rank
+           FROM vc WHERE v IS NOT NULL),
+kept AS (SELECT column_name, value FROM ranked WHERE rank <= 500 AND (n >= 50 OR rank = 1)),
+f32 AS (FROM (SELECT CASE WHEN lower(CAST(COLUMNS('^(amt_[0-9]+|score_[0-9]+|all_null)$') AS VARCHAR)) IN ('nan', '-nan') THEN NULL
+                          ELSE CAST(CAST(COLUMNS('^(amt_[0-9]+|score_[0-9]+|all_null)$') AS FLOAT) + CAST(0.0 AS FLOAT) AS VARCHAR) END
+              FROM features_wide)
+        UNPIVOT INCLUDE NULLS (v FOR column_name IN (COLUMNS(*)))),
+f32c AS (SELECT column_name, v, count(*) AS n FROM f32 GROUP BY ALL),
+red AS (
+  SELECT a.column_name, a.action, vc.v AS v0, vc.n
+  FROM a JOIN vc USING (column_name) WHERE a.action NOT LIKE 'drop_%' AND a.action <> 'float'),
+rv AS (
+  SELECT red.column_name, CASE WHEN red.action = 'category' THEN coalesce(kept.value, 'OTHER') ELSE red.v0 END AS v, red.n
+  FROM red LEFT JOIN kept ON kept.column_name = red.column_name AND kept.value = red.v0
+  UNION ALL
+  SELECT f32c.column_name, f32c.v, f32c.n FROM f32c JOIN a USING (column_name) WHERE a.action = 'float'),
+rst AS (SELECT column_name, count(DISTINCT v) AS u, coalesce(sum(n) FILTER (WHERE v IS NOT NULL), 0) AS nn
+        FROM rv GROUP BY column_name),
+b AS (
+  SELECT rst.column_name, u, nn,
+         CASE WHEN a.action LIKE 'drop_%' THEN NULL
+              WHEN a.action IN ('tinyint', 'smallint', 'int', 'bigint', 'float') THEN a.action
+              WHEN a.action = 'category' THEN 'string' ELSE a.dtype END AS dtype,
+         regexp_matches(lower(rst.column_name), '\b(id|uuid|guid|ssn|account|email)\b') AS by_name
+  FROM rst JOIN a USING (column_name)
+  WHERE rst.column_name <> 'y' AND u > 1),
+c AS (
+  SELECT *, dtype IN ('tinyint', 'smallint', 'int', 'bigint', 'float', 'double') AS is_numeric,
+         by_name OR (nn > 0 AND u::DOUBLE >= 0.98::DOUBLE * nn) AS id_like FROM b),
+d AS (
+  SELECT *, is_numeric AND NOT id_like AND (u <= 20 OR (nn > 0 AND u::DOUBLE / nn <= 0.1::DOUBLE)) AS num_as_cat FROM c),
+k AS (
+  SELECT *, NOT id_like AND (dtype IN ('string', 'boolean') OR num_as_cat) AS cand,
+         u >= 50 OR (nn > 0 AND u::DOUBLE / nn >= 0.2::DOUBLE) AS high FROM d)
+SELECT column_name AS "column", dtype, u::BIGINT AS n_unique, CASE WHEN nn > 0 THEN u::DOUBLE / nn END AS pct_unique,
+       CASE WHEN cand AND high THEN 'high_card_cat' WHEN cand THEN 'categorical'
+            WHEN is_numeric AND NOT id_like AND NOT num_as_cat THEN 'continuous'
+            WHEN dtype IN ('timestamp_ntz', 'timestamp', 'date') AND NOT id_like THEN 'datetime'
+            WHEN id_like THEN 'drop' ELSE 'other' END AS suggested_kind,
+       CASE WHEN id_like THEN 'id-like' ELSE '' END AS reason
+FROM k
+"""

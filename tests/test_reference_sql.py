@@ -61,6 +61,7 @@ CASES = [
     (reduction.apply_plan_new_data, reduction.APPLY_PLAN_NEW_DATA_SQL),
     (checks.checked_click_events, checks.CHECKED_CLICK_EVENTS_SQL),
     (reduction.size_estimate, reduction.SIZE_ESTIMATE_SQL),
+    (reduction.roles_of_reduced, reduction.ROLES_OF_REDUCED_SQL),
 ]
 
 
