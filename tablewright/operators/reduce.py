@@ -277,6 +277,12 @@ class ReductionResult:
     bytes_before: int | None
     bytes_after: int | None
 
+    def files(self, spark) -> DataFrame:
+        """(file_name, n_rows, file_size) of every written file, read from file metadata."""
+        from tablewright.sources.parquet import file_rows
+
+        return file_rows(spark, self.path)
+
     def report_rows(self) -> list[tuple[str, int]]:
         """Counts per decision kind (each column counted under one action) and the shape."""
         counts = {

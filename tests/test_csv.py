@@ -104,3 +104,17 @@ def test_typed_rows_keep_every_value(spark, messy):
     rows = sorted(typed.collect(), key=lambda r: r.id)
     assert types["id"] == "bigint" and [r.id for r in rows] == [1, 2, 3, 4, 5]
     assert rows[1].note == "two\nlines" and rows[3].amount is None
+
+
+def test_chunked_restart_reuses_the_saved_plan(spark, messy, tmp_out):
+    work = os.path.join(tmp_out, "work")
+    first = reduce_csv(spark, messy, os.path.join(tmp_out, "out"), work, "chunked", multi_line=True, single_file=False,
+                       max_records_per_file=2, plan_path=os.path.join(work, "plan"))
+    files = first.result.files(spark).collect()
+    assert all(1 <= r.n_rows <= 2 for r in files) and sum(r.n_rows for r in files) == 5
+    # A rerun (as after a stop mid-write) loads the plan and rewrites every part.
+    again = reduce_csv(spark, messy, os.path.join(tmp_out, "out"), work, "chunked", multi_line=True, single_file=False,
+                       max_records_per_file=2, plan_path=os.path.join(work, "plan"))
+    assert again.result.plan == first.result.plan and again.types == first.types
+    out = spark.read.parquet(os.path.join(tmp_out, "out"))
+    assert out.count() == 5
