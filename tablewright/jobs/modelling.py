@@ -10,7 +10,6 @@ from tablewright.jobs.tables import read_table, table_path
 from tablewright.operators import features as FE
 from tablewright.operators import profile as P
 from tablewright.operators import roles as R
-from tablewright.session import work_path
 from tablewright.sources.files import file_row_number
 
 NUMERIC = ["num_var1", "num_var2"]
@@ -79,21 +78,52 @@ def fit_training_model(spark: SparkSession, tables_dir: str) -> FE.RoleModel:
     return FE.fit_role_model(train, TARGET, roles.continuous, roles.categorical)
 
 
+def _model_home(spark: SparkSession, tables_dir: str) -> str:
+    """Where the model fitted on this training table lives: keyed by the training files' paths, sizes and times.
+
+    The fingerprint comes from file metadata only, so a scoring job finds the
+    model its training job saved, and a changed training table gets a new model.
+    """
+    import hashlib
+
+    from tablewright.session import checkpoint_root
+
+    files = (
+        spark.read.parquet(table_path(tables_dir, "train_rows"))
+        .select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("s"),
+                F.col("_metadata.file_modification_time").cast("string").alias("t"))
+        .distinct()
+        .orderBy("p")
+        .collect()
+    )
+    digest = hashlib.sha256("|".join(f"{r.p}:{r.s}:{r.t}" for r in files).encode()).hexdigest()[:24]
+    return f"{checkpoint_root(spark).rstrip('/')}/tablewright/role_logistic/{digest}"
+
+
+def _saved_model(path: str) -> FE.RoleModel | None:
+    try:
+        return FE.RoleModel.load(path)
+    except Exception:
+        return None
+
+
 def train_role_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coefficients of the role-based logistic regression (feature, coefficient); the model is saved for scoring."""
     model = fit_training_model(spark, tables_dir)
-    model.save(work_path(spark, "role_logistic"))
+    model.save(_model_home(spark, tables_dir))
     return spark.createDataFrame(model.coefficients(), "feature STRING, coefficient DOUBLE")
 
 
 def score_role_logistic(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
-    """Probability of target = 1 and predicted class for each row to score."""
-    if model_path is not None:
-        model = FE.RoleModel.load(model_path)
-    else:
-        model = fit_training_model(spark, tables_dir)
-        path = work_path(spark, "role_logistic")
-        model.save(path)
+    """Probability of target = 1 and predicted class for each row to score.
+
+    Uses the model saved by :func:`train_role_logistic` for this training table
+    (or ``model_path``); fits and saves it first when there is none.
+    """
+    path = model_path or _model_home(spark, tables_dir)
+    model = _saved_model(path)
+    if model is None:
+        fit_training_model(spark, tables_dir).save(path)
         model = FE.RoleModel.load(path)
     score = read_table(spark, tables_dir, "score_rows")
     return model.score(score, KEY)

@@ -63,3 +63,11 @@ def test_scores_are_probabilities(spark, sf001):
     rows = modelling.score_role_logistic(spark, sf001).collect()
     assert len(rows) == pq.read_metadata(os.path.join(sf001, "score_rows.parquet")).num_rows
     assert all(0.0 < r.probability < 1.0 and r.prediction == int(r.probability > 0.5) for r in rows)
+
+
+def test_scoring_uses_the_saved_training_model(spark, sf001):
+    coefs = {r.feature: r.coefficient for r in modelling.train_role_logistic(spark, sf001).collect()}
+    saved = modelling._saved_model(modelling._model_home(spark, sf001))
+    assert saved is not None and dict(saved.coefficients()) == coefs
+    scored = modelling.score_role_logistic(spark, sf001)
+    assert scored.count() == pq.read_metadata(os.path.join(sf001, "score_rows.parquet")).num_rows
