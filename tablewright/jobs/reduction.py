@@ -102,20 +102,13 @@ def downcast_floats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalize_types(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Double columns whose present values are all finite whole numbers in the 64-bit range."""
+    """Double columns whose present values are all finite whole numbers in the 64-bit range.
+
+    These are the columns the opt-in ``integral_doubles`` rule turns into integers.
+    """
     df = _wide(spark, tables_dir)
-    infos = C.columns_of(df, _double_columns(df))
-    values = P.value_table(df, infos).filter(F.col("d").isNotNull())
-    d = F.col("d")
-    whole = (F.abs(d) < F.lit(float("inf"))) & (d == F.floor(d)) & (d >= F.lit(-9223372036854775808.0)) & (
-        d < F.lit(9223372036854775808.0)
-    )
-    agg = values.groupBy("pos").agg(F.bool_and(whole).alias("ok"))
-    meta = P.info_frame(spark, infos)
-    # One row per column on both sides: the aggregate is broadcast to the column list.
-    return meta.join(F.broadcast(agg), meta.position == agg.pos, "left").select(
-        "column_name", F.coalesce(F.col("ok"), F.lit(False)).alias("converts")
-    )
+    st = P.profile(df, _double_columns(df)).stats
+    return st.select("column_name", ((F.col("n_present") > 0) & (F.col("n_values_not_whole") == 0)).alias("converts"))
 
 
 def _text_profile(spark: SparkSession, tables_dir: str) -> P.TableProfile:

@@ -182,6 +182,13 @@ def info_frame(spark: SparkSession, infos: list[C.ColumnInfo]) -> DataFrame:
     return spark.createDataFrame(rows, "position INT, column_name STRING, spark_type STRING, family STRING")
 
 
+def _whole(d: Column) -> Column:
+    """A finite whole number inside the signed 64-bit range."""
+    return (F.abs(d) < F.lit(float("inf"))) & (d == F.floor(d)) & (d >= F.lit(-9223372036854775808.0)) & (
+        d < F.lit(9223372036854775808.0)
+    )
+
+
 def _missing() -> Column:
     return F.col("l").isNull() & F.col("d").isNull() & F.col("s").isNull()
 
@@ -191,8 +198,10 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
 
     Columns: position, column_name, spark_type, family, n_rows, n_missing,
     n_present, n_distinct, mode_count, min_int, max_int, min_double, max_double,
-    max_abs_finite, n_values_not_bool, n_values_not_bool_ci. The last two count
-    distinct present texts outside the boolean spellings (exact, and ignoring case).
+    max_abs_finite, n_values_not_whole, n_values_not_bool, n_values_not_bool_ci.
+    ``n_values_not_whole`` counts distinct present doubles that are not finite whole
+    numbers in the 64-bit range; the last two count distinct present texts outside
+    the boolean spellings (exact, and ignoring case).
     """
     spark = values.sparkSession
     missing = _missing()
@@ -207,6 +216,7 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
         F.min("d").alias("_min_d"),
         F.max("d").alias("_max_d"),
         F.max(F.when(F.abs("d") < F.lit(float("inf")), F.abs("d"))).alias("max_abs_finite"),
+        F.count(F.when(F.col("d").isNotNull() & ~_whole(F.col("d")), F.lit(1))).alias("n_values_not_whole"),
         F.count(F.when(F.col("s").isNotNull() & ~F.col("s").isin(*BOOL_TOKENS), F.lit(1))).alias("n_values_not_bool"),
         F.count(F.when(F.col("s").isNotNull() & ~F.lower("s").isin(*BOOL_TOKENS_CI), F.lit(1))).alias("n_values_not_bool_ci"),
     )
@@ -232,6 +242,7 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
         F.when(is_dbl, F.col("_min_d")).alias("min_double"),
         F.when(is_dbl, F.col("_max_d")).alias("max_double"),
         F.when(is_dbl, F.col("max_abs_finite")).alias("max_abs_finite"),
+        F.coalesce(F.col("n_values_not_whole"), F.lit(0)).cast("bigint").alias("n_values_not_whole"),
         F.coalesce(F.col("n_values_not_bool"), F.lit(0)).cast("bigint").alias("n_values_not_bool"),
         F.coalesce(F.col("n_values_not_bool_ci"), F.lit(0)).cast("bigint").alias("n_values_not_bool_ci"),
     )

@@ -112,11 +112,17 @@ def decision_frame(stats: DataFrame, settings: ReductionSettings = DEFAULT, samp
         low_card = low_card & (u <= settings.max_tracked_categories)
     is_category = is_text & (u > 0) & low_card
 
+    if settings.integral_doubles:
+        whole = is_double & (present > 0) & (F.col("n_values_not_whole") == 0)
+        whole_type = narrowest_int_type(F.col("min_double"), F.col("max_double"))
+    else:
+        whole, whole_type = F.lit(False), F.lit(None).cast("string")
     action = (
         F.when(mostly_missing, "drop_mostly_missing")
         .when(near_const, "drop_near_constant")
         .when(to_bool, "boolean")
         .when(is_int, int_type)
+        .when(whole, whole_type)
         .when(is_double & ~overflow_float, "float")
         .when(is_category, "category")
         .otherwise("keep")
@@ -199,6 +205,9 @@ def column_sql(d: ColumnDecision, on_overflow: str = "error", boolean_mode: str
     each) is one parse per column rather than one JVM call per literal.
     """
     c = C.sql_ident(d.column_name)
+    if d.action in INTEGER_TYPES and d.in_type in ("double", "float"):
+        # Whole-number doubles: NaN is missing; the rest narrow like integers.
+        c = f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
     if d.action in INTEGER_TYPES:
         lo, hi = _int_bounds(d.action)
         inside = f"({c} >= {lo} AND {c} <= {hi})"

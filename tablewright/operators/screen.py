@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import BOOL_TOKENS, BOOL_TOKENS_CI
-from tablewright.operators.profile import TableProfile, long_values, stats_from_values, value_table
+from tablewright.operators.profile import TableProfile, _whole, long_values, stats_from_values, value_table
 
 RATIO_OF_PRESENT = (0.98, 0.20, 0.10)
 RATIO_OF_ROWS = (0.01,)
@@ -42,7 +42,7 @@ NEAR_CONSTANT = 0.995
 STATS_SCHEMA = (
     "position INT, column_name STRING, spark_type STRING, family STRING, n_rows BIGINT, n_missing BIGINT, "
     "n_present BIGINT, n_distinct BIGINT, mode_count BIGINT, min_int BIGINT, max_int BIGINT, min_double DOUBLE, "
-    "max_double DOUBLE, max_abs_finite DOUBLE, n_values_not_bool BIGINT, n_values_not_bool_ci BIGINT"
+    "max_double DOUBLE, max_abs_finite DOUBLE, n_values_not_whole BIGINT, n_values_not_bool BIGINT, n_values_not_bool_ci BIGINT"
 )
 
 
@@ -61,6 +61,7 @@ def sketch_stats(df: DataFrame, infos: list[C.ColumnInfo], rsd: float = 0.01) ->
         F.min("d").alias("min_d"),
         F.max("d").alias("max_d"),
         F.max(F.when(F.abs("d") < F.lit(float("inf")), F.abs("d"))).alias("max_abs_finite"),
+        F.count(F.when(F.col("d").isNotNull() & ~_whole(F.col("d")), F.lit(1))).alias("not_whole"),
         F.count(F.when(s.isNotNull() & ~s.isin(*BOOL_TOKENS), F.lit(1))).alias("not_bool"),
         F.count(F.when(s.isNotNull() & ~F.lower(s).isin(*BOOL_TOKENS_CI), F.lit(1))).alias("not_bool_ci"),
     )
@@ -111,7 +112,7 @@ def screened_profile(df: DataFrame, columns: list[str] | None = None, rsd: float
             u_est, 0 if n_rows == n_missing else None,
             r.min_l if is_int else None, r.max_l if is_int else None,
             r.min_d if is_dbl else None, r.max_d if is_dbl else None, r.max_abs_finite if is_dbl else None,
-            int(r.not_bool), int(r.not_bool_ci),
+            int(r.not_whole), int(r.not_bool), int(r.not_bool_ci),
         ))
     values = value_table(df, exact)
     stats = stats_from_values(values, exact).withColumn("exact", F.lit(True))

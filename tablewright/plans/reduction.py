@@ -42,6 +42,9 @@ class ReductionSettings:
     unsigned class for non-negative integers. ``all_missing_integer`` is the
     decision for an integer column without present values (``bigint`` or ``keep``).
     ``empty_is_missing`` makes a table without rows count as all missing.
+    ``integral_doubles`` (opt-in) turns double columns whose present values are all
+    finite whole numbers in the 64-bit range into narrowed integer columns (NaN
+    becomes NULL).
     """
 
     missing_threshold: float | None = 0.98
@@ -58,6 +61,7 @@ class ReductionSettings:
     unsigned: bool = False
     all_missing_integer: str = "bigint"
     empty_is_missing: bool = False
+    integral_doubles: bool = False
     parquet_codec: str = "zstd"
     parquet_level: int = 6
 

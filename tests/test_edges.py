@@ -168,3 +168,16 @@ def test_kept_values_with_quotes_and_control_characters(spark):
     assert set(plan.decision("v").kept_values) == set(texts)
     counts = {r.v: r["count"] for r in RD.apply_plan(df, plan).groupBy("v").count().collect()}
     assert counts == {**{t: 60 for t in texts}, "OTHER": 1}
+
+
+def test_integral_doubles_opt_in(spark):
+    rows = [(1.0, 1.5), (300.0, 2.0), (float("nan"), 3.0), (None, None), (-0.0, 4.0)]
+    df = spark.createDataFrame(rows, "whole DOUBLE, frac DOUBLE")
+    prof = P.profile(df)
+    assert RD.fit_plan(prof, NO_DROPS).decision("whole").action == "float"
+    opted = ReductionSettings(missing_threshold=None, constant_threshold=None, integral_doubles=True)
+    plan = RD.fit_plan(prof, opted)
+    assert plan.decision("whole").action == "smallint" and plan.decision("frac").action == "float"
+    out = RD.apply_plan(df, plan).collect()
+    assert [r.whole for r in out] == [1, 300, None, None, 0]
+    assert dict(RD.apply_plan(df, plan).dtypes)["whole"] == "smallint"
