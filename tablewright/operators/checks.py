@@ -181,6 +181,11 @@ def run_checks(
 ) -> tuple[list[CheckResult], list[Alert]]:
     """Run a suite in one aggregation (plus one sample query per failing NULL check)."""
     rows = suite_aggregate(df, checks, group_by).collect()
+    return _evaluate(rows, checks, function_name, df, group_by)
+
+
+def _evaluate(rows, checks: list[Check], function_name: str, df: DataFrame, group_by: str | None):
+    """Results and alerts from the suite's counter rows (one per group)."""
     cols = _null_columns(checks)
     app_id = df.sparkSession.sparkContext.applicationId
     results: list[CheckResult] = []
@@ -347,3 +352,40 @@ def notify_all(alerts: DataFrame, notifier: Callable[[str, str], None]) -> int:
             log.exception("notifier failed for %r; the job goes on", row.subject)
         sent += 1
     return sent
+
+
+class DeferredChecks:
+    """Checks that ride on the caller's own action instead of running a separate aggregation.
+
+    ``checked.frame`` carries the suite's counters as observed metrics
+    (``DataFrame.observe``); after the caller's action (a write, a count) has run,
+    :meth:`finish` reads them, records results and alerts, and fetches an
+    offending-row sample only when a NULL check failed. No extra scan happens
+    when every check passes.
+    """
+
+    def __init__(self, df: DataFrame, checks: list[Check], function_name: str, recorder: CheckRecorder | None = None):
+        from pyspark.sql import Observation
+
+        self.source = df
+        self.checks = list(checks)
+        self.function_name = function_name
+        self.recorder = recorder if recorder is not None else DEFAULT_RECORDER
+        self.observation = Observation(f"checks_{function_name}")
+        cols = _null_columns(self.checks)
+        metrics = [F.count(F.lit(1)).alias("n_rows")]
+        for i, c in enumerate(self.checks):
+            if isinstance(c, NonNullCheck):
+                metrics.append(F.count(F.when(any_null(c.columns), F.lit(1))).alias(f"any_null_{i}"))
+        for j, name in enumerate(cols):
+            metrics.append(F.count(F.when(qcol(name).isNull(), F.lit(1))).alias(f"null_{j}"))
+        self.frame = df.observe(self.observation, *metrics)
+
+    def finish(self) -> tuple[list[CheckResult], list[Alert]]:
+        """Results and alerts from the observed counters; call after an action on :attr:`frame`."""
+        from pyspark.sql import Row
+
+        row = Row(**self.observation.get)
+        results, alerts = _evaluate([row], self.checks, self.function_name, self.source, None)
+        self.recorder.record(results, alerts)
+        return results, alerts

@@ -113,3 +113,21 @@ def test_split_target_label_and_feature_list(spark, sf001):
     features = RJ.feature_columns(wide)
     assert "y" not in features and features == [c for c in wide.columns if c != "y"]
     assert RJ.feature_columns(wide.drop("y")) == features
+
+
+def test_deferred_checks_ride_on_the_write(spark, tmp_out):
+    import os
+
+    rows = [(i, None if i % 4 == 0 else "x") for i in range(40)]
+    df = spark.createDataFrame(rows, "a BIGINT, b STRING")
+    rec = Q.CheckRecorder()
+    deferred = Q.DeferredChecks(df, [Q.NonNullCheck(("b",)), Q.RowCountCheck(expected=40)], "load", rec)
+    out = os.path.join(tmp_out, "written")
+    _, n_jobs = _jobs(spark, "deferred-write", lambda: deferred.frame.write.parquet(out))
+    _, plain_jobs = _jobs(spark, "plain-write", lambda: df.write.parquet(os.path.join(tmp_out, "plain")))
+    assert n_jobs == plain_jobs  # the counters add no job to the write
+    results, alerts = deferred.finish()
+    got = {r.check: (r.passed, r.actual) for r in results}
+    assert got == {"non_null": (False, 10), "row_count": (True, 40)}
+    assert len(alerts) == 1 and "10 rows have NULLs" in alerts[0].body
+    assert spark.read.parquet(out).count() == 40
