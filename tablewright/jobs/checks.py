@@ -95,6 +95,10 @@ class LandedLoad:
     results: DataFrame
     alerts: DataFrame
 
+    def release(self) -> None:
+        """Drop the cached per-file results once the caller is done with them."""
+        self.results.unpersist()
+
 
 LANDED_CHECKS = [Q.NonNullCheck(tuple(SOURCE_COLUMNS)), Q.RowCountCheck(expected=SOURCE_EXPECTED_ROWS)]
 
@@ -103,13 +107,16 @@ def checked_landed_batches(spark: SparkSession, landing_root: str, notifier=Q.lo
     """Load every landed CSV batch as text and check each file: exactly 10 rows, no NULL field.
 
     The checks run per file in one grouped aggregation; results and alerts stay
-    in Spark (one row per file and check), the grouped results are persisted for
-    the alert and notification steps, and the rows are returned unchanged.
+    in Spark (one row per file and check). With a notifier the alerts are sent at
+    once and the grouped results stay cached for the caller (``release()`` drops
+    them). The rows are returned unchanged.
     """
     rows = read_landed_csv(spark, landing_root, SOURCE_COLUMNS)
-    results = Q.grouped_results(rows, LANDED_CHECKS, "src_file").persist()
+    results = Q.grouped_results(rows, LANDED_CHECKS, "src_file")
     alerts = Q.grouped_alerts(rows, LANDED_CHECKS, "load_source_table", "src_file", results)
     if notifier is not None:
+        # Sending the alerts reads the results; keep them for the caller's own use of them.
+        results.persist()
         Q.notify_all(alerts, notifier)
     return LandedLoad(rows, results, alerts)
 
