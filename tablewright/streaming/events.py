@@ -7,7 +7,8 @@ query restarts where it left off:
 * :func:`run_click_stream` -- clicks written per micro-batch with an idempotent
   overwrite keyed by batch id (a replayed batch rewrites the same rows), a
   per-batch NULL check on ``user_id`` that writes alert rows, and the row-count
-  rule evaluated on the running total of clicks. Nothing is dropped for lateness.
+  rule evaluated on the running total of clicks, carried from one batch's status
+  row to the next (constant work per batch). Nothing is dropped for lateness.
 * :func:`run_value_count_stream` -- a streaming aggregation whose state lives in
   the checkpoint; each trigger rewrites the complete counts.
 * :func:`run_reduce_stream` -- a frozen reduction plan applied as a stateless
@@ -70,13 +71,14 @@ def run_click_stream(
             F.count(F.when(any_null(["user_id"]), F.lit(1))).alias("n_null_user_id"),
         )
         row = status.collect()[0]
-        spark.createDataFrame([row], status.schema).write.mode("overwrite").parquet(f"{sink_dir}/batches/batch_id={batch_id}")
-        done = spark.read.parquet(f"{sink_dir}/batches").filter(F.col("batch_id") <= batch_id)
-        totals = done.agg(F.sum("n_clicks").alias("total")).collect()[0]
+        total = int(row.n_clicks) + _previous_total(spark, sink_dir, batch_id)
+        spark.createDataFrame(
+            [(int(row.batch_id), int(row.n_clicks), int(row.n_null_user_id), total)],
+            "batch_id BIGINT, n_clicks BIGINT, n_null_user_id BIGINT, running_total BIGINT",
+        ).write.mode("overwrite").parquet(f"{sink_dir}/batches/batch_id={batch_id}")
         alerts = []
         if row.n_null_user_id:
             alerts.append(("transform_events", "[DQ-FAIL] NULLs detected in transform_events", int(row.n_null_user_id)))
-        total = int(totals.total or 0)
         if not total > CLICK_RULE_MIN:
             alerts.append(("transform_events", "[DQ-FAIL] Row count check in transform_events", total))
         frame = spark.createDataFrame(alerts, "function_name STRING, subject STRING, actual BIGINT")
@@ -88,6 +90,21 @@ def run_click_stream(
     return _start(writer, available_now)
 
 
+def _previous_total(spark: SparkSession, sink_dir: str, batch_id: int) -> int:
+    """Running click total after the previous micro-batch (ids are consecutive), 0 before the first."""
+    if batch_id == 0:
+        return 0
+    try:
+        prev = spark.read.parquet(f"{sink_dir}/batches/batch_id={batch_id - 1}").collect()
+    except Exception:
+        prev = []
+    if prev:
+        return int(prev[0].running_total)
+    # The previous status is missing (e.g. written by an older layout): sum what is there.
+    done = spark.read.parquet(f"{sink_dir}/batches").filter(F.col("batch_id") < batch_id)
+    return int(done.agg(F.sum("n_clicks")).collect()[0][0] or 0)
+
+
 def click_sink(spark: SparkSession, sink_dir: str, columns: list[str]) -> DataFrame:
     """The clicks written by :func:`run_click_stream`, all columns unchanged."""
     return spark.read.parquet(f"{sink_dir}/clicks").select(*[C.qcol(c) for c in columns])

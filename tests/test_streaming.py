@@ -72,3 +72,20 @@ def test_reduce_stream_equals_batch_apply(spark, sf001, tmp_out):
     assert got.columns == want.columns
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_running_total_carries_across_batches(spark, sf001, tmp_out):
+    events = spark.read.parquet(os.path.join(sf001, "event_log.parquet"))
+    landing = os.path.join(tmp_out, "landing")
+    parts = events.randomSplit([0.25, 0.25, 0.5], seed=5)
+    for i, part in enumerate(parts):
+        _land(spark, part, landing, f"part-{i}")
+    sink, ckpt = os.path.join(tmp_out, "sink"), os.path.join(tmp_out, "checkpoint")
+    S.run_click_stream(spark, os.path.join(landing, "*"), sink, ckpt, files_per_trigger=1).awaitTermination()
+    status = sorted(spark.read.parquet(os.path.join(sink, "batches")).collect(), key=lambda r: r.batch_id)
+    assert len(status) == 3
+    running = 0
+    for r in status:
+        running += r.n_clicks
+        assert r.running_total == running
+    assert running == CJ.click_events(events).count()
