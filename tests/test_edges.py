@@ -181,3 +181,27 @@ def test_integral_doubles_opt_in(spark):
     out = RD.apply_plan(df, plan).collect()
     assert [r.whole for r in out] == [1, 300, None, None, 0]
     assert dict(RD.apply_plan(df, plan).dtypes)["whole"] == "smallint"
+
+
+def test_other_types_profile_and_roles(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    rows = [
+        (dt.date(2024, 1, 1), Decimal("1.50"), dt.datetime(2024, 1, 1, 12, 0), bytearray(b"ab"), {"k": 1}),
+        (dt.date(2024, 1, 2), Decimal("2.25"), dt.datetime(2024, 1, 2, 12, 0), bytearray(b"ab"), {"k": 2}),
+        (dt.date(2024, 1, 2), None, None, None, None),
+    ]
+    df = spark.createDataFrame(rows, "d DATE, m DECIMAL(10,2), t TIMESTAMP, b BINARY, mp MAP<STRING,INT>")
+    st = {r.column_name: r for r in P.profile(df).stats.collect()}
+    assert (st["d"].n_distinct, st["d"].mode_count) == (2, 2)
+    assert (st["m"].n_distinct, st["m"].min_double, st["m"].max_double) == (2, 1.5, 2.25)
+    assert (st["t"].n_missing, st["t"].n_distinct) == (1, 2)
+    assert (st["b"].n_distinct, st["b"].n_missing) == (1, 1)
+    assert (st["mp"].n_distinct, st["mp"].n_missing) == (2, 1)
+    kinds = {r.column_name: r.kind for r in R.role_frame(P.profile(df).stats).collect() if r.in_summary}
+    assert kinds["d"] == "datetime"  # two values in three present rows: not nearly unique
+    assert kinds["m"] == "drop"  # two values in two present rows: ID-like by uniqueness
+    plan = RD.fit_plan(P.profile(df), NO_DROPS)
+    assert plan.decision("m").action == "keep" and plan.decision("d").action == "keep"
+    assert RD.apply_plan(df, plan).count() == 3
