@@ -1 +1 @@
-"""Functions of tablewright."""
+"""Column helpers and fixed token lists shared by the operators."""

@@ -1 +1 @@
-"""Plans of tablewright."""
+"""Frozen, JSON-serialisable reduction settings and plans."""

@@ -1 +1 @@
-"""Streaming of tablewright."""
+"""Structured Streaming jobs over landing folders of event files."""
