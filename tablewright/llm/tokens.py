@@ -11,11 +11,12 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 
-#: Words kept per worker, and the longest one worth keeping. Only speed depends on them.
-MEMO_WORDS, MEMO_BYTES = 1_000_000, 48
+#: Words after which a worker's memo is set aside for a new one, and the longest word worth keeping. Only speed depends on them.
+MEMO_WORDS, MEMO_BYTES = 700_000, 48
 #: Bytes of text handled at once.
 SLICE_BYTES = 4_000_000
 PROBE = "It's  a\tprobe,\n\nwith 12 naïve (words) & x.y\r\n <|end|> tail "
@@ -44,7 +45,8 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.memo: dict[bytes, bytes] = {}
-        added = [t for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.earlier: dict[bytes, bytes] = {}  # the memo before; words still in use move on from it
+        added = list(self.tokenizer.get_added_tokens_decoder().values())
         plain = not any(t.lstrip or t.rstrip or t.content.isalpha() or t.content.split() != [t.content] for t in added)
         self.words_apart = plain and self._same(PROBE, PROBE.split())
         self.stops_apart = self.words_apart and self._same("probe. Probe,", ["probe", ".", "Probe", ","])
@@ -58,31 +60,39 @@ class TextEncoder:
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _encode_words(self, words: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
-        """Each word with its ids. Many words go to the tokenizer as one text, whose ids are then divided."""
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """The ids of each word. Many words go to the tokenizer as one text, whose ids are then divided."""
         for first in range(0, len(words), 256):
-            group = words[first:first + 256]
-            texts = [w.decode("utf-8", "replace") for w in group]
-            encoding = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
-            begins = np.cumsum([0] + [len(t) + 1 for t in texts])
-            ids = np.array(encoding.ids, "<u4")
-            cut = np.searchsorted(np.array(encoding.offsets, np.int64).reshape(-1, 2)[:, 0], begins)
-            yield from ((w, ids[a:b].tobytes()) for w, a, b in zip(group, cut[:-1], cut[1:]))
-
-    def _stem(self, word: bytes) -> tuple[bytes, bytes]:
-        """A word as one that more words share, and a stop or comma after it."""
-        stop = b""
-        if self.stops_apart and word[-1] in b".," and word[-2:-1].isalpha():
-            word, stop = word[:-1], word[-1:]
-        return (word.lower() if self.any_case and word.isalpha() else word), stop
+            text = b" ".join(words[first:first + 256]).decode("utf-8", "replace")
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            begins = np.cumsum([0, *(len(word) + 1 for word in text.split(" "))])
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            places = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(ids) // 4)[::2]
+            cut = (4 * np.searchsorted(places, begins)).tolist()
+            yield from map(ids.__getitem__, map(slice, cut[:-1], cut[1:]))
 
     def _learn(self, words: set[bytes]) -> None:
-        memo = self.memo
-        stems = {word: self._stem(word) for word in words}
-        needed = {part for pair in stems.values() for part in pair if part} - memo.keys()
-        memo.update(self._encode_words(list(needed)))
-        memo[b""] = b""
-        memo.update([(word, memo[stem] + memo[stop]) for word, (stem, stop) in stems.items()])
+        """Puts words into the memo. Those that differ by case or a stop at the end share one encoding."""
+        memo, earlier = self.memo, self.earlier
+        if earlier:
+            memo.update([(word, earlier[word]) for word in words if word in earlier])
+            words = words - memo.keys()
+        stems, plain, stopped = set(), [], []
+        for word in words:
+            if self.stops_apart and word[-1] in b".," and word[-2:-1].isalpha():
+                stem = word[:-1].lower() if self.any_case and word[:-1].isalpha() else word[:-1]
+                stopped.append((word, stem, word[-1:]))
+                stems.add(stem)
+            elif self.any_case and word.isalpha():
+                stem = word.lower()
+                plain.append((word, stem))
+                stems.add(stem)
+            else:
+                stems.add(word)
+        stems = list(stems.union(b".,"[i:i + 1] for i in range(2)) - memo.keys())
+        memo.update(zip(stems, self._encode_words(stems)))
+        memo.update([(word, memo[stem]) for word, stem in plain])
+        memo.update([(word, memo[stem] + memo[stop]) for word, stem, stop in stopped])
 
     def vocabulary_size(self) -> int:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
@@ -97,7 +107,7 @@ class TextEncoder:
             split = [text.split() for text in part]
             words = set().union(*split)
             if len(self.memo) + len(words) > MEMO_WORDS:
-                self.memo.clear()
+                self.memo, self.earlier = {}, self.memo
             self._learn(words - self.memo.keys())
             for text in split:
                 yield b"".join(map(self.memo.__getitem__, text))
