@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.jobs.tables import read_table
-from tablewright.llm import inner_product, language, packing, quality_rules, token_counts, token_files
+from tablewright.llm import (
+    inner_product,
+    jaccard_join,
+    language,
+    mixing,
+    packing,
+    pseudo_likelihood,
+    quality_rules,
+    site_quality,
+    token_counts,
+    token_files,
+)
 from tablewright.session import work_path
 
 WINDOW_TOKENS = 2048
@@ -62,3 +73,45 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language.fit_language_model(docs.where(~held_out), F.col("text"), F.col("lang"))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def site_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """``docs`` with their quality: the source is the host, its section in one language the path."""
+    model = site_quality.learn_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return site_quality.score_quality(docs, model, F.col("source"), F.col("lang"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text evidence, site share, combined quality and verdict of every document."""
+    return site_scores(spark, read_table(spark, tables_dir, "documents"), tables_dir).select("doc_id", "site_quality.*")
+
+
+def document_pseudo_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The pseudo-likelihood of every document under a model of the whole corpus."""
+    docs = read_table(spark, tables_dir, "documents")
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_window_model(docs))
+
+
+#: Target shares of the tokens; a language that isn't named gets ``OTHER_WEIGHT``.
+DOMAIN_WEIGHTS, OTHER_WEIGHT = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}, 0.05
+
+
+def mixing_rates(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``mix``: tokens and language probabilities, the rate that reaches the target shares, and copies to take."""
+    model = mixing.learn_domains(docs, F.col("text"), F.col("lang"))
+    members = work_path(spark, "mixing")
+    docs.select(mixing.membership(F.col("text"), model).alias("m")).select("m.*").write.parquet(members)
+    rates = mixing.fit_rates(spark.read.parquet(members), [DOMAIN_WEIGHTS.get(d, OTHER_WEIGHT) for d in model.domains])
+    rated = docs.withColumn("mix", mixing.membership(F.col("text"), model))
+    rated = rated.withColumn("mix", F.struct("mix.*", rates.of("mix.p").alias("rate")))
+    return rated.withColumn("mix", F.struct("mix.*", mixing.copies(F.col("mix.rate"), "doc_id", "text").alias("copies")))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tokens, language probabilities, rate and copies of every document."""
+    return mixing_rates(spark, read_table(spark, tables_dir, "documents")).select("doc_id", "mix.*")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of similar texts that every document belongs to."""
+    return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
