@@ -8,6 +8,9 @@ One minus the Jaccard similarity is a metric. Documents that are to be linked li
    which a document may have partners. Of all points with a certain shingle in their
    window, the smallest is the pivot, and the others join its region. A document close to
    several pivots is copied to the region of each, so linked documents meet in one.
+   Every set also has its distances to fixed pivots, each a part of all possible shingles: the
+   number of its own shingles in that part. Two sets differ at least by the sum of the differences
+   of these numbers, which rules out most chance meetings before any set is sent.
 2. Within a region, exact distances from a pivot link the points around it, and by the triangle
    inequality points whose distances to a pivot differ by more than the limit can't be
    linked. New pivots are taken from points not yet connected, until none is left. So a
@@ -34,6 +37,8 @@ from tablewright.session import work_path
 
 #: Frequent shingles sent to every task (16 bytes each), and bits of the filter for documents with partners.
 FREQUENT, FILTER_BITS = 1 << 20, 1 << 25
+#: Parts of all possible shingles that serve as fixed pivots.
+PARTS = 256
 #: Points compared in one task.
 REGION_POINTS = 4_000
 #: Pivots whose distances are kept for the triangle inequality.
@@ -46,6 +51,27 @@ def point_of(shingles: np.ndarray) -> int:
     return int(mixed(np.array([mixed(shingles + places).sum() + np.uint64(len(shingles))]))[0].astype(np.int64))
 
 
+def part_sizes(shingles: np.ndarray) -> bytes:
+    """How many of the shingles fall into each part, 255 standing for all above."""
+    parts = (shingles >> np.uint64(7)).astype(np.int64) % PARTS
+    return np.minimum(np.bincount(parts, minlength=PARTS), 255).astype(np.uint8).tobytes()
+
+
+def may_have_partner(sizes: np.ndarray, parts: np.ndarray, least: float) -> np.ndarray:
+    """Which points of a region could be ``least`` similar to another one, judged by part sizes alone."""
+    found = np.zeros(len(sizes), bool)
+    for i in np.arange(len(sizes)):
+        if not found[i]:
+            total = sizes + sizes[i]
+            apart = np.maximum(np.abs(parts - parts[i]).sum(1), np.abs(sizes - sizes[i]))
+            close = apart * (1 + least) <= total * (1 - least) + 1e-6
+            close[i] = False
+            if close.any():
+                close[i] = True
+                found |= close
+    return found
+
+
 def window_of(shingles: np.ndarray, frequent: np.ndarray, counts: np.ndarray, least: float) -> np.ndarray:
     """The first shingles in the common order, of which every set at least ``least`` similar has one in its own window."""
     n = len(shingles)
@@ -154,15 +180,15 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
         for batch in batches:
             sets = list(shingle_sets(as_bytes(batch.column("text"))))
             points = [point_of(s) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([False] * len(sets))], names)
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([part_sizes(s) for s in sets], pa.binary()), pa.array([False] * len(sets))], names)
             once = {p: s for p, s in zip(points, sets)}.values()
             shingles, n = np.unique(np.concatenate([*once, np.zeros(0, np.uint64)]), return_counts=True)
             often = n > 1
-            yield pa.RecordBatch.from_arrays([pa.nulls(often.sum(), pa.int64()), pa.array(shingles[often].view(np.int64)), pa.array(n[often]), pa.array(np.ones(often.sum(), bool))], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(often.sum(), pa.int64()), pa.array(shingles[often].view(np.int64)), pa.array(n[often]), pa.nulls(often.sum(), pa.binary()), pa.array(np.ones(often.sum(), bool))], names)
 
-    names = ["id", "key", "n", "is_count"]
-    rows.mapInArrow(describe, "id long, key long, n long, is_count boolean").write.partitionBy("is_count").parquet(f"{folder}/described")
-    described = spark.read.schema("id long, key long, n long, is_count boolean").parquet(f"{folder}/described")
+    names, schema = ["id", "key", "n", "parts", "is_count"], "id long, key long, n long, parts binary, is_count boolean"
+    rows.mapInArrow(describe, schema).write.partitionBy("is_count").parquet(f"{folder}/described")
+    described = spark.read.schema(schema).parquet(f"{folder}/described")
     points = described.where("not is_count").select("id", F.col("key").alias("point"), "n")
     frequent = spark.sparkContext.broadcast(_frequent(described.where("is_count").select(F.col("key").alias("shingle"), "n")))
 
@@ -177,9 +203,12 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
                     owners.append(np.full(len(found[-1]), point))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))], ["shingle", "point"])
 
-    near = rows.where("id is not null").select("text").mapInArrow(windows, "shingle long, point long")
+    rows.where("id is not null").select("text").mapInArrow(windows, "shingle long, point long").write.parquet(f"{folder}/windows")
+    near = spark.read.parquet(f"{folder}/windows")
     pivots = near.groupBy("shingle").agg(F.min("point").alias("pivot"), F.max("point").alias("last")).where("pivot != last").drop("last")
-    near.join(pivots, "shingle").select("pivot", "point").distinct().write.parquet(f"{folder}/regions")
+    near.join(pivots, "shingle").select("pivot", "point").distinct().write.parquet(f"{folder}/met")
+    described = described.where("not is_count").select(F.col("key").alias("point"), "n", "parts")
+    _promising(spark.read.parquet(f"{folder}/met"), described, least).write.parquet(f"{folder}/regions")
     regions = spark.read.parquet(f"{folder}/regions")
 
     # One document per point is read again for its set; a filter of fixed size finds most of the others needless.
@@ -209,6 +238,18 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     return result.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), own.alias("component_id"))
 
 
+def _promising(regions: DataFrame, described: DataFrame, least: float) -> DataFrame:
+    """Regions (pivot, point) without the points that can't have a partner there; large regions stay as they are."""
+    def sift(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        parts = np.frombuffer(b"".join(table.column("parts").to_pylist()), np.uint8).reshape(-1, PARTS).astype(np.int16)
+        return table.select(["pivot", "point"]).filter(pa.array(may_have_partner(table.column("n").to_numpy(), parts, least)))
+
+    large = regions.groupBy("pivot").agg(F.count("*").alias("size")).where(F.col("size") > REGION_POINTS).select("pivot")
+    small = regions.join(large, "pivot", "left_anti").join(described.dropDuplicates(["point"]), "point")
+    return small.groupBy("pivot").applyInArrow(sift, "pivot long, point long").union(regions.join(large, "pivot", "left_semi"))
+
+
 def _links(regions: DataFrame, sets: DataFrame, least: float, folder: str) -> DataFrame:
     """Links (a, b) within regions (pivot, point), given the sets (point, shingles)."""
     spark = regions.sparkSession
