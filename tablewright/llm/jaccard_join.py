@@ -37,6 +37,8 @@ from tablewright.session import work_path
 
 #: Frequent shingles sent to every task (16 bytes each), and bits of the filter for documents with partners.
 FREQUENT, FILTER_BITS = 1 << 20, 1 << 25
+#: Rows (two numbers each) up to which the table of regions is broadcast, so that sets are sent once.
+BROADCAST_ROWS = 1_000_000
 #: Parts of all possible shingles that serve as fixed pivots.
 PARTS = 256
 #: Points compared in one task.
@@ -253,7 +255,8 @@ def _promising(regions: DataFrame, described: DataFrame, least: float) -> DataFr
 def _links(regions: DataFrame, sets: DataFrame, least: float, folder: str) -> DataFrame:
     """Links (a, b) within regions (pivot, point), given the sets (point, shingles)."""
     spark = regions.sparkSession
-    regions.join(sets, "point").write.parquet(f"{folder}/members")
+    small_table = regions.count() <= BROADCAST_ROWS
+    sets.join(F.broadcast(regions) if small_table else regions, "point").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     sizes = regions.groupBy("pivot").agg(F.count("*").alias("size"))
     large = sizes.where(F.col("size") > REGION_POINTS)
