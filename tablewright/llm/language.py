@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.labelled import sample_per_label
-from tablewright.llm.tokens import as_bytes
+from tablewright.llm.tokens import as_bytes, kept_in_worker
 from tablewright.llm.words import LETTERS, WordSums
 
 SEGMENT = 32
@@ -153,12 +152,6 @@ def fit_language_model(rows: DataFrame, text: Column, lang: Column, docs_per_lan
     return train_network([t for t, _ in sample], [k for _, k in sample])
 
 
-@lru_cache(maxsize=1)
-def _reader(_: str) -> list:
-    """A place for the word sums of one model in a worker."""
-    return []
-
-
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """A struct (lang, score) for each text: the likeliest language and its mean probability over all bytes.
 
@@ -170,10 +163,8 @@ def predict_language(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def label(texts: pa.Array) -> pa.Array:
-        known = _reader(name)
-        if not known:
-            known.append(WordSums(model.word_sums, len(model.languages)))
-        _, sums = known[0].of(as_bytes(texts))
+        known = kept_in_worker(f"language {name}", lambda: WordSums(model.word_sums, len(model.languages)))
+        _, sums = known.of(as_bytes(texts))
         share = sums / np.maximum(sums.sum(1, keepdims=True), 1e-9)
         return pa.StructArray.from_arrays([pa.array([model.languages[k] for k in share.argmax(1)], pa.string()), pa.array(np.minimum(share.max(1), 1.0))], ["lang", "score"])
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 import hashlib
 import zlib
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.labelled import sample_per_label
-from tablewright.llm.tokens import as_bytes
+from tablewright.llm.tokens import as_bytes, kept_in_worker
 from tablewright.llm.words import LETTERS, WordSums
 
 BUCKETS = 8192
@@ -77,22 +76,14 @@ def learn_domains(rows: DataFrame, text: Column, domain: Column, per_domain: int
     return fit_domain_model([t for t, _ in sample], [k for _, k in sample])
 
 
-@lru_cache(maxsize=1)
-def _known(_: str) -> list:
-    """A place for the word sums of one model in a worker."""
-    return []
-
-
 def membership(text: Column, model: DomainModel) -> Column:
     """A struct (tokens, p): the words of a text, and its domain probabilities; a NULL text is empty."""
     name = hashlib.sha256(model.weights.tobytes() + model.constant.tobytes()).hexdigest()
 
     @F.arrow_udf("struct<tokens: bigint, p: array<double>>")
     def classify(texts: pa.Array) -> pa.Array:
-        known = _known(name)
-        if not known:
-            known.append(WordSums(lambda words: model.weights[buckets(words)], len(model.domains)))
-        counts, sums = known[0].of(as_bytes(texts))
+        known = kept_in_worker(f"domains {name}", lambda: WordSums(lambda words: model.weights[buckets(words)], len(model.domains)))
+        counts, sums = known.of(as_bytes(texts))
         p = model.probabilities(counts, sums)
         places = pa.array(np.arange(len(p) + 1) * len(model.domains), pa.int32())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()), pa.ListArray.from_arrays(places, pa.array(p.ravel(), pa.float64()))], ["tokens", "p"])

@@ -9,14 +9,13 @@ from __future__ import annotations
 
 import hashlib
 import os
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
 
 #: Words after which a worker's memo is set aside for a new one, and the longest word worth keeping. Only speed depends on them.
-MEMO_WORDS, MEMO_BYTES = 700_000, 48
+MEMO_WORDS, MEMO_BYTES = 450_000, 48
 #: Bytes of text handled at once.
 SLICE_BYTES = 4_000_000
 PROBE = "It's  a\tprobe,\n\nwith 12 naïve (words) & x.y\r\n <|end|> tail "
@@ -116,10 +115,22 @@ class TextEncoder:
                     self.memo.pop(word)
 
 
-@lru_cache(maxsize=2)
+_in_use: dict[str, object] = {}
+
+
+def kept_in_worker(name: str, make: Callable[[], object]):
+    """What ``make`` returns, kept for the worker's next tasks. Only the latest is kept, so
+    that workers which serve one operator after another don't hold the memos of all.
+    """
+    if name not in _in_use:
+        _in_use.clear()
+        _in_use[name] = make()
+    return _in_use[name]
+
+
 def text_encoder(path: str) -> TextEncoder:
     """The encoder of a vocabulary file, loaded once per worker."""
-    return TextEncoder(path)
+    return kept_in_worker(f"encoder {path}", lambda: TextEncoder(path))
 
 
 def tokenizer_version(path: str) -> str:

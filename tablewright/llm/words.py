@@ -10,7 +10,7 @@ import numpy as np
 from tablewright.llm.tokens import slices
 
 #: Distinct words kept per worker. Only speed depends on it.
-KEPT_WORDS = 500_000
+KEPT_WORDS = 300_000
 #: ASCII letters in lower case, bytes of other letters as they are, everything else a space.
 LETTERS = bytes(ord(chr(b).lower()) if chr(b).isalpha() and b < 128 else b if b >= 128 else 32 for b in range(256))
 
