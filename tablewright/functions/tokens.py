@@ -25,10 +25,10 @@ BOOL_FALSE_CI = ("false", "0")
 # Spellings a CSV type sniffer reads as a boolean column (no 0/1).
 BOOL_WORDS = ("True", "False", "true", "false", "TRUE", "FALSE")
 
-# Whole-field patterns for CSV type inference (Java regular expressions).
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+# Whole-field patterns for CSV type inference (Java regular expressions; unlike $, \z excludes a final newline).
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+DATETIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 
 # Name pattern of identifier columns: one of these whole words in the lower-cased name.
 ID_NAME_PATTERN = r"\b(id|uuid|guid|ssn|account|email)\b"

@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import functools
 import logging
+import operator
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -71,7 +72,7 @@ class CheckResult:
     function_name: str
     check: str
     passed: bool
-    actual: int
+    actual: int | None
     expected: int | None = None
     rule: str | None = None
     columns: tuple[str, ...] = ()
@@ -87,7 +88,7 @@ class Alert:
     function_name: str
     subject: str
     body: str
-    actual: int
+    actual: int | None
     group: str | None = None
 
 
@@ -119,10 +120,7 @@ class CheckRecorder:
 
 def any_null(columns: tuple[str, ...] | list[str]) -> Column:
     """True where any of ``columns`` is NULL; false for an empty list."""
-    cond = F.lit(False)
-    for c in columns:
-        cond = cond | qcol(c).isNull()
-    return cond
+    return functools.reduce(operator.or_, (qcol(name).isNull() for name in columns), F.lit(False))
 
 
 def filter_any_null(df: DataFrame, columns: list[str]) -> DataFrame:
@@ -207,7 +205,7 @@ def _evaluate(rows, checks: list[Check], function_name: str, df: DataFrame, grou
             if isinstance(c, RowCountCheck):
                 res = CheckResult(function_name, c.name, ok, n, expected=c.expected, rule=c.describe() if c.rule else None, group=group)
                 if not ok:
-                    body = f"Expected {c.describe()}, but got {n} rows.\nSpark app: {app_id}"
+                    body = f"The result has {n} rows; the rule is {c.describe()}.\nApplication {app_id}"
                     alerts.append(Alert(function_name, f"[DQ-FAIL] Row count check in {function_name}", body, n, group))
             else:
                 counts = {name: int(r[f"null_{cols.index(name)}"]) for name in c.columns}
@@ -217,8 +215,8 @@ def _evaluate(rows, checks: list[Check], function_name: str, df: DataFrame, grou
                 if not ok:
                     shown = "\n".join(str(x) for x in sample)
                     body = (
-                        f"{n} rows have NULLs in columns {list(c.columns)}.\n\n"
-                        f"Sample (up to {SAMPLE_ROWS}):\n{shown}"
+                        f"A value is missing in {n} rows (required: {', '.join(c.columns)}).\n"
+                        f"At most {SAMPLE_ROWS} of them:\n{shown}"
                     )
                     alerts.append(Alert(function_name, f"[DQ-FAIL] NULLs detected in {function_name}", body, n, group))
             results.append(res)
@@ -235,8 +233,11 @@ DEFAULT_RECORDER = CheckRecorder(notifier=log_alert)
 
 def _checked(check: Check, recorder: CheckRecorder | None, group_by: str | None):
     def decorator(func):
-        base = getattr(func, "__tw_base__", func)
-        inner = list(getattr(func, "__tw_checks__", []))
+        # functools.wraps copies attributes, so only a function that is itself a check wrapper is merged;
+        # any other decorator in between must keep its effect.
+        merges = getattr(func, "__tw_wrapper__", None) is func
+        base = func.__tw_base__ if merges else func
+        inner = list(func.__tw_checks__) if merges else []
         suite = inner + [check]
         rec = recorder or getattr(func, "__tw_recorder__", None) or DEFAULT_RECORDER
         grp = group_by or getattr(func, "__tw_group_by__", None)
@@ -249,8 +250,11 @@ def _checked(check: Check, recorder: CheckRecorder | None, group_by: str | None)
                 rec.record(results, alerts)
             except Exception:
                 log.exception("checks of %s could not run; the job goes on", base.__name__)
+                names = ", ".join(c.name for c in suite)
+                rec.record([], [Alert(base.__name__, f"[DQ-FAIL] Checks could not run in {base.__name__}", f"Not checked: {names}", None, None)])
             return df
 
+        wrapper.__tw_wrapper__ = wrapper
         wrapper.__tw_base__ = base
         wrapper.__tw_checks__ = suite
         wrapper.__tw_recorder__ = rec
@@ -314,8 +318,8 @@ def grouped_alerts(df: DataFrame, checks: list[Check], function_name: str, group
     for i, c in enumerate(checks):
         mine = failed.filter(F.col("check") == c.name)
         if isinstance(c, RowCountCheck):
-            body = F.format_string(f"Expected %d, but got %d rows.\nSpark app: {app_id.replace('%', '%%')}",
-                                   F.col("expected"), F.col("actual"))
+            body = F.format_string(f"The result has %d rows; the rule is %d.\nApplication {app_id.replace('%', '%%')}",
+                                   F.col("actual"), F.col("expected"))
             subject = F.lit(f"[DQ-FAIL] Row count check in {function_name}")
             alerts = mine.select(F.lit(function_name).alias("function_name"), "group", subject.alias("subject"),
                                  body.alias("body"), "actual")
@@ -331,8 +335,8 @@ def grouped_alerts(df: DataFrame, checks: list[Check], function_name: str, group
                 .agg(F.array_join(F.collect_list("row"), "\n").alias("sample"))
             )
             body = F.concat(
-                F.format_string("%d rows have NULLs in columns %s.\n\nSample (up to %d):\n", F.col("actual"),
-                                F.lit(str(cols)), F.lit(SAMPLE_ROWS)),
+                F.format_string("A value is missing in %d rows (required: %s).\nAt most %d of them:\n", F.col("actual"),
+                                F.lit(", ".join(cols)), F.lit(SAMPLE_ROWS)),
                 F.coalesce(F.col("sample"), F.lit("")),
             )
             subject = F.lit(f"[DQ-FAIL] NULLs detected in {function_name}")

@@ -8,6 +8,7 @@ folder is only chosen when the session names none (local runs and tests).
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -39,8 +40,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if configured:
             root = configured
-        else:
+        elif re.match(r"local(\[|$)", spark.sparkContext.master):
             root = tempfile.mkdtemp(prefix="tablewright-")
+        else:
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root
     return root

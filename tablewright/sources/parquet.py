@@ -30,7 +30,7 @@ def write_parquet(
     ``single_file`` funnels the rows through one task; use it only for outputs
     known to be small. ``max_records_per_file`` bounds the rows of every file.
     """
-    out = df.coalesce(1) if single_file else df
+    out = df.repartition(1) if single_file else df
     w = out.write.mode(mode).option("compression", codec)
     if codec == "zstd" and level is not None:
         w = w.option("parquet.compression.codec.zstd.level", str(level))

@@ -46,7 +46,7 @@ def test_true_null_count_and_bounded_sample(spark):
     assert results[0].actual == 34 and not results[0].passed
     assert len(results[0].sample) == 10
     assert alerts[0].subject == "[DQ-FAIL] NULLs detected in load"
-    assert "34 rows have NULLs" in alerts[0].body
+    assert "missing in 34 rows" in alerts[0].body
 
 
 def test_rule_and_failing_notifier(spark, caplog):
@@ -63,7 +63,7 @@ def test_rule_and_failing_notifier(spark, caplog):
         out = clicks()
     assert out.count() == 5
     assert rec.alerts[0].subject == "[DQ-FAIL] Row count check in clicks"
-    assert "Expected n > 1000000, but got 5 rows." in rec.alerts[0].body
+    assert "The result has 5 rows; the rule is n > 1000000." in rec.alerts[0].body
     assert any("notifier failed" in m for m in caplog.messages)
 
 
@@ -98,8 +98,8 @@ def test_grouped_results_and_alerts_stay_in_spark(spark):
     assert set(alerts) == {("f2", "[DQ-FAIL] NULLs detected in load"), ("f2", "[DQ-FAIL] Row count check in load"),
                            ("f3", "[DQ-FAIL] Row count check in load")}
     body = alerts[("f2", "[DQ-FAIL] NULLs detected in load")].body
-    assert body.startswith("12 rows have NULLs in columns ['c1'].")
-    assert len(body.split("Sample (up to 10):\n", 1)[1].splitlines()) == 10
+    assert body.startswith("A value is missing in 12 rows (required: c1).")
+    assert len(body.split("At most 10 of them:\n", 1)[1].splitlines()) == 10
     sent = []
     assert Q.notify_all(Q.grouped_alerts(df, checks, "load", "src_file"), lambda s, b: sent.append(s)) == 3
 
@@ -129,5 +129,37 @@ def test_deferred_checks_ride_on_the_write(spark, tmp_out):
     results, alerts = deferred.finish()
     got = {r.check: (r.passed, r.actual) for r in results}
     assert got == {"non_null": (False, 10), "row_count": (True, 40)}
-    assert len(alerts) == 1 and "10 rows have NULLs" in alerts[0].body
+    assert len(alerts) == 1 and "missing in 10 rows" in alerts[0].body
     assert spark.read.parquet(out).count() == 40
+
+
+def test_other_decorators_between_checks_keep_their_effect(spark):
+    import functools
+
+    def only_even(func):
+        @functools.wraps(func)
+        def inner():
+            return func().where("id % 2 = 0")
+        return inner
+
+    rec = Q.CheckRecorder()
+
+    @Q.expect_row_count(5, recorder=rec)
+    @only_even
+    @Q.expect_row_count(10, recorder=rec)
+    def numbers():
+        return spark.range(10)
+
+    assert numbers().count() == 5
+    assert len(rec.results) == 2 and all(r.passed for r in rec.results)
+
+
+def test_a_check_that_cannot_run_raises_an_alert(spark):
+    rec = Q.CheckRecorder()
+
+    @Q.assert_non_null(["no_such_column"], recorder=rec)
+    def numbers():
+        return spark.range(3)
+
+    assert numbers().count() == 3
+    assert [a.subject for a in rec.alerts] == ["[DQ-FAIL] Checks could not run in numbers"]

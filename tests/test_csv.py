@@ -118,3 +118,13 @@ def test_chunked_restart_reuses_the_saved_plan(spark, messy, tmp_out):
     assert again.result.plan == first.result.plan and again.types == first.types
     out = spark.read.parquet(os.path.join(tmp_out, "out"))
     assert out.count() == 5
+
+
+def test_type_patterns_refuse_a_final_newline(spark):
+    from tablewright.functions import tokens as T
+
+    values = {"12": (True, True, False), "12\n": (False, False, False), "1.5\n": (False, False, False), "2026-03-01\n": (False, False, False), "2026-03-01": (False, False, True)}
+    df = spark.createDataFrame([(v,) for v in values], "s string")
+    for r in df.collect():
+        got = df.where(df.s == r.s).select(*[df.s.rlike(p) for p in (T.INT_PATTERN, T.DECIMAL_PATTERN, T.DATETIME_PATTERN)]).first()
+        assert tuple(got) == values[r.s]
