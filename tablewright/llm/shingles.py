@@ -9,6 +9,8 @@ import numpy as np
 from tablewright.llm.tokens import slices
 
 WORDS = 5
+#: Bytes of text handled at once; the arrays take about sixty times as much.
+AT_ONCE = 1_000_000
 _random = np.random.default_rng(20_011)
 #: A random number per byte value, 0 for white space, and odd factors for the words of a shingle.
 BYTES = _random.integers(1, 2 ** 63, 256, np.uint64)
@@ -30,7 +32,7 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
     A text of fewer words has one shingle, the whole sequence; one without words has none.
     Two different shingles have the same hash with a probability of about 2 to the power -64.
     """
-    for part in slices(texts):
+    for part in slices(texts, AT_ONCE):
         data = np.frombuffer(b" " + b" ".join(part).lower() + b" ", np.uint8)
         values = BYTES[data]
         inside = values != 0

@@ -7,15 +7,17 @@ its ids are looked up afterwards; the result is the same as for the whole text.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import os
 from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
+import pyarrow
 
 #: Words after which a worker's memo is set aside for a new one, and the longest word worth keeping. Only speed depends on them.
-MEMO_WORDS, MEMO_BYTES = 450_000, 48
+MEMO_WORDS, MEMO_BYTES = 300_000, 48
 #: Bytes of text handled at once.
 SLICE_BYTES = 4_000_000
 PROBE = "It's  a\tprobe,\n\nwith 12 naïve (words) & x.y\r\n <|end|> tail "
@@ -124,6 +126,8 @@ def kept_in_worker(name: str, make: Callable[[], object]):
     """
     if name not in _in_use:
         _in_use.clear()
+        gc.collect()
+        pyarrow.default_memory_pool().release_unused()
         _in_use[name] = make()
     return _in_use[name]
 
