@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.llm.shingles import mixed, shingle_sets
-from tablewright.llm.tokens import as_bytes
+from tablewright.llm.tokens import as_bytes, release_memory
 from tablewright.session import work_path
 
 #: Frequent shingles sent to every task (16 bytes each), and bits of the filter for documents with partners.
@@ -187,6 +187,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
             shingles, n = np.unique(np.concatenate([*once, np.zeros(0, np.uint64)]), return_counts=True)
             often = n > 1
             yield pa.RecordBatch.from_arrays([pa.nulls(often.sum(), pa.int64()), pa.array(shingles[often].view(np.int64)), pa.array(n[often]), pa.nulls(often.sum(), pa.binary()), pa.array(np.ones(often.sum(), bool))], names)
+        release_memory()
 
     names, schema = ["id", "key", "n", "parts", "is_count"], "id long, key long, n long, parts binary, is_count boolean"
     rows.mapInArrow(describe, schema).write.partitionBy("is_count").parquet(f"{folder}/described")
@@ -204,6 +205,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
                     found.append(window_of(shingles, *frequent.value, limit))
                     owners.append(np.full(len(found[-1]), point))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(owners))], ["shingle", "point"])
+        release_memory()
 
     rows.where("id is not null").select("text").mapInArrow(windows, "shingle long, point long").write.parquet(f"{folder}/windows")
     near = spark.read.parquet(f"{folder}/windows")
@@ -229,6 +231,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
             for first in range(0, len(sets), 1000):
                 part = sets[first:first + 1000]
                 yield pa.RecordBatch.from_arrays([pa.array([point_of(s) for s in part], pa.int64()), pa.array([s.tobytes() for s in part], pa.binary())], ["point", "shingles"])
+        release_memory()
 
     sets = rows.where("id is not null").select(bit.alias("bit"), "text").mapInArrow(read_sets, "point long, shingles binary")
     _links(regions, sets, least, folder).write.parquet(f"{folder}/links")

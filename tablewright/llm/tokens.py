@@ -7,6 +7,7 @@ its ids are looked up afterwards; the result is the same as for the whole text.
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import hashlib
 import os
@@ -117,6 +118,15 @@ class TextEncoder:
                     self.memo.pop(word)
 
 
+def release_memory() -> None:
+    """Gives memory that is no longer used back to the system; idle workers would keep it otherwise."""
+    gc.collect()
+    pyarrow.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 _in_use: dict[str, object] = {}
 
 
@@ -126,8 +136,7 @@ def kept_in_worker(name: str, make: Callable[[], object]):
     """
     if name not in _in_use:
         _in_use.clear()
-        gc.collect()
-        pyarrow.default_memory_pool().release_unused()
+        release_memory()
         _in_use[name] = make()
     return _in_use[name]
 
