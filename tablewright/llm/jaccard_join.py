@@ -24,6 +24,7 @@ the corpus; it decides how much work there is, never what is found.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -41,16 +42,27 @@ FREQUENT, FILTER_BITS = 1 << 20, 1 << 25
 BROADCAST_ROWS = 1_000_000
 #: Parts of all possible shingles that serve as fixed pivots.
 PARTS = 256
+#: The bits of a point's number that hold its size class.
+SIZE_CLASS = 63
+#: Shingles counted at once to learn which are frequent.
+COUNTED = 1 << 23
 #: Points compared in one task.
 REGION_POINTS = 4_000
 #: Pivots whose distances are kept for the triangle inequality.
 KEPT_PIVOTS = 8
 
 
-def point_of(shingles: np.ndarray) -> int:
-    """A number for a set of shingles; equal sets have the same."""
-    places = np.arange(1, len(shingles) + 1, dtype=np.uint64)
-    return int(mixed(np.array([mixed(shingles + places).sum() + np.uint64(len(shingles))]))[0].astype(np.int64))
+def point_of(shingles: np.ndarray, least: float) -> int:
+    """A number for a set of shingles; equal sets have the same.
+
+    Its lowest six bits are the set's size class. The classes of two sets that are ``least``
+    similar differ by one at most, so the numbers alone tell many sets apart.
+    """
+    n = len(shingles)
+    places = np.arange(1, n + 1, dtype=np.uint64)
+    number = int(mixed(np.array([mixed(shingles + places).sum() + np.uint64(n)]))[0].astype(np.int64))
+    width = 1.0001 * max(-math.log(least), 0.01)  # a little wide, so that rounding never parts similar sets
+    return number & ~SIZE_CLASS | min(int(math.log(max(n, 1)) / width), SIZE_CLASS)
 
 
 def part_sizes(shingles: np.ndarray) -> bytes:
@@ -178,15 +190,28 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     limit = least
 
+    def counts(sets: list[np.ndarray]) -> pa.RecordBatch:
+        shingles, n = np.unique(np.concatenate([*sets, np.zeros(0, np.uint64)]), return_counts=True)
+        often = n > 1
+        size = int(often.sum())
+        return pa.RecordBatch.from_arrays([pa.nulls(size, pa.int64()), pa.array(shingles[often].view(np.int64)), pa.array(n[often]), pa.nulls(size, pa.binary()), pa.array(np.ones(size, bool))], names)
+
     def describe(batches: Iterator) -> Iterator:
+        once, waiting = {}, 0
         for batch in batches:
-            sets = list(shingle_sets(as_bytes(batch.column("text"))))
-            points = [point_of(s) for s in sets]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([part_sizes(s) for s in sets], pa.binary()), pa.array([False] * len(sets))], names)
-            once = {p: s for p, s in zip(points, sets)}.values()
-            shingles, n = np.unique(np.concatenate([*once, np.zeros(0, np.uint64)]), return_counts=True)
-            often = n > 1
-            yield pa.RecordBatch.from_arrays([pa.nulls(often.sum(), pa.int64()), pa.array(shingles[often].view(np.int64)), pa.array(n[often]), pa.nulls(often.sum(), pa.binary()), pa.array(np.ones(often.sum(), bool))], names)
+            points, sizes, parts = [], [], []
+            for shingles in shingle_sets(as_bytes(batch.column("text"))):
+                points.append(point_of(shingles, limit))
+                sizes.append(len(shingles))
+                parts.append(part_sizes(shingles))
+                if points[-1] not in once:
+                    once[points[-1]] = shingles
+                    waiting += len(shingles)
+                if waiting >= COUNTED:
+                    yield counts(list(once.values()))
+                    once, waiting = {}, 0
+            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(points, pa.int64()), pa.array(sizes, pa.int64()), pa.array(parts, pa.binary()), pa.array([False] * len(points))], names)
+        yield counts(list(once.values()))
         release_memory()
 
     names, schema = ["id", "key", "n", "parts", "is_count"], "id long, key long, n long, parts binary, is_count boolean"
@@ -200,7 +225,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
         for batch in batches:
             found, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             for shingles in shingle_sets(as_bytes(batch.column("text"))):
-                if len(shingles) and (point := point_of(shingles)) not in seen:
+                if len(shingles) and (point := point_of(shingles, limit)) not in seen:
                     seen.add(point)
                     found.append(window_of(shingles, *frequent.value, limit))
                     owners.append(np.full(len(found[-1]), point))
@@ -209,7 +234,10 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
 
     rows.where("id is not null").select("text").mapInArrow(windows, "shingle long, point long").write.parquet(f"{folder}/windows")
     near = spark.read.parquet(f"{folder}/windows")
-    pivots = near.groupBy("shingle").agg(F.min("point").alias("pivot"), F.max("point").alias("last")).where("pivot != last").drop("last")
+    pivots = near.groupBy("shingle").agg(F.min("point").alias("pivot"), F.max("point").alias("last"), F.count("*").alias("n")).where("pivot != last")
+    # Most regions are two documents that met by chance; their sizes alone often rule out a link.
+    sizes_apart = F.abs(F.col("pivot").bitwiseAND(SIZE_CLASS) - F.col("last").bitwiseAND(SIZE_CLASS)) > 1
+    pivots = pivots.where((F.col("n") > 2) | ~sizes_apart).select("shingle", "pivot")
     near.join(pivots, "shingle").select("pivot", "point").distinct().write.parquet(f"{folder}/met")
     described = described.where("not is_count").select(F.col("key").alias("point"), "n", "parts")
     _promising(spark.read.parquet(f"{folder}/met"), described, least).write.parquet(f"{folder}/regions")
@@ -230,7 +258,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
             sets = list(shingle_sets(as_bytes(batch.column("text"))))
             for first in range(0, len(sets), 1000):
                 part = sets[first:first + 1000]
-                yield pa.RecordBatch.from_arrays([pa.array([point_of(s) for s in part], pa.int64()), pa.array([s.tobytes() for s in part], pa.binary())], ["point", "shingles"])
+                yield pa.RecordBatch.from_arrays([pa.array([point_of(s, limit) for s in part], pa.int64()), pa.array([s.tobytes() for s in part], pa.binary())], ["point", "shingles"])
         release_memory()
 
     sets = rows.where("id is not null").select(bit.alias("bit"), "text").mapInArrow(read_sets, "point long, shingles binary")
