@@ -23,6 +23,7 @@ from tablewright.llm import (
     token_counts,
     token_files,
 )
+from tablewright.llm.tokens import modest_batches
 from tablewright.session import work_path
 
 WINDOW_TOKENS = 2048
@@ -33,15 +34,21 @@ def word_vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``documents``, whose texts reach Python workers in small batches."""
+    modest_batches(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it is longer than a training window."""
-    counts = token_counts.count_tokens(read_table(spark, tables_dir, "documents"), word_vocabulary())
+    counts = token_counts.count_tokens(read_documents(spark, tables_dir), word_vocabulary())
     return counts.withColumn("over_limit", F.col("n_tokens") > WINDOW_TOKENS)
 
 
 def packed_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of every document lies in the training windows, with a checksum of its ids."""
-    return piece_places(packing.pack_documents(read_table(spark, tables_dir, "documents"), word_vocabulary(), WINDOW_TOKENS))
+    return piece_places(packing.pack_documents(read_documents(spark, tables_dir), word_vocabulary(), WINDOW_TOKENS))
 
 
 def piece_places(pieces: DataFrame) -> DataFrame:
@@ -51,14 +58,14 @@ def piece_places(pieces: DataFrame) -> DataFrame:
 
 def document_token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents' ids to bit-packed files and reports each document as read back from them."""
-    files = token_files.write_token_files(read_table(spark, tables_dir, "documents"), work_path(spark, "token_files"), word_vocabulary())
+    files = token_files.write_token_files(read_documents(spark, tables_dir), work_path(spark, "token_files"), word_vocabulary())
     back = token_files.read_token_files(files)
     return back.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def document_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measures of every document and the verdict of the threshold table."""
-    return quality_rules.apply_rules(read_table(spark, tables_dir, "documents"))
+    return quality_rules.apply_rules(read_documents(spark, tables_dir))
 
 
 def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -68,7 +75,7 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The predicted language of every document, learnt from two thirds of the labelled ones."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
     model = language.fit_language_model(docs.where(~held_out), F.col("text"), F.col("lang"))
     found = docs.select("doc_id", held_out.alias("held_out"), language.predict_language(F.col("text"), model).alias("found"))
@@ -77,18 +84,18 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def site_scores(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """``docs`` with their quality: the source is the host, its section in one language the path."""
-    model = site_quality.learn_quality(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    model = site_quality.learn_quality(read_documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
     return site_quality.score_quality(docs, model, F.col("source"), F.col("lang"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text evidence, site share, combined quality and verdict of every document."""
-    return site_scores(spark, read_table(spark, tables_dir, "documents"), tables_dir).select("doc_id", "site_quality.*")
+    return site_scores(spark, read_documents(spark, tables_dir), tables_dir).select("doc_id", "site_quality.*")
 
 
 def document_pseudo_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The pseudo-likelihood of every document under a model of the whole corpus."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_documents(spark, tables_dir)
     return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_window_model(docs))
 
 
@@ -109,9 +116,9 @@ def mixing_rates(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The tokens, language probabilities, rate and copies of every document."""
-    return mixing_rates(spark, read_table(spark, tables_dir, "documents")).select("doc_id", "mix.*")
+    return mixing_rates(spark, read_documents(spark, tables_dir)).select("doc_id", "mix.*")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of similar texts that every document belongs to."""
-    return jaccard_join.similar_documents(read_table(spark, tables_dir, "documents"))
+    return jaccard_join.similar_documents(read_documents(spark, tables_dir))

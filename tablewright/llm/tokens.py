@@ -16,9 +16,12 @@ from itertools import chain
 
 import numpy as np
 import pyarrow
+from pyspark.sql import SparkSession
 
 #: Words after which a worker's memo is set aside for a new one, and the longest word worth keeping. Only speed depends on them.
 MEMO_WORDS, MEMO_BYTES = 300_000, 48
+#: Texts in one batch from Spark.
+TEXTS_AT_ONCE = 1_000
 #: Bytes of text handled at once.
 SLICE_BYTES = 4_000_000
 PROBE = "It's  a\tprobe,\n\nwith 12 naïve (words) & x.y\r\n <|end|> tail "
@@ -118,6 +121,15 @@ class TextEncoder:
                     self.memo.pop(word)
 
 
+def modest_batches(spark: SparkSession) -> None:
+    """Has Spark hand texts to Python workers ``TEXTS_AT_ONCE`` at a time, or fewer if the session asks
+    for that. The usual ten thousand whole texts can take up most of a worker's memory.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= TEXTS_AT_ONCE:
+        spark.conf.set(setting, str(TEXTS_AT_ONCE))
+
+
 def release_memory() -> None:
     """Gives memory that is no longer used back to the system; idle workers would keep it otherwise."""
     gc.collect()
