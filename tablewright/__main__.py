@@ -76,6 +76,7 @@ def main(argv: list[str] | None = None) -> int:
     c.add_argument("--work", required=True, help="shared folder for the staged text and the plan")
     c.add_argument("--preset", choices=["default", "chunked", "sampled"], default="default")
     c.add_argument("--multi-line", action="store_true", help="fields hold embedded newlines")
+    c.add_argument("--columns", help="comma-separated names; other columns are neither profiled nor written")
 
     args = parser.parse_args(argv)
     spark = _session()
@@ -108,9 +109,12 @@ def main(argv: list[str] | None = None) -> int:
 
         r = reduce_csv(spark, args.input, args.output, args.work, args.preset, multi_line=args.multi_line,
                        single_file=False, max_records_per_file=5_000 if args.preset == "chunked" else None,
-                       plan_path=f"{args.work.rstrip('/')}/plan" if args.preset == "chunked" else None)
+                       plan_path=f"{args.work.rstrip('/')}/plan" if args.preset == "chunked" else None,
+                       columns=args.columns.split(",") if args.columns else None)
         for metric, value in r.result.report_rows():
             print(f"{metric}\t{value}")
+        for name, n in r.lost_fields.items():
+            print(f"lost_fields {name}\t{n}")
     return 0
 
 

@@ -16,7 +16,8 @@ The number of Spark jobs does not depend on the number of columns.
 Slot encoding of the value table ``(pos, l, d, s, n)``:
 
 * integers, booleans, dates (days) and zoned timestamps (microseconds) -> ``l``;
-* floating and decimal values -> ``d``, with NaN as missing and ``-0.0`` as ``0.0``;
+* floating values -> ``d``, with NaN as missing and ``-0.0`` as ``0.0``;
+* decimal values -> ``s`` as exact text, which tells large ids apart, and ``d`` for ranges;
 * text -> ``s``; timestamps without zone, arrays, maps and structs are compared by
   their canonical text (``to_json`` for nested values) in ``s``.
 
@@ -34,6 +35,7 @@ from pyspark.sql import types as T
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import BOOL_TOKENS, BOOL_TOKENS_CI
+from tablewright.plans.reduction import ReductionSettings
 
 VALUE_SCHEMA = "pos INT, l BIGINT, d DOUBLE, s STRING, n BIGINT"
 
@@ -43,9 +45,9 @@ def _slot_of(info: C.ColumnInfo) -> str:
         return "l"
     if info.family == C.DATETIME and not isinstance(info.data_type, T.TimestampNTZType):
         return "l"
-    if info.family in (C.FLOATING, C.DECIMAL):
+    if info.family == C.FLOATING:
         return "d"
-    return "s"
+    return "decimal" if info.family == C.DECIMAL else "s"
 
 
 def _encode_sql(info: C.ColumnInfo, nan_is_null: bool = True) -> str:
@@ -62,7 +64,7 @@ def _encode_sql(info: C.ColumnInfo, nan_is_null: bool = True) -> str:
         return f"CAST(unix_date({c}) AS BIGINT)"
     if isinstance(dt, T.TimestampType):
         return f"unix_micros({c})"
-    if info.family in (C.FLOATING, C.DECIMAL):
+    if info.family == C.FLOATING:
         d = f"CAST({c} AS DOUBLE)"
         if nan_is_null:
             return f"CASE WHEN isnan({d}) THEN NULL ELSE {d} + 0.0 END"
@@ -101,7 +103,7 @@ def render_value(family_col: Column, type_col: Column) -> Column:
         .when(family_col == C.BOOLEAN, F.when(F.col("l") == 1, F.lit("true")).when(F.col("l") == 0, F.lit("false")))
         .when(type_col == "date", F.date_from_unix_date(F.col("l").cast("int")).cast("string"))
         .when(type_col == "timestamp", F.timestamp_micros(F.col("l")).cast("string"))
-        .when(F.col("d").isNotNull(), F.col("d").cast("string"))
+        .when(F.col("d").isNotNull() & F.col("s").isNull(), F.col("d").cast("string"))
         .otherwise(F.col("s"))
     )
 
@@ -116,7 +118,7 @@ def long_values(
         key_schema = "".join(f"`{k}` STRING, " for k in keys)
         return spark.createDataFrame([], key_schema + VALUE_SCHEMA)
     branches = []
-    for slot, spark_type in (("l", "bigint"), ("d", "double"), ("s", "string")):
+    for slot, spark_type in (("l", "bigint"), ("d", "double"), ("s", "string"), ("decimal", "string")):
         group = [i for i in infos if _slot_of(i) == slot]
         if not group:
             continue
@@ -124,7 +126,10 @@ def long_values(
         values = F.expr("array(" + ", ".join(f"CAST({_encode_sql(i, nan_is_null)} AS {spark_type})" for i in group) + ")")
         exploded = df.select(*[e.alias(k) for k, e in keys.items()], F.posexplode(values).alias("i", "v"))
         slots = {name: F.lit(None).cast(t) for name, t in (("l", "bigint"), ("d", "double"), ("s", "string"))}
-        slots[slot] = F.col("v")
+        if slot == "decimal":
+            slots |= {"s": F.col("v"), "d": F.col("v").cast("double")}
+        else:
+            slots[slot] = F.col("v")
         branches.append(
             exploded.select(
                 *[F.col(f"`{k}`") for k in keys],
@@ -206,6 +211,7 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
     spark = values.sparkSession
     missing = _missing()
     present = ~missing
+    text = F.when(F.col("d").isNull(), F.col("s"))
     agg = values.groupBy("pos").agg(
         F.sum("n").alias("n_rows"),
         F.sum(F.when(missing, F.col("n")).otherwise(F.lit(0))).alias("n_missing"),
@@ -217,8 +223,8 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
         F.max("d").alias("_max_d"),
         F.max(F.when(F.abs("d") < F.lit(float("inf")), F.abs("d"))).alias("max_abs_finite"),
         F.count(F.when(F.col("d").isNotNull() & ~_whole(F.col("d")), F.lit(1))).alias("n_values_not_whole"),
-        F.count(F.when(F.col("s").isNotNull() & ~F.col("s").isin(*BOOL_TOKENS), F.lit(1))).alias("n_values_not_bool"),
-        F.count(F.when(F.col("s").isNotNull() & ~F.lower("s").isin(*BOOL_TOKENS_CI), F.lit(1))).alias("n_values_not_bool_ci"),
+        F.count(F.when(~text.isin(*BOOL_TOKENS), F.lit(1))).alias("n_values_not_bool"),
+        F.count(F.when(~F.lower(text).isin(*BOOL_TOKENS_CI), F.lit(1))).alias("n_values_not_bool_ci"),
     )
     # Both sides hold one row per column; the aggregate is the broadcast side of the outer join.
     meta = info_frame(spark, infos)
@@ -259,6 +265,8 @@ class TableProfile:
     infos: list[C.ColumnInfo]
     values: DataFrame
     stats: DataFrame
+    #: The settings whose decisions a screened profile supports; None if all columns are counted exactly.
+    screened_for: ReductionSettings | None = None
 
     def persisted(self) -> "_Persisted":
         return _Persisted(self)
@@ -299,7 +307,7 @@ def top_values(values: DataFrame, positions: list[int] | None = None, k: int = 5
 
     Returns ``(pos, value, n, rank)``.
     """
-    present = values.filter(F.col("s").isNotNull())
+    present = values.filter(F.col("s").isNotNull() & F.col("d").isNull())
     if positions is not None:
         present = present.filter(F.col("pos").isin(*positions)) if positions else present.limit(0)
     w = Window.partitionBy("pos").orderBy(F.desc("n"), F.asc("s"))

@@ -151,14 +151,25 @@ def decision_frame(stats: DataFrame, settings: ReductionSettings = DEFAULT, samp
     )
 
 
+def _thresholds(settings: ReductionSettings) -> tuple:
+    """The settings that decide which columns need exact counts."""
+    return settings.constant_threshold, settings.low_card_fraction, settings.category_sample_rows
+
+
 def fit_plan(
     prof: TableProfile | DataFrame,
     settings: ReductionSettings = DEFAULT,
     sample_stats: DataFrame | None = None,
 ) -> ReductionPlan:
-    """Fit a reduction plan: two actions over one persisted profile, results bounded by columns x top_k."""
+    """Fit a reduction plan: two actions over one persisted profile, results bounded by columns x top_k.
+
+    A screened profile serves only the thresholds it was made for; others raise ValueError,
+    since columns without exact counts could be decided wrongly.
+    """
     if isinstance(prof, DataFrame):
         prof = profile(prof)
+    if prof.screened_for is not None and _thresholds(prof.screened_for) != _thresholds(settings):
+        raise ValueError("the profile was screened for other thresholds: pass these settings to screened_profile")
     with prof.persisted():
         rows = decision_frame(prof.stats, settings, sample_stats).collect()
         categories = [r.position for r in rows if r.action == "category"]
@@ -205,6 +216,8 @@ def column_sql(d: ColumnDecision, on_overflow: str = "error", boolean_mode: str
     each) is one parse per column rather than one JVM call per literal.
     """
     c = C.sql_ident(d.column_name)
+    if on_overflow == "keep" and (d.action in INTEGER_TYPES or d.action == "float"):
+        return c
     if d.action in INTEGER_TYPES and d.in_type in ("double", "float"):
         # Whole-number doubles: NaN is missing; the rest narrow like integers.
         c = f"(CASE WHEN isnan({c}) THEN NULL ELSE {c} END)"
@@ -219,7 +232,11 @@ def column_sql(d: ColumnDecision, on_overflow: str = "error", boolean_mode: str
             f"ELSE CAST(raise_error(concat({msg}, CAST({c} AS STRING))) AS {d.action}) END"
         )
     if d.action == "float":
-        return f"CAST({c} AS FLOAT)"
+        too_large = f"abs({c}) > {C.flt_max()!r}D AND abs({c}) < double('infinity')"
+        if on_overflow == "null":
+            return f"CASE WHEN {too_large} THEN NULL ELSE CAST({c} AS FLOAT) END"
+        msg = C.sql_string(f"value out of the planned float range in column {d.column_name}: ")
+        return f"CASE WHEN {too_large} THEN CAST(raise_error(concat({msg}, CAST({c} AS STRING))) AS FLOAT) ELSE CAST({c} AS FLOAT) END"
     if d.action == "boolean":
         if d.in_type != "string":
             return f"CAST({c} AS BOOLEAN)"
@@ -251,11 +268,12 @@ def apply_plan(df: DataFrame, plan: ReductionPlan, on_overflow: str = "error") -
     """Apply ``plan`` to ``df`` in one projection, keeping every row and the column order.
 
     Columns not in the plan pass through unchanged; planned columns absent from
-    ``df`` are skipped. ``on_overflow`` is ``error`` (an integer outside its planned
-    range fails the job) or ``null`` (it becomes NULL).
+    ``df`` are skipped. ``on_overflow`` is ``error`` (a number outside its planned
+    range fails the job), ``null`` (it becomes NULL) or ``keep`` (numbers keep their
+    input type, so that every later value fits).
     """
-    if on_overflow not in ("error", "null"):
-        raise ValueError("on_overflow must be 'error' or 'null'")
+    if on_overflow not in ("error", "null", "keep"):
+        raise ValueError("on_overflow must be 'error', 'null' or 'keep'")
     exprs = []
     decisions = {d.column_name: d for d in plan.decisions}
     for field in df.schema.fields:

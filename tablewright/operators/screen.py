@@ -11,10 +11,11 @@ The screened profile answers that first from fixed-size sketches:
    HyperLogLog++ estimate ``u~`` of the distinct present values. Its shuffle is
    one fixed-size buffer per column and map task, whatever the data.
 2. **Selection** -- a column needs exact counts when any threshold lies within
-   a relative ``margin`` of its estimate: the distinct ratios of the role and
-   reduction rules (0.98, 0.20, 0.10 of present rows; 0.01 of all rows), the
-   absolute counts 20 and 50, and the near-constant bound (a mode covering
-   99.5 % of present rows allows at most ``1 + 0.005 * nn`` distinct values).
+   a relative ``margin`` of its estimate: the distinct ratios of the role
+   rules (0.98, 0.20, 0.10 of present rows), the absolute counts 20 and 50, and
+   the limits of the reduction settings: the low-cardinality share of all rows and the
+   near-constant bound (a mode covering 99.5 % of present rows allows at most
+   ``1 + 0.005 * nn`` distinct values).
    Text columns that may be low-cardinality are always counted exactly, since
    their kept categories need exact counts.
 3. **Exact pass** -- the ordinary value table over the selected columns only.
@@ -33,11 +34,10 @@ from pyspark.sql import functions as F
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import BOOL_TOKENS, BOOL_TOKENS_CI
 from tablewright.operators.profile import TableProfile, _whole, long_values, stats_from_values, value_table
+from tablewright.plans.reduction import DEFAULT, ReductionSettings
 
 RATIO_OF_PRESENT = (0.98, 0.20, 0.10)
-RATIO_OF_ROWS = (0.01,)
 COUNT_LIMITS = (20, 50)
-NEAR_CONSTANT = 0.995
 
 STATS_SCHEMA = (
     "position INT, column_name STRING, spark_type STRING, family STRING, n_rows BIGINT, n_missing BIGINT, "
@@ -51,7 +51,7 @@ def sketch_stats(df: DataFrame, infos: list[C.ColumnInfo], rsd: float = 0.01) ->
     longs = long_values(df, infos)
     present = F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()
     h = F.when(present, F.xxhash64("l", "d", "s"))
-    s = F.col("s")
+    s = F.when(F.col("d").isNull(), F.col("s"))
     return longs.groupBy("pos").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(~present, F.lit(1))).alias("n_missing"),
@@ -67,27 +67,29 @@ def sketch_stats(df: DataFrame, infos: list[C.ColumnInfo], rsd: float = 0.01) ->
     )
 
 
-def needs_exact(family: str, n_rows: int, n_present: int, u_est: int, margin: float) -> bool:
+def needs_exact(family: str, n_rows: int, n_present: int, u_est: int, margin: float, settings: ReductionSettings = DEFAULT) -> bool:
     """True when a rule threshold lies within ``margin`` (relative) of the estimate, or the column may be a category."""
     if n_present == 0:
         return False
     lo, hi = u_est * (1 - margin), u_est * (1 + margin)
-    if lo <= 1 + (1 - NEAR_CONSTANT) * max(n_present, n_rows):
+    if settings.constant_threshold and lo <= 1 + (1 - settings.constant_threshold) * max(n_present, n_rows):
         return True
+    if family == C.STRING and settings.category_sample_rows is not None:
+        return True  # the first rows may make any text a category
     for limit in COUNT_LIMITS:
         if lo <= limit <= hi or hi < limit:
             return True
     for t in RATIO_OF_PRESENT:
         if lo <= t * n_present <= hi:
             return True
-    for t in RATIO_OF_ROWS:
-        if lo <= t * n_rows + 1:
-            return True
+    if lo <= settings.low_card_fraction * n_rows + 1:
+        return True
     return family == C.BOOLEAN
 
 
-def screened_profile(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01, margin: float = 0.05) -> TableProfile:
-    """A profile whose value table holds only the columns near a decision threshold.
+def screened_profile(df: DataFrame, columns: list[str] | None = None, rsd: float = 0.01, margin: float = 0.05,
+                     settings: ReductionSettings = DEFAULT) -> TableProfile:
+    """A profile whose value table holds only the columns near a decision threshold of ``settings``.
 
     The statistics have one row per column as in :func:`profile`; columns counted
     from sketches have an estimated ``n_distinct`` and a NULL ``mode_count``. The
@@ -102,7 +104,7 @@ def screened_profile(df: DataFrame, columns: list[str] | None = None, rsd: float
         n_rows = int(r.n_rows) if r else 0
         n_missing = int(r.n_missing) if r else 0
         u_est = int(r.u_est) if r else 0
-        if needs_exact(info.family, n_rows, n_rows - n_missing, u_est, margin):
+        if needs_exact(info.family, n_rows, n_rows - n_missing, u_est, margin, settings):
             exact.append(info)
             continue
         is_int = info.family == C.INTEGER
@@ -119,4 +121,4 @@ def screened_profile(df: DataFrame, columns: list[str] | None = None, rsd: float
     if approx_rows:
         approx = spark.createDataFrame(approx_rows, STATS_SCHEMA).withColumn("exact", F.lit(False))
         stats = stats.unionByName(approx)
-    return TableProfile(infos, values, stats)
+    return TableProfile(infos, values, stats, settings)

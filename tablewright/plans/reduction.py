@@ -122,6 +122,8 @@ class ReductionPlan:
     decisions: tuple[ColumnDecision, ...]
     n_rows_profiled: int
     settings: ReductionSettings = field(default_factory=ReductionSettings)
+    #: Digest of the files the plan was fitted on, where a job may meet the plan again.
+    fitted_on: str | None = field(default=None, compare=False)
 
     def decision(self, name: str) -> ColumnDecision | None:
         for d in self.decisions:
@@ -133,6 +135,7 @@ class ReductionPlan:
         body = {
             "n_rows_profiled": self.n_rows_profiled,
             "settings": asdict(self.settings),
+            "fitted_on": self.fitted_on,
             "decisions": [asdict(d) for d in self.decisions],
         }
         return json.dumps(body, sort_keys=True)
@@ -145,7 +148,7 @@ class ReductionPlan:
             kv = d.get("kept_values")
             d["kept_values"] = tuple(kv) if kv is not None else None
             decisions.append(ColumnDecision(**d))
-        return ReductionPlan(tuple(decisions), int(body["n_rows_profiled"]), ReductionSettings(**body["settings"]))
+        return ReductionPlan(tuple(decisions), int(body["n_rows_profiled"]), ReductionSettings(**body["settings"]), body.get("fitted_on"))
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Write the plan as one small JSON text file under ``path`` (any Hadoop file system)."""

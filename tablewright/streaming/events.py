@@ -140,9 +140,12 @@ def run_reduce_stream(
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Apply a frozen plan to the landing events and write reduced zstd Parquet continuously."""
+    """Apply a frozen plan to the landing events and write reduced zstd Parquet continuously.
+
+    Numbers keep their input type: ids and amounts may outgrow the ranges that the plan was fitted on.
+    """
     events = landed_stream(spark, source_dir, files_per_trigger)
-    reduced = apply_plan(events, plan, on_overflow="null")
+    reduced = apply_plan(events, plan, on_overflow="keep")
     writer = (
         reduced.writeStream.format("parquet")
         .option("compression", "zstd")

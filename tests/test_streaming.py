@@ -68,7 +68,7 @@ def test_reduce_stream_equals_batch_apply(spark, sf001, tmp_out):
     S.run_reduce_stream(spark, plan, os.path.join(landing, "*"), sink, ckpt, files_per_trigger=1).awaitTermination()
     S.run_reduce_stream(spark, plan, os.path.join(landing, "*"), sink, ckpt, files_per_trigger=1).awaitTermination()
     got = spark.read.parquet(sink)
-    want = RD.apply_plan(events, plan, on_overflow="null")
+    want = RD.apply_plan(events, plan, on_overflow="keep")
     assert got.columns == want.columns
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
