@@ -39,7 +39,7 @@ def features_profile(spark: SparkSession, tables_dir: str, table: str = "feature
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Missing (NULL, or NaN in floating columns) and present counts per column of the wide table."""
-    st = features_profile(spark, tables_dir).stats
+    st = P.simple_stats(read_table(spark, tables_dir, "features_wide"))
     return st.select(
         "column_name",
         F.col("position").cast("int").alias("position"),
@@ -52,7 +52,7 @@ def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def numeric_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact integer extremes and double extremes (NaN skipped, infinities kept) of numeric columns."""
-    st = features_profile(spark, tables_dir).stats
+    st = P.simple_stats(read_table(spark, tables_dir, "features_wide"))
     return st.filter(F.col("family").isin(C.INTEGER, C.FLOATING)).select(
         "column_name",
         (F.col("family") == C.INTEGER).alias("is_integer"),

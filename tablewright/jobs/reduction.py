@@ -38,7 +38,7 @@ def _text_columns(df: DataFrame) -> list[str]:
 
 def drop_mostly_missing(spark: SparkSession, tables_dir: str, threshold: float | None = 0.98) -> DataFrame:
     """Columns to drop because at least ``threshold`` of all rows are missing."""
-    st = _stats(spark, tables_dir)
+    st = P.simple_stats(_wide(spark, tables_dir))
     frac = F.try_divide(F.col("n_missing").cast("double"), F.col("n_rows").cast("double"))
     out = st.select("column_name", frac.alias("missing_frac"), F.lit("mostly_missing").alias("reason"))
     if not threshold:
@@ -68,7 +68,7 @@ def drop_near_constant_text(spark: SparkSession, tables_dir: str, threshold: flo
 def _integer_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     df = _wide(spark, tables_dir)
     cols = [f.name for f in df.schema.fields if C.family_of(f.dataType) == C.INTEGER]
-    return P.profile(df, cols).stats
+    return P.simple_stats(df, cols)
 
 
 def downcast_integers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def _double_columns(df: DataFrame) -> list[str]:
 def downcast_floats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Double columns narrowed to float unless a finite value would overflow single precision."""
     df = _wide(spark, tables_dir)
-    st = P.profile(df, _double_columns(df)).stats
+    st = P.simple_stats(df, _double_columns(df))
     target = F.when(F.col("max_abs_finite") > F.lit(C.flt_max()), "double").otherwise("float")
     return st.select("column_name", "max_abs_finite", target.alias("target_type"))
 
@@ -107,7 +107,7 @@ def normalize_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     These are the columns the opt-in ``integral_doubles`` rule turns into integers.
     """
     df = _wide(spark, tables_dir)
-    st = P.profile(df, _double_columns(df)).stats
+    st = P.simple_stats(df, _double_columns(df))
     return st.select("column_name", ((F.col("n_present") > 0) & (F.col("n_values_not_whole") == 0)).alias("converts"))
 
 

@@ -254,6 +254,21 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
     )
 
 
+def cell_table(df: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame:
+    """A value table with one row per cell, for aggregates that needn't know which cells are equal."""
+    return long_values(df, infos).withColumn("n", F.lit(1))
+
+
+def simple_stats(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The statistics of :func:`stats_from_values` that need no value counts, from one aggregation by column.
+
+    Its shuffle is one small row per column and map task, however many values there are.
+    ``n_distinct`` and ``mode_count`` are left out; the ``n_values_not_...`` columns count rows.
+    """
+    infos = C.columns_of(df, columns)
+    return stats_from_values(cell_table(df, infos), infos).drop("n_distinct", "mode_count")
+
+
 @dataclass
 class TableProfile:
     """The value table and per-column statistics of one table.

@@ -80,3 +80,20 @@ def test_fourteen_hundred_columns(spark):
     narrow = _count_jobs(spark, "fit-40", lambda: RD.fit_plan(_mixed(spark, 40), DEFAULT))
     full = _count_jobs(spark, "fit-1400", lambda: RD.fit_plan(_mixed(spark, 1400), DEFAULT))
     assert full == narrow
+
+
+def test_simple_statistics_shuffle_one_row_per_column(spark, sf0001, tmp_out):
+    """Every shuffle of these jobs is keyed by column position, never by values."""
+    import re
+
+    from tablewright.jobs import csv_tables, profiling, reduction
+
+    jobs = [profiling.null_profile, profiling.numeric_range, reduction.drop_mostly_missing, reduction.downcast_integers,
+            reduction.downcast_unsigned, reduction.downcast_floats, reduction.normalize_types]
+    frames = [job(spark, sf0001) for job in jobs]
+    path = f"{tmp_out}/numbers.csv"
+    spark.range(50).selectExpr("id AS amt_1", "id % 2 AS flag").write.option("header", True).csv(path)
+    frames += [job(spark, path) for job in (csv_tables.csv_scan_typed, csv_tables.coerce_numeric, csv_tables.normalize_booleans)]
+    for frame in frames:
+        keys = re.findall(r"hashpartitioning\(([^)]*)\)", frame._jdf.queryExecution().executedPlan().toString())
+        assert keys and all(re.fullmatch(r"(pos|position)#\d+, \d+", k) for k in keys), keys
