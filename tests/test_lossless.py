@@ -67,3 +67,11 @@ def test_fields_lost_to_type_sampling_are_reported(spark, tmp_out):
     path = _write_csv(os.path.join(tmp_out, "late.csv"), ["n,m", *[f"{i},{i}" for i in range(10_000)], *["late,1"] * 30])
     r = reduce_csv(spark, path, os.path.join(tmp_out, "out"), tmp_out, "sampled")
     assert r.lost_fields == {"n": 30}
+
+
+def test_long_digits_are_hinted_as_integers(spark, tmp_out):
+    """Made-up numbers beyond 64 bits are whole numbers all the same."""
+    from tablewright.jobs.csv_tables import type_hints
+
+    path = _write_csv(os.path.join(tmp_out, "long.csv"), ["n,x", "123456789012345678901234567890,1.5", "7,2"])
+    assert {r.column_name: r.hint for r in type_hints(spark, path).collect()} == {"n": "int", "x": "float"}
