@@ -99,16 +99,23 @@ def document_pseudo_likelihood(spark: SparkSession, tables_dir: str) -> DataFram
     return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_window_model(docs))
 
 
-#: Target shares of the tokens; a language that isn't named gets ``OTHER_WEIGHT``.
-DOMAIN_WEIGHTS, OTHER_WEIGHT = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}, 0.05
+#: Target shares of the tokens among these languages; one that isn't named keeps the share it has.
+DOMAIN_WEIGHTS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
+#: How often a document of a scarce language is repeated at most.
+MOST_COPIES = 16.0
 
 
-def mixing_rates(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with ``mix``: tokens and language probabilities, the rate that reaches the target shares, and copies to take."""
+def mixing_rates(spark: SparkSession, docs: DataFrame, budget: float | None = None) -> DataFrame:
+    """``docs`` with ``mix``: tokens and language probabilities, the rate that reaches the target shares, and copies to take.
+
+    ``budget`` is the number of tokens to take in all. Without one, every document is taken at
+    least once, and scarce languages are repeated to reach their shares.
+    """
     model = mixing.learn_domains(docs, F.col("text"), F.col("lang"))
     members = work_path(spark, "mixing")
     docs.select(mixing.membership(F.col("text"), model).alias("m")).select("m.*").write.parquet(members)
-    rates = mixing.fit_rates(spark.read.parquet(members), [DOMAIN_WEIGHTS.get(d, OTHER_WEIGHT) for d in model.domains])
+    weights = [DOMAIN_WEIGHTS.get(d) for d in model.domains]
+    rates = mixing.fit_rates(spark.read.parquet(members), weights, MOST_COPIES, least=1.0 if budget is None else 0.0, budget=budget)
     rated = docs.withColumn("mix", mixing.membership(F.col("text"), model))
     rated = rated.withColumn("mix", F.struct("mix.*", rates.of("mix.p").alias("rate")))
     return rated.withColumn("mix", F.struct("mix.*", mixing.copies(F.col("mix.rate"), "doc_id", "text").alias("copies")))

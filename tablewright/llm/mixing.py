@@ -1,7 +1,7 @@
 """Mixing documents so that domains reach target shares of the tokens.
 
 A document may belong to several domains: a classifier fitted to labelled texts gives
-its domain probabilities. The fit looks for a rate per document, from 0 to ``most``, such that the
+its domain probabilities. The fit looks for a rate per document, from ``least`` to ``most``, such that the
 expected tokens of every domain (rate times tokens times probability, added up) equal the
 targets, by projected gradient descent on the squared differences. The steps are
 scaled by the domains' own second moments, so few are needed, and each is one small
@@ -25,7 +25,7 @@ from tablewright.llm.tokens import as_bytes, kept_in_worker
 from tablewright.llm.words import LETTERS, WordSums
 
 BUCKETS = 8192
-#: Share of the largest possible total that is aimed at.
+#: How close a total comes to the limit that the least or largest rate sets.
 ROOM = 0.95
 
 
@@ -99,30 +99,51 @@ class Rates:
     steps: list[list[float]]
     reached: list[float]
     targets: list[float]
+    least: float = 0.0
 
     def of(self, p: str) -> Column:
         """The rate of a document with the probabilities in column ``p``."""
         rate = "1D"
         for step in self.steps:
             change = " + ".join(f"{p}[{k}] * {x!r}D" for k, x in enumerate(step))
-            rate = f"least({self.most}D, greatest(0D, {rate} - ({change})))"
+            rate = f"least({self.most}D, greatest({self.least}D, {rate} - ({change})))"
         return F.expr(rate)
 
 
-def fit_rates(members: DataFrame, weights: list[float], most: float = 1.0, tolerance: float = 1e-4, max_steps: int = 12) -> Rates:
+def shares(have: np.ndarray, weights: list[float | None]) -> np.ndarray:
+    """Target shares: a domain without a weight keeps its share of the tokens, the others divide the rest by weight."""
+    own = np.array([w is None for w in weights])
+    given = np.array([w or 0.0 for w in weights], float)
+    kept = np.where(own, have, 0.0) / max(have.sum(), 1e-9)
+    return kept + (1 - kept.sum()) * given / given.sum() if given.any() else kept / max(kept.sum(), 1e-9)
+
+
+def fit_rates(members: DataFrame, weights: list[float | None], most: float = 1.0, tolerance: float = 1e-4, max_steps: int = 12,
+              least: float = 0.0, budget: float | None = None) -> Rates:
     """Rates for ``members`` (tokens, p) whose expected domain totals are in proportion to ``weights``.
 
-    The total is ``ROOM`` times the largest for which no domain needs more than ``most`` times what it
-    has; the room is for documents that belong to several domains.
+    A weight of None stands for the domain's own share. The total is ``budget`` tokens. Without a budget it is
+    the smallest for which every domain is taken ``least`` times, or if that is 0, the largest for which none
+    needs more than ``most`` times what it has; ``ROOM`` is left for documents that belong to several
+    domains. A domain too small for its share is taken ``most`` times and doesn't lower the others.
     """
     k = len(weights)
     total = lambda rate: [F.sum(F.expr(f"tokens * p[{i}]") * rate) for i in range(k)]
     moments = [F.sum(F.expr(f"tokens * p[{i}] * p[{j}]")) for i in range(k) for j in range(k)]
     first = np.array([x or 0.0 for x in members.agg(*total(F.lit(1.0)), *moments).first()], float)
-    have, moments, share = first[:k], first[k:].reshape(k, k), np.array(weights, float) / sum(weights)
+    have, moments = first[:k], first[k:].reshape(k, k)
+    share = shares(have, weights)
     needed = share > 0
-    targets = share * ROOM * (most * have[needed] / share[needed]).min(initial=np.inf) if have.any() else have
-    rates, reached = Rates(most, [], have.tolist(), targets.tolist()), have
+    if not have.any():
+        targets = have
+    elif budget is not None:
+        targets = share * budget
+    elif least:
+        targets = share * (least * have[needed] / share[needed]).max() / ROOM
+    else:
+        targets = share * ROOM * (most * have[needed] / share[needed]).min()
+    targets = np.clip(targets, least * have, most * have)
+    rates, reached = Rates(most, [], have.tolist(), targets.tolist(), least), have
     scale = np.linalg.pinv(moments + 1e-9 * np.eye(k) * max(np.trace(moments), 1e-9))
     while len(rates.steps) < max_steps and np.abs(reached - targets).max() > tolerance * max(targets.sum(), 1e-9):
         rates.steps.append((scale @ (reached - targets)).tolist())

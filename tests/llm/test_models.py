@@ -75,6 +75,19 @@ def test_rates_reach_the_targets(spark, odd_docs, no_docs):
     assert mixing.fit_rates(odd.limit(0), [1, 1, 1]).steps == []
 
 
+def test_scarce_domains_are_repeated_and_shrink_nothing(spark):
+    rows = [(100, [1.0, 0.0, 0.0])] * 700 + [(100, [0.0, 1.0, 0.0])] * 290 + [(100, [0.0, 0.0, 1.0])] * 10
+    members = spark.createDataFrame(rows, "tokens long, p array<double>")
+    taken = lambda rates: [r.n for r in members.groupBy("p").agg(F.sum(F.col("tokens") * rates.of("p")).alias("n")).orderBy(F.desc("p")).collect()]
+    every = taken(mixing.fit_rates(members, [0.5, 0.5, None], 16.0, least=1.0))
+    assert every[0] >= 70_000 and every[1] >= 29_000 and every[2] >= 1_000
+    assert np.allclose(np.array(every) / sum(every), [0.495, 0.495, 0.01], atol=1e-3)
+    budget = taken(mixing.fit_rates(members, [0.5, 0.5, None], 16.0, budget=80_000))
+    assert np.allclose(budget, [39_600, 39_600, 800], rtol=1e-3)
+    scarce = taken(mixing.fit_rates(members, [0.4, 0.3, 0.3], 4.0, least=1.0))
+    assert scarce[0] >= 70_000 and scarce[1] >= 29_000 and math.isclose(scarce[2], 4_000, rel_tol=1e-2)
+
+
 def test_pseudo_likelihood_prefers_natural_order(spark, odd_docs, no_docs):
     pick = random.Random(4)
     cycle = "one two three four five six seven eight nine ten".split()
