@@ -109,13 +109,25 @@ def test_pseudo_likelihood_prefers_natural_order(spark, odd_docs, no_docs):
     assert pseudo_likelihood.score_documents(no_docs, pseudo_likelihood.train_window_model(no_docs)).count() == 0
 
 
+def test_every_word_has_its_own_count(spark):
+    common = "river"
+    same = next(w for w in map("w{}".format, range(10_000_000)) if (zlib.crc32(w.encode()) - zlib.crc32(common.encode())) % 65_536 == 0)
+    docs = spark.createDataFrame([(i, common) for i in range(90)] + [(100, same)] + [(200 + i, "brook") for i in range(9)], "doc_id long, text string")
+    for known in (65_536, 1, 0):
+        model = pseudo_likelihood.train_window_model(docs, rounds=0, known=known)
+        found = {r.doc_id: r.log_prob for r in pseudo_likelihood.score_documents(docs, model).collect()}
+        assert len(found) == 100
+        assert math.isclose(found[0], math.log(0.9), abs_tol=0.05) and math.isclose(found[200], math.log(0.09), abs_tol=0.15)
+        assert found[100] < math.log(0.02)
+
+
 def test_word_is_masked_and_probabilities_add_up():
-    counts = np.zeros(pseudo_likelihood.VOCABULARY)
-    words = [b"one", b"two", b"three"]
-    counts[[zlib.crc32(w) % pseudo_likelihood.VOCABULARY for w in words]] = [5, 3, 1]
-    model = pseudo_likelihood.first_model(counts)
-    _, around = model.windows(*pseudo_likelihood.entries([b"one two three", b"one one three"]))
+    model = pseudo_likelihood.first_model({b"one": 5, b"two": 3, b"three": 1} | {b"w%d" % i: 1 for i in range(400)}, 7, 7)
+    texts, sizes = pseudo_likelihood.words_of([b"one two three", b"one one three"])
+    _, around = model.windows(model.places.of(texts), sizes)
     assert (around[:, 1] != around[:, 4]).sum() == 0  # only the middle words differ
-    classes = np.exp(model.predict(around)[1])
+    logits = model.logits(around)[1]
+    classes = np.exp(logits) / np.exp(logits).sum(1, keepdims=True)
     within = np.bincount(model.class_of, np.exp(model.within.astype(float)), pseudo_likelihood.CLASSES)
-    assert np.allclose(classes.sum(1), 1, atol=1e-4) and np.allclose(within, 1, atol=1e-3)
+    assert np.allclose(within[np.unique(model.class_of)], 1, atol=1e-3)
+    assert np.allclose((classes[:, model.class_of] * np.exp(model.within)).sum(1), 1, atol=1e-3)
