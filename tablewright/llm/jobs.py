@@ -94,9 +94,9 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_pseudo_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The pseudo-likelihood of every document under a model of the whole corpus."""
+    """The pseudo-likelihood of every document under a model trained once on each document of the corpus."""
     docs = read_documents(spark, tables_dir)
-    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_window_model(docs))
+    return pseudo_likelihood.score_documents(docs, pseudo_likelihood.train_window_model(docs, rounds=1))
 
 
 #: Target shares of the tokens among these languages; one that isn't named keeps the share it has.

@@ -8,8 +8,7 @@ class, the word's own count decides. Only frequent words are known to every work
 are joined to the table of counts.
 A document's pseudo-likelihood is the sum of the log-probabilities of all its words.
 
-The network is trained in rounds on a fixed share of the documents, so what it learns
-from grows with the corpus: every task improves a copy of the weights on its own
+The network is trained in rounds on all documents: every task improves a copy of the weights on its own
 documents, and Spark averages the copies.
 """
 
@@ -186,12 +185,17 @@ def first_model(frequent: dict[bytes, int], others: int = 0, others_total: int =
     return WindowModel(Places(zip(order, range(len(order)))), class_of, within, weights.astype(np.float32), rare)
 
 
-def train_window_model(docs: DataFrame, text_col: str = "text", one_in: int = 16, rounds: int = 3, known: int = KNOWN) -> WindowModel:
-    """Counts all texts, then trains on one in ``one_in`` documents, chosen by a digest of the text."""
+def train_window_model(docs: DataFrame, text_col: str = "text", one_in: int = 1, rounds: int = 3, known: int = KNOWN) -> WindowModel:
+    """Counts all texts, then trains on them, each once a round.
+
+    With ``one_in`` above 1 only one in so many documents is trained on, chosen by a digest of the text.
+    """
     counts = count_words(docs, text_col)
     model = replace(first_model(*frequent_words(docs.sparkSession.read.parquet(counts), known)), counts=counts)
     text = F.col(text_col).cast("string")
-    chosen = docs.select(text.alias("text")).where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
+    chosen = docs.select(text.alias("text"))
+    if one_in > 1:
+        chosen = chosen.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0)
     for step in range(rounds):
         rate = 0.5 / (1 + step)
 

@@ -109,6 +109,13 @@ def test_pseudo_likelihood_prefers_natural_order(spark, odd_docs, no_docs):
     assert pseudo_likelihood.score_documents(no_docs, pseudo_likelihood.train_window_model(no_docs)).count() == 0
 
 
+def test_every_document_shapes_the_weights(spark):
+    for text in ("one two three", "four five six", "seven eight nine"):
+        docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+        before, after = (pseudo_likelihood.train_window_model(docs, rounds=n).weights for n in (0, 1))
+        assert not np.array_equal(before, after)
+
+
 def test_every_word_has_its_own_count(spark):
     common = "river"
     same = next(w for w in map("w{}".format, range(10_000_000)) if (zlib.crc32(w.encode()) - zlib.crc32(common.encode())) % 65_536 == 0)
