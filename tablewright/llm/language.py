@@ -25,6 +25,8 @@ SEGMENT = 32
 #: Words read side by side; keeps the network's arrays in the processor's cache.
 SIDE_BY_SIDE = 4096
 UNKNOWN = "und"
+#: From so many words on a text's score is taken at its full worth.
+ENOUGH_WORDS = 40
 
 
 def sigmoid(x: np.ndarray) -> np.ndarray:
@@ -152,6 +154,33 @@ def fit_language_model(rows: DataFrame, text: Column, lang: Column, docs_per_lan
     return train_network([t for t, _ in sample], [k for _, k in sample])
 
 
+def fit_with_least_score(rows: DataFrame, text: Column, lang: Column, docs_per_language: int = 150) -> tuple[LanguageModel, float]:
+    """A model, and the score below which a text is in none of its languages.
+
+    That is a tenth less than 99 of 100 labelled texts reach which the model hasn't seen. With
+    a single language every score is 1, so nothing can be told apart.
+    """
+    sample = sample_per_label(rows, text, lang, docs_per_language * 3 // 2)
+    held_out = [t.encode("utf-8", "replace") for t, _ in sample[::3]]
+    learnt = [pair for i, pair in enumerate(sample) if i % 3]
+    model = train_network([t for t, _ in learnt], [k for _, k in learnt])
+    if not model.languages or not held_out:
+        return model, 0.0
+    words, sums = WordSums(model.word_sums, len(model.languages)).of(held_out)
+    known = words >= min(ENOUGH_WORDS, max(words.max(), 1))
+    return model, 0.9 * float(np.quantile(sums[known].max(1) / sums[known].sum(1), 0.01)) if known.any() else 0.0
+
+
+def is_known(text: Column, found: Column, model: LanguageModel, least: float) -> Column:
+    """Whether a text with the prediction ``found`` reads like one of the model's languages.
+
+    The fewer words, the more a score varies, so short texts are measured against less, down to chance.
+    """
+    chance = 1 / max(len(model.languages), 1)
+    worth = F.least(F.lit(1.0), F.sqrt(F.size(F.split(text, r"\s+")) / ENOUGH_WORDS))
+    return (found["lang"] != UNKNOWN) & (found["score"] >= chance + max(least - chance, 0.0) * worth - 1e-6)
+
+
 def predict_language(text: Column, model: LanguageModel) -> Column:
     """A struct (lang, score) for each text: the likeliest language and its mean probability over all bytes.
 
