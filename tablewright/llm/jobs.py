@@ -15,6 +15,7 @@ from tablewright.llm import (
     inner_product,
     jaccard_join,
     language,
+    merkle,
     mixing,
     packing,
     pseudo_likelihood,
@@ -129,3 +130,16 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of similar texts that every document belongs to."""
     return jaccard_join.similar_documents(read_documents(spark, tables_dir))
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Every document's place in the dataset's Merkle tree, and whether the text ``received`` fits the root.
+
+    The tree is built over ``text`` and the other columns of documents, one branch per language.
+    ``folded_root`` is the root that the received record leads to with the proof of the original.
+    """
+    record = lambda text: merkle.record_digest([F.col(c) for c in ("doc_id", "source", "lang", "n_chars", text)])
+    rows = merkle.merkle_proofs(docs, record("text"), F.col("lang"), F.col("doc_id"), [F.col("doc_id"), record("received").alias("received")])
+    folded = merkle.root_from(F.col("received"), F.col("merkle.proof"))
+    rows = rows.select("doc_id", "merkle.leaf", "merkle.subroot", "merkle.root", merkle.proof_digest(F.col("merkle.proof")).alias("proof_sha256"), folded.alias("folded_root"))
+    return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
