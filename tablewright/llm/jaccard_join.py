@@ -262,7 +262,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id
         release_memory()
 
     sets = rows.where("id is not null").select(bit.alias("bit"), "text").mapInArrow(read_sets, "point long, shingles binary")
-    _links(regions, sets, least, folder).write.parquet(f"{folder}/links")
+    links_within(regions, sets, least, folder).write.parquet(f"{folder}/links")
     components = connected(spark.read.parquet(f"{folder}/links"), f"{folder}/components")
     placed = points.join(components, "point", "left").withColumn("component", F.coalesce("component", "point"))
     smallest = placed.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
@@ -283,7 +283,7 @@ def _promising(regions: DataFrame, described: DataFrame, least: float) -> DataFr
     return small.groupBy("pivot").applyInArrow(sift, "pivot long, point long").union(regions.join(large, "pivot", "left_semi"))
 
 
-def _links(regions: DataFrame, sets: DataFrame, least: float, folder: str) -> DataFrame:
+def links_within(regions: DataFrame, sets: DataFrame, least: float, folder: str) -> DataFrame:
     """Links (a, b) within regions (pivot, point), given the sets (point, shingles)."""
     spark = regions.sparkSession
     small_table = regions.count() <= BROADCAST_ROWS

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tablewright.jobs.tables import read_table
 from tablewright.llm import (
+    best_position,
+    chosen_path,
     inner_product,
     jaccard_join,
     language,
@@ -143,3 +145,13 @@ def verified_documents(docs: DataFrame) -> DataFrame:
     folded = merkle.root_from(F.col("received"), F.col("merkle.proof"))
     rows = rows.select("doc_id", "merkle.leaf", "merkle.subroot", "merkle.root", merkle.proof_digest(F.col("merkle.proof")).alias("proof_sha256"), folded.alias("folded_root"))
     return rows.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def near_duplicate_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of documents that share at least 85 % of their three-word runs, and the one to keep of each."""
+    return chosen_path.near_duplicate_sets(read_documents(spark, tables_dir))
+
+
+def benchmark_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by the words they share."""
+    return best_position.search_documents(read_documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))

@@ -26,8 +26,8 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
-    """For each text the sorted distinct hashes of its runs of five words, A-Z in lower case.
+def shingle_sets(texts: list[bytes], size: int = WORDS) -> Iterator[np.ndarray]:
+    """For each text the sorted distinct hashes of its runs of ``size`` words (five at most), A-Z in lower case.
 
     A text of fewer words has one shingle, the whole sequence; one without words has none.
     Two different shingles have the same hash with a probability of about 2 to the power -64.
@@ -45,11 +45,11 @@ def shingle_sets(texts: list[bytes]) -> Iterator[np.ndarray]:
             place = np.arange(len(data)) - np.repeat(np.concatenate([[0], begins]), np.diff(np.concatenate([[0], begins, [len(data)]])))
             powers = np.multiply.accumulate(np.full(int((ends - begins).max()) + 1, BASE))
             values *= powers[np.minimum(place, len(powers) - 1)]
-            words = np.concatenate([mixed(np.add.reduceat(values, begins)), np.zeros(WORDS, np.uint64)])
-            runs = mixed(sum(words[k:len(begins) + k] * FACTORS[k] for k in range(WORDS)))
+            words = np.concatenate([mixed(np.add.reduceat(values, begins)), np.zeros(size, np.uint64)])
+            runs = mixed(sum(words[k:len(begins) + k] * FACTORS[k] for k in range(size)))
         for a, b in zip(first.tolist(), last.tolist()):
-            if b - a >= WORDS:
-                yield np.unique(runs[a:b - WORDS + 1])
+            if b - a >= size:
+                yield np.unique(runs[a:b - size + 1])
             elif b > a:
                 yield mixed((words[a:b] * FACTORS[:b - a]).sum(keepdims=True) + np.uint64(b - a))
             else:
