@@ -326,5 +326,6 @@ def links_within(regions: DataFrame, sets: DataFrame, least: float, folder: str)
     inner = tasks(split.where("near").withColumn("j", every("far_blocks")), 1, F.col("own").alias("i"), F.col("j"))
     outer = tasks(split.where("not near").withColumn("i", every("near_blocks")), 1, F.col("i"), F.col("own").alias("j"))
     pairs = tasks(split.where("not near").withColumn("o", every("far_blocks")), 2, F.least("own", "o").alias("i"), F.greatest("own", "o").alias("j"))
-    compared = small.union(inner).union(outer).union(pairs).groupBy(key).applyInArrow(compare, "a long, b long")
+    # Dealt out by the whole key: Spark would otherwise leave all blocks of a region in the task that has its pivot.
+    compared = small.union(inner).union(outer).union(pairs).repartition(*key).groupBy(key).applyInArrow(compare, "a long, b long")
     return compared.union(split.where("near and point != pivot").select("pivot", "point"))
