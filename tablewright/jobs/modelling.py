@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
+from tablewright.jobs.reduction import reduce_features
 from tablewright.jobs.tables import read_table, table_path
 from tablewright.operators import features as FE
 from tablewright.operators import profile as P
 from tablewright.operators import roles as R
+from tablewright.operators.validation import cross_validate
+from tablewright.session import work_path
 from tablewright.sources.files import file_row_number
 
 NUMERIC = ["num_var1", "num_var2"]
@@ -97,14 +101,17 @@ def _model_home(spark: SparkSession, tables_dir: str) -> str:
         .collect()
     )
     digest = hashlib.sha256("|".join(f"{r.p}:{r.s}:{r.t}" for r in files).encode()).hexdigest()[:24]
-    return f"{checkpoint_root(spark).rstrip('/')}/tablewright/role_logistic/{digest}"
+    return f"{checkpoint_root(spark).rstrip('/')}/tablewright/role_models/{digest}"
 
 
 def _saved_model(path: str) -> FE.RoleModel | None:
+    """The model at ``path``, or None if nothing was saved there."""
     try:
         return FE.RoleModel.load(path)
-    except Exception:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def train_role_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -129,6 +136,35 @@ def score_role_logistic(spark: SparkSession, tables_dir: str, model_path: str |
     return model.score(score, KEY)
 
 
+#: Columns of the wide table that identify a record, and its label.
+WIDE_KEYS, WIDE_TARGET = ("id", "user_id", "account"), "y"
+
+
+def wide_feature_matrix(spark: SparkSession, tables_dir: str) -> FE.SparseMatrix:
+    """The reduced wide table as sparse rows: numbers and booleans first, then drop-first category indicators."""
+    result = reduce_features(spark, tables_dir)
+    reduced = spark.read.parquet(result.path)
+    infos = [i for i in C.columns_of(reduced) if i.name not in (*WIDE_KEYS, WIDE_TARGET)]
+    numbers = [i.name for i in infos if i.is_numeric or i.family == C.BOOLEAN]
+    levels = {d.column_name: list(d.levels) for d in result.plan.decisions if d.action == "category"}
+    keep = [F.col("id").cast("long").alias("id"), F.col(WIDE_TARGET).cast("tinyint").alias("label")]
+    return FE.sparse_matrix(reduced, numbers, levels, keep)
+
+
+def sparse_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The sparse rows of the reduced wide table; the metadata of ``indices`` names the feature at every position."""
+    matrix = wide_feature_matrix(spark, tables_dir)
+    return matrix.rows.withMetadata("indices", {"tablewright.features": matrix.names})
+
+
+def cross_validate_wide_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """AUC and log-loss per fold of the logistic model that predicts ``y`` from the wide table's features."""
+    wide = read_table(spark, tables_dir, "features_wide")
+    roles = R.infer_roles(P.profile(wide), WIDE_TARGET)
+    used = wide.select("id", WIDE_TARGET, *[C.qcol(c) for c in (*roles.continuous, *roles.categorical)])
+    return cross_validate(used, WIDE_TARGET, "id", roles.continuous, roles.categorical, work_path(spark, "cross_validation"))
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
 
 STANDARD_SCALE_SQL = """
