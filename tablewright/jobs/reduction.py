@@ -14,6 +14,9 @@ from tablewright.jobs.tables import read_table, table_path
 from tablewright.operators import profile as P
 from tablewright.operators import reduce as RD
 from tablewright.operators import roles as R
+from tablewright.operators.compare import columns_compared, reduction_losses, rows_differing
+from tablewright.operators.reduce_csv import input_digest
+from tablewright.operators.restart import DAY_MICROS, RestartableReduction, parts_by_day
 from tablewright.plans.reduction import DEFAULT, ReductionPlan, ReductionSettings
 from tablewright.session import work_path
 from tablewright.sources.parquet import file_rows, write_parquet
@@ -341,6 +344,47 @@ def roles_of_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.summary_frame(R.role_frame(P.profile(reduced).stats, "y"))
 
 
+def plan_history_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The event table's reduction plan after each day of events, and where it differs from the day before.
+
+    The events are counted once, by day; the plan after the last day is saved for later use.
+    """
+    events = read_table(spark, tables_dir, "event_log")
+    infos, work = C.columns_of(events), work_path(spark, "plan_history")
+    day = F.date_from_unix_date(F.floor(F.unix_micros(F.col("received_at")) / F.lit(DAY_MICROS)).cast("int"))  # in UTC
+    write_parquet(P.value_table(events, infos, keys={"received_date": day}), f"{work}/daily", level=1)
+    daily = spark.read.parquet(f"{work}/daily")
+    merged = P.merge_value_tables(daily, ["received_date"]).drop("n_batches")
+    RD.fit_plan(P.TableProfile(infos, merged, P.stats_from_values(merged, infos))).save(spark, f"{work}/latest_plan")
+    return RD.plan_history(daily, infos, "received_date")
+
+
+def reduction_loss_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per column of the wide table: the values that its reduction dropped, merged, filled or rounded."""
+    result = reduce_features(spark, tables_dir)
+    return reduction_losses(_wide(spark, tables_dir), spark.read.parquet(result.path), result.plan)
+
+
+def begin_event_reduction(spark: SparkSession, tables_dir: str, home: str) -> RestartableReduction:
+    """The restartable reduction of the event table that is kept under ``home``."""
+    events = read_table(spark, tables_dir, "event_log")
+    mark = input_digest(spark, table_path(tables_dir, "event_log"))
+    return RestartableReduction.begin(events, home, mark, parts_by_day(events, "received_at"))
+
+
+def finish_event_reduction(spark: SparkSession, tables_dir: str, home: str) -> DataFrame:
+    """Finish the stopped reduction of the event table under ``home`` and compare it with one that never stopped.
+
+    One row per column written. It is an error if a whole row isn't there as often as in the other output.
+    """
+    finished = begin_event_reduction(spark, tables_dir, home).write(read_table(spark, tables_dir, "event_log"))
+    whole = RD.reduce_table(read_table(spark, tables_dir, "event_log"), work_path(spark, "reduce_event_log"))
+    whole = spark.read.parquet(whole.path)
+    if finished.dtypes != whole.dtypes or rows_differing(finished, whole):
+        raise ValueError(f"the output finished in {home} differs from that of an uninterrupted run")
+    return columns_compared(finished, whole)
+
+
 # Reference SQL (DuckDB, tables registered as views under their names) used by the tests.
 # The text columns of the wide table, NULL kept, as (column_name, value) rows.
 _WIDE_TEXT_LONG = """

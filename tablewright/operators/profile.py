@@ -208,7 +208,6 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
     numbers in the 64-bit range; the last two count distinct present texts outside
     the boolean spellings (exact, and ignoring case).
     """
-    spark = values.sparkSession
     missing = _missing()
     present = ~missing
     text = F.when(F.col("d").isNull(), F.col("s"))
@@ -227,13 +226,19 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
         F.count(F.when(~F.lower(text).isin(*BOOL_TOKENS_CI), F.lit(1))).alias("n_values_not_bool_ci"),
     )
     # Both sides hold one row per column; the aggregate is the broadcast side of the outer join.
-    meta = info_frame(spark, infos)
-    j = meta.join(F.broadcast(agg), meta.position == agg.pos, "left")
+    return _described(F.broadcast(agg), infos)
+
+
+def _described(agg: DataFrame, infos: list[C.ColumnInfo], keys: tuple = ()) -> DataFrame:
+    """Statistics by position with the columns' names and types; a column without any has zeros."""
+    meta = info_frame(agg.sparkSession, infos)
+    j = meta.join(agg, meta.position == F.col("pos"), "left")
     is_int = F.col("family") == C.INTEGER
     is_dbl = F.col("family").isin(C.FLOATING, C.DECIMAL)
     n_rows = F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint")
     n_missing = F.coalesce(F.col("n_missing"), F.lit(0)).cast("bigint")
     return j.select(
+        *keys,
         "position",
         "column_name",
         "spark_type",
@@ -254,6 +259,41 @@ def stats_from_values(values: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame
     )
 
 
+def running_stats(batches: DataFrame, infos: list[C.ColumnInfo], batch: str, min_count: int = 50) -> DataFrame:
+    """The statistics of :func:`stats_from_values` after each batch, over all rows up to it.
+
+    ``batches`` is a value table with a column ``batch`` that orders the batches (see ``keys`` of
+    :func:`value_table`). A value's count only grows, so the batches in which a value occurs tell
+    when it was new, when it reached ``min_count`` (``n_frequent`` counts these) and whether it became the
+    mode. Earlier batches aren't profiled again.
+    """
+    value = Window.partitionBy("pos", "l", "d", "s").orderBy(batch)
+    missing, text = _missing(), F.when(F.col("d").isNull(), F.col("s"))
+    grown = batches.withColumn("so_far", F.sum("n").over(value)).withColumn("new", (F.row_number().over(value) == 1) & ~missing)
+    reached = ~missing & (F.col("so_far") >= min_count) & (F.col("so_far") - F.col("n") < min_count)
+    added = {
+        "n_rows": F.sum("n"),
+        "n_missing": F.sum(F.when(missing, F.col("n")).otherwise(F.lit(0))),
+        "n_distinct": F.count_if("new"),
+        "n_frequent": F.count_if(reached),
+        "n_values_not_whole": F.count_if(F.col("new") & F.col("d").isNotNull() & ~_whole(F.col("d"))),
+        "n_values_not_bool": F.count_if(F.col("new") & ~text.isin(*BOOL_TOKENS)),
+        "n_values_not_bool_ci": F.count_if(F.col("new") & ~F.lower(text).isin(*BOOL_TOKENS_CI)),
+    }
+    largest = {
+        "mode_count": F.max(F.when(~missing, F.col("so_far"))),
+        "_max_l": F.max("l"),
+        "_max_d": F.max("d"),
+        "max_abs_finite": F.max(F.when(F.abs("d") < F.lit(float("inf")), F.abs("d"))),
+    }
+    smallest = {"_min_l": F.min("l"), "_min_d": F.min("d")}
+    per_batch = grown.groupBy(batch, "pos").agg(*[e.alias(c) for c, e in (added | largest | smallest).items()])
+    until = Window.partitionBy("pos").orderBy(batch)
+    totals = [F.sum(c).over(until) for c in added] + [F.max(c).over(until) for c in largest] + [F.min(c).over(until) for c in smallest]
+    running = per_batch.select(batch, "pos", *[t.alias(c) for c, t in zip([*added, *largest, *smallest], totals)])
+    return _described(running, infos, (batch, "n_frequent")).where(F.col(batch).isNotNull())
+
+
 def cell_table(df: DataFrame, infos: list[C.ColumnInfo]) -> DataFrame:
     """A value table with one row per cell, for aggregates that needn't know which cells are equal."""
     return long_values(df, infos).withColumn("n", F.lit(1))

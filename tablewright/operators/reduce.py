@@ -16,12 +16,12 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import BOOL_FALSE, BOOL_FALSE_CI, BOOL_TRUE, BOOL_TRUE_CI, OTHER
-from tablewright.operators.profile import TableProfile, profile, top_values
+from tablewright.operators.profile import TableProfile, profile, running_stats, top_values
 from tablewright.plans.reduction import (
     DEFAULT,
     INTEGER_TYPES,
@@ -53,8 +53,8 @@ def unsigned_class(mn: Column, mx: Column) -> Column:
     return F.when(mn >= 0, expr.otherwise(F.lit("UInt64")))
 
 
-def decision_frame(stats: DataFrame, settings: ReductionSettings = DEFAULT, sample_stats: DataFrame | None = None) -> DataFrame:
-    """One decision row per column of ``stats``: action, out_type, unsigned_class, n_distinct.
+def decision_frame(stats: DataFrame, settings: ReductionSettings = DEFAULT, sample_stats: DataFrame | None = None, keep: tuple = ()) -> DataFrame:
+    """One decision row per row of ``stats``: the columns ``keep``, action, out_type, unsigned_class, n_distinct.
 
     ``sample_stats`` (position, sample_rows, sample_distinct) is required when
     the settings decide low cardinality on a sample.
@@ -139,6 +139,7 @@ def decision_frame(stats: DataFrame, settings: ReductionSettings = DEFAULT, samp
         else F.lit(None).cast("string")
     )
     return s.select(
+        *keep,
         "position",
         "column_name",
         "spark_type",
@@ -202,6 +203,22 @@ def fit_plan(
     return ReductionPlan(tuple(decisions), int(n_rows), settings)
 
 
+def plan_history(batches: DataFrame, infos: list[C.ColumnInfo], batch: str, settings: ReductionSettings = DEFAULT) -> DataFrame:
+    """What a plan fitted after each batch would decide, per column, and whether that differs from the batch before.
+
+    ``batches`` is a value table with the ordering column ``batch``. ``n_kept`` is the number of
+    values that a category column keeps. Returns (batch, column_name, n_rows, action, out_type, n_kept, changed).
+    """
+    stats = running_stats(batches, infos, batch, settings.min_count)
+    plans = decision_frame(stats, settings, keep=(batch, "n_frequent"))
+    n_kept = F.greatest(F.lit(1), F.least(F.lit(settings.top_k), F.col("n_frequent")))
+    before = Window.partitionBy("position").orderBy(batch)
+    same = [F.col(c).eqNullSafe(F.lag(c).over(before)) for c in ("action", "out_type")]
+    changed = (F.row_number().over(before) > 1) & ~(same[0] & same[1])
+    return plans.select(batch, "column_name", "n_rows", "action", "out_type",
+                        F.when(F.col("action") == "category", n_kept).cast("bigint").alias("n_kept"), changed.alias("changed"))
+
+
 def _int_bounds(type_name: str) -> tuple[int, int]:
     for name, lo, hi in SIGNED_RANGES:
         if name == type_name:
