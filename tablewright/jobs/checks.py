@@ -4,16 +4,19 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.jobs.tables import read_table
 from tablewright.operators import checks as Q
+from tablewright.operators.alert_table import store_alerts
+from tablewright.session import work_path
 from tablewright.sources.landed import read_landed_csv
 
 SOURCE_COLUMNS = ["c1", "c2", "c3", "c4", "c5"]
 SOURCE_EXPECTED_ROWS = 10
-CLICK_RULE_TEXT = "n > 1000000"
+CLICK_LIMIT = 1_000_000
+CLICK_RULE_TEXT = f"n > {CLICK_LIMIT}"
 EVENT_NULL_COLUMNS = ["user_id", "event_type", "device"]
 
 
@@ -24,7 +27,7 @@ def click_events(events: DataFrame) -> DataFrame:
 
 def click_rule(n: int) -> bool:
     """More than one million clicks."""
-    return n > 1_000_000
+    return n > CLICK_LIMIT
 
 
 def _recorder(recorder: Q.CheckRecorder | None) -> Q.CheckRecorder:
@@ -121,9 +124,10 @@ def checked_landed_batches(spark: SparkSession, landing_root: str, notifier=Q.lo
     return LandedLoad(rows, results, alerts)
 
 
-def landed_check_results(spark: SparkSession, landing_root: str) -> DataFrame:
-    """Per landed file and check: passed, actual and expected."""
+def landed_check_results(spark: SparkSession, landing_root: str, alert_path: str, run: str) -> DataFrame:
+    """Per landed file and check: passed, actual and expected. Alerts go to the table at ``alert_path`` under ``run``."""
     load = checked_landed_batches(spark, landing_root, notifier=None)
+    store_alerts(load.alerts.withColumnRenamed("group", "src_file").withColumn("run", F.lit(run)), alert_path)
     return load.results.select(F.col("group").alias("src_file"), "check", "passed", "actual", "expected")
 
 
@@ -139,6 +143,39 @@ def alert_records(spark: SparkSession, tables_dir: str, landing_root: str) -> Da
     )
 
 
+def daily_click_alerts(events: DataFrame) -> DataFrame:
+    """The alerts that a run of the click checks raises on every UTC day, over all events received until then.
+
+    All days are checked in one pass: counts by day add up to those of every run.
+    """
+    micros = F.unix_micros(F.col("received_at"))
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int")).alias("day")
+    is_click = F.coalesce(F.col("event_type") == "click", F.lit(False))
+    missing = is_click & F.col("user_id").isNull()
+    until = Window.orderBy("day")  # one row per day
+    runs = events.groupBy(day).agg(F.count_if(is_click).alias("clicks"), F.count_if(missing).alias("missing"))
+    runs = runs.select("day", *[F.sum(c).over(until).alias(c) for c in ("clicks", "missing")])
+    # The first rows without an account serve every run that already had them.
+    first = events.where(missing).select(day, "received_at", "event_id", F.to_json(F.struct(*events.columns)).alias("row"))
+    sample = first.orderBy("received_at", "event_id", "row").limit(Q.SAMPLE_ROWS).agg(F.array_sort(F.collect_list(F.struct("day", "row"))).alias("first"))
+    runs = runs.crossJoin(F.broadcast(sample))  # a single row of at most ten
+    shown = F.array_join(F.transform(F.filter("first", lambda r: r.day <= F.col("day")), lambda r: r.row), "\n")
+    count_body = F.format_string(f"The result has %d rows; the rule is {CLICK_RULE_TEXT}.", F.col("clicks"))
+    null_body = F.concat(F.format_string(f"A value is missing in %d rows (required: user_id).\nAt most {Q.SAMPLE_ROWS} of them:\n", F.col("missing")), shown)
+    alert = lambda failed, subject, body, actual: F.when(failed, F.struct(F.lit(subject).alias("subject"), body.alias("body"), F.col(actual).alias("actual")))
+    raised = F.array(alert(F.col("clicks") <= CLICK_LIMIT, "[DQ-FAIL] Row count check in transform_events", count_body, "clicks"),
+                     alert(F.col("missing") > 0, "[DQ-FAIL] NULLs detected in transform_events", null_body, "missing"))
+    alerts = runs.select(F.col("day").cast("string").alias("run"), F.inline(F.filter(raised, lambda a: a.isNotNull())))
+    return alerts.select(F.lit("transform_events").alias("function_name"), F.lit(None).cast("string").alias("src_file"), "subject", "body", "actual", "run")
+
+
+def alert_history(spark: SparkSession, tables_dir: str, alert_path: str | None = None) -> DataFrame:
+    """The alert table after every day's click checks have run, and have then all run again."""
+    path, alerts = alert_path or work_path(spark, "alert_history"), daily_click_alerts(read_table(spark, tables_dir, "event_log"))
+    store_alerts(alerts, path)
+    return store_alerts(alerts, path).select(F.col("run").cast("date").alias("run_date"), "subject", "actual")
+
+
 def filter_predicate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events matching the SQL predicate ``event_type = 'click'``, without checks."""
     return click_events(read_table(spark, tables_dir, "event_log"))

@@ -13,23 +13,21 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.sources.files import file_path
 
-def _strip_scheme(path: str) -> str:
-    return re.sub(r"^file:(//)?", "", path)
 
-
-def relative_path(file_path: Column, root: str) -> Column:
-    """The part of ``file_path`` below ``root`` (local ``file:`` paths normalised)."""
-    prefix = _strip_scheme(root).rstrip("/") + "/"
-    local = F.regexp_replace(file_path, r"^file:(//)?", "")
-    return F.when(F.startswith(local, F.lit(prefix)), F.substring(local, len(prefix) + 1, 1 << 30)).otherwise(local)
+def relative_path(root: str) -> Column:
+    """The part of a row's file path below ``root``, as the file is named."""
+    prefix = re.sub("^file:/+", "/", root).rstrip("/") + "/"
+    path = file_path()
+    return F.when(F.startswith(path, F.lit(prefix)), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
 
 
 def read_landed_csv(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
     """All CSV files below ``root`` as text, with ``src_file`` first.
 
     ``columns`` fixes the expected header (all STRING); otherwise it is read from
-    the files' header lines.
+    the files' header lines. Quoted fields may hold newlines, so a file isn't divided among tasks.
     """
     reader = (
         spark.read.option("header", True)
@@ -37,10 +35,11 @@ def read_landed_csv(spark: SparkSession, root: str, columns: list[str] | None =
         .option("pathGlobFilter", "*.csv")
         .option("quote", '"')
         .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "PERMISSIVE")
     )
     if columns is not None:
         reader = reader.schema(", ".join(f"`{c}` STRING" for c in columns))
     df = reader.csv(root)
     data_cols = [c for c in df.columns]
-    return df.select(relative_path(F.col("_metadata.file_path"), root).alias("src_file"), *[F.col(f"`{c}`") for c in data_cols])
+    return df.select(relative_path(root).alias("src_file"), *[F.col(f"`{c}`") for c in data_cols])
