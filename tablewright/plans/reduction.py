@@ -131,6 +131,11 @@ class ReductionPlan:
                 return d
         return None
 
+    def keeping(self, names: list[str] | tuple[str, ...]) -> "ReductionPlan":
+        """The plan without drops of the named columns, which later steps need whatever they hold."""
+        kept = lambda d: replace(d, action="keep", out_type=d.in_type) if d.dropped and d.column_name in names else d
+        return replace(self, decisions=tuple(map(kept, self.decisions)))
+
     def to_json(self) -> str:
         body = {
             "n_rows_profiled": self.n_rows_profiled,

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.jobs import modelling
+from tablewright.jobs import csv_tables, modelling
 from tablewright.operators import features as FE
 from tablewright.operators import profile as P
 from tablewright.operators import reduce as RD
@@ -126,3 +126,31 @@ def test_gaps_are_named(spark):
     with pytest.raises(Exception, match="continuous feature whole"):
         model.score(df.withColumn("whole", F.lit(math.nan)), "y").collect()
     assert FE.fit_role_model(df, "y", ["whole", "part"], [], gaps="mean").gaps == ["part"]
+
+
+def test_from_csv_to_scores(spark, tmp_out):
+    # Made-up records: a key the rules would drop as constant, gaps in a feature, and repeated records.
+    pick = random.Random(9)
+    lines = ["record_id,amount,kind,target"]
+    for i in range(600):
+        x = round(pick.gauss(0, 1) * 40) / 10
+        y = int(pick.random() < 1 / (1 + math.exp(-x)))
+        lines.append(f"{min(i, 1) if i else 1},{pick.choice([x, x, x, 'NA'])},{pick.choice(['a', 'b', ''])},{y}")
+    lines += lines[1:20]
+    with open(f"{tmp_out}/records.csv", "w") as f:
+        f.write("\n".join(lines) + "\n")
+    found = csv_tables.model_from_csv(spark, f"{tmp_out}/records.csv", f"{tmp_out}/work", "target", "record_id")
+    scores = found.scores.collect()
+    assert len(scores) == len(lines) - 1 and {r.record_id for r in scores} == {1}
+    assert found.model.gaps == ["amount"] and found.model.continuous == ["amount"]
+    assert {r["column"]: r.suggested_kind for r in found.roles.collect()}["kind"] == "categorical"
+    rows = [line.split(",") for line in lines[1:]]
+    amounts = np.array([float(r[1]) if r[1] != "NA" else np.nan for r in rows]).astype(np.float32).astype(float)
+    scaled = np.nan_to_num((amounts - np.nanmean(amounts)) / np.nanstd(amounts))
+    kinds = [r[2] or "OTHER" for r in rows]
+    x = np.column_stack([scaled, *[[float(k == v) for k in kinds] for v in sorted(set(kinds))]])
+    y = np.array([float(r[3]) for r in rows])
+    w = _newton(x, y)
+    want = np.sort(1 / (1 + np.exp(-(x @ w[:-1] + w[-1]))))
+    assert np.allclose(np.sort([r.probability for r in scores]), want, atol=1e-4)
+    assert math.isclose(np.mean([r.probability for r in scores]), y.mean(), abs_tol=1e-5)
