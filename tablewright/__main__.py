@@ -88,14 +88,14 @@ def main(argv: list[str] | None = None) -> int:
 
     if args.command == "profile":
         df = _read(spark, args.input, args.format)
-        prof = screened_profile(df) if args.screen else P.profile(df)
+        prof = screened_profile(df) if args.screen else P.profile(df, shorten=True)
         _emit(prof.stats.orderBy("position"), args.out)
     elif args.command == "roles":
         df = _read(spark, args.input, args.format)
-        _emit(R.summary_frame(R.role_frame(P.profile(df).stats, args.target)), args.out)
+        _emit(R.summary_frame(R.role_frame(P.profile(df, shorten=True).stats, args.target)), args.out)
     elif args.command == "reduce":
         df = spark.read.parquet(args.input)
-        prof = screened_profile(df) if args.screen else P.profile(df)
+        prof = screened_profile(df) if args.screen else P.profile(df, shorten=True)
         plan = RD.fit_plan(prof)
         if args.plan:
             plan.save(spark, args.plan)

@@ -78,7 +78,7 @@ def design_matrix_dummies(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fit_training_model(spark: SparkSession, tables_dir: str) -> FE.RoleModel:
     """Infer roles on the training rows and fit the scaled, one-hot logistic regression on all of them."""
     train = read_table(spark, tables_dir, "train_rows")
-    roles = R.infer_roles(P.profile(train), TARGET)
+    roles = R.infer_roles(P.profile(train, shorten=True), TARGET)
     return FE.fit_role_model(train, TARGET, roles.continuous, roles.categorical)
 
 
@@ -160,7 +160,7 @@ def sparse_feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cross_validate_wide_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """AUC and log-loss per fold of the logistic model that predicts ``y`` from the wide table's features."""
     wide = read_table(spark, tables_dir, "features_wide")
-    roles = R.infer_roles(P.profile(wide), WIDE_TARGET)
+    roles = R.infer_roles(P.profile(wide, shorten=True), WIDE_TARGET)
     used = wide.select("id", WIDE_TARGET, *[C.qcol(c) for c in (*roles.continuous, *roles.categorical)])
     return cross_validate(used, WIDE_TARGET, "id", roles.continuous, roles.categorical, work_path(spark, "cross_validation"))
 

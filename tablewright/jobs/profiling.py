@@ -34,7 +34,7 @@ def table_shape(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def features_profile(spark: SparkSession, tables_dir: str, table: str = "features_wide") -> P.TableProfile:
-    return P.profile(read_table(spark, tables_dir, table))
+    return P.profile(read_table(spark, tables_dir, table), shorten=True)
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

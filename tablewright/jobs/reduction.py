@@ -32,7 +32,7 @@ def _wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _stats(spark: SparkSession, tables_dir: str, columns: list[str] | None = None) -> DataFrame:
-    return P.profile(_wide(spark, tables_dir), columns).stats
+    return P.profile(_wide(spark, tables_dir), columns, shorten=True).stats
 
 
 def _text_columns(df: DataFrame) -> list[str]:
@@ -188,7 +188,7 @@ def write_encoded_categories(spark: SparkSession, tables_dir: str, out_path: str
 
 
 def _fit_default(spark: SparkSession, df: DataFrame) -> ReductionPlan:
-    return RD.fit_plan(P.profile(df), DEFAULT)
+    return RD.fit_plan(df, DEFAULT)
 
 
 def reduction_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -253,9 +253,9 @@ def parquet_write_parts(spark: SparkSession, tables_dir: str, max_rows: int = PA
 
 
 def parquet_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the wide table as one zstd (level 6) Parquet file; report the file's rows and bytes."""
+    """Write the wide table as zstd (level 6) Parquet, one file per Spark partition; report the files' rows and bytes."""
     out = work_path(spark, "parquet_write")
-    write_parquet(_wide(spark, tables_dir), out, single_file=True)
+    write_parquet(_wide(spark, tables_dir), out)
     return file_rows(spark, out)
 
 
@@ -275,7 +275,7 @@ def apply_plan_new_data(spark: SparkSession, tables_dir: str, on_overflow: str =
             lo, hi = RD._int_bounds(d.action)
             overflow = F.count(F.when(c.isNotNull() & ((c < F.lit(lo)) | (c > F.lit(hi))), F.lit(1)))
         if d is not None and d.action == "category":
-            other = F.count(F.when(~F.coalesce(c.isin(*d.kept_values), F.lit(False)), F.lit(1)))
+            other = F.count(F.when(~F.coalesce(c.isin(*d.kept_values) & (c != OTHER), F.lit(False)), F.lit(1)))
         exprs.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(out_type).alias("out_type"),
                               overflow.alias("n_overflow"), other.alias("n_other")))
     write_parquet(RD.apply_plan(score, plan, on_overflow), work_path(spark, "apply_plan_new_data"))
@@ -341,7 +341,15 @@ def roles_of_reduced(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature roles of the reduced wide table (target ``y``)."""
     result = reduce_features(spark, tables_dir)
     reduced = spark.read.parquet(result.path)
-    return R.summary_frame(R.role_frame(P.profile(reduced).stats, "y"))
+    return R.summary_frame(R.role_frame(P.profile(reduced, shorten=True).stats, "y"))
+
+
+def reduce_wide(df: DataFrame, out_path: str) -> DataFrame:
+    """One decision per column after reducing ``df``, with the number of values that a category column keeps and
+    the number of its rows written as OTHER.
+    """
+    plan = RD.reduce_table(df, out_path, DEFAULT).plan.to_frame(df.sparkSession)
+    return plan.select(*DECISION_COLUMNS, F.when(F.col("kept_values").isNotNull(), F.size("kept_values")).cast("bigint").alias("n_kept"), "n_other")
 
 
 def plan_history_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

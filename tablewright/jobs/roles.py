@@ -16,7 +16,7 @@ TARGET = "y"
 
 def _roles(spark: SparkSession, tables_dir: str, table: str = "features_wide", target: str | None = TARGET,
            settings: R.RoleSettings = R.RoleSettings()) -> DataFrame:
-    prof = P.profile(read_table(spark, tables_dir, table))
+    prof = P.profile(read_table(spark, tables_dir, table), shorten=True)
     return R.role_frame(prof.stats, target, settings)
 
 
@@ -88,7 +88,7 @@ def select_model_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def model_feature_rows(spark: SparkSession, tables_dir: str, target: str = TARGET) -> DataFrame:
     """The rows of the wide table restricted to the model's feature columns plus the target."""
     df = read_table(spark, tables_dir, "features_wide")
-    roles = R.infer_roles(P.profile(df), target)
+    roles = R.infer_roles(P.profile(df, shorten=True), target)
     return df.select(*[C.qcol(c) for c in roles.model_features()], C.qcol(target))
 
 

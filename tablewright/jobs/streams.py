@@ -34,7 +34,7 @@ def stream_value_counts(spark: SparkSession, landing_dir: str, work_dir: str, fi
 
 def stream_reduce_events(spark: SparkSession, landing_dir: str, work_dir: str, files_per_trigger: int = 2) -> DataFrame:
     """Fit the default plan on the landed events, then reduce the event stream continuously into Parquet."""
-    plan = fit_plan(P.profile(spark.read.parquet(landing_dir)), DEFAULT)
+    plan = fit_plan(spark.read.parquet(landing_dir), DEFAULT)
     plan.save(spark, f"{work_dir}/plan")
     sink, ckpt = f"{work_dir}/reduced", f"{work_dir}/checkpoint"
     S.run_reduce_stream(spark, plan, landing_dir, sink, ckpt, files_per_trigger).awaitTermination()

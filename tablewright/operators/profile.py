@@ -18,8 +18,9 @@ Slot encoding of the value table ``(pos, l, d, s, n)``:
 * integers, booleans, dates (days) and zoned timestamps (microseconds) -> ``l``;
 * floating values -> ``d``, with NaN as missing and ``-0.0`` as ``0.0``;
 * decimal values -> ``s`` as exact text, which tells large ids apart, and ``d`` for ranges;
-* text -> ``s``; timestamps without zone, arrays, maps and structs are compared by
-  their canonical text (``to_json`` for nested values) in ``s``.
+* text -> ``s``; timestamps without zone are compared by their text in ``s``, and
+  arrays, maps and structs by a digest of theirs, so that embeddings never travel as keys.
+  Long texts can be shortened to their beginning and a digest (see :func:`profile`).
 
 A row whose three slots are NULL is the "missing" value of its column.
 """
@@ -27,6 +28,7 @@ A row whose three slots are NULL is the "missing" value of its column.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -50,6 +52,23 @@ def _slot_of(info: C.ColumnInfo) -> str:
     return "decimal" if info.family == C.DECIMAL else "s"
 
 
+def _comparable_sql(value: str, data_type: T.DataType, depth: int = 0) -> str:
+    """SQL text of a nested value in which equal values have equal texts: no -0.0, and map entries in order."""
+    if isinstance(data_type, (T.FloatType, T.DoubleType)):
+        return f"({value} + CAST(0 AS {data_type.simpleString()}))"
+    if isinstance(data_type, T.ArrayType):
+        x = f"x{depth}"
+        return f"transform({value}, {x} -> {_comparable_sql(x, data_type.elementType, depth + 1)})"
+    if isinstance(data_type, T.StructType):
+        fields = ", ".join(f"{C.sql_string(f'f{i}')}, {_comparable_sql(f'{value}.{C.sql_ident(f.name)}', f.dataType, depth)}" for i, f in enumerate(data_type.fields))
+        return f"CASE WHEN {value} IS NOT NULL THEN named_struct({fields}) END" if fields else value
+    if isinstance(data_type, T.MapType):
+        x = f"x{depth}"
+        sides = [f"transform(map_{side}({value}), {x} -> {_comparable_sql(x, t, depth + 1)})" for side, t in (("keys", data_type.keyType), ("values", data_type.valueType))]
+        return f"array_sort(transform(arrays_zip({', '.join(sides)}), e -> to_json(e)))"
+    return value
+
+
 def _encode_sql(info: C.ColumnInfo, nan_is_null: bool = True) -> str:
     """SQL text of a column's present value in its comparable encoding (NULL when missing).
 
@@ -72,7 +91,7 @@ def _encode_sql(info: C.ColumnInfo, nan_is_null: bool = True) -> str:
     if info.family == C.STRING:
         return f"CAST({c} AS STRING)"
     if info.family == C.NESTED:
-        return f"CASE WHEN {c} IS NOT NULL THEN to_json({c}) END"
+        return f"CASE WHEN {c} IS NOT NULL THEN md5(to_json({_comparable_sql(c, dt)})) END"
     if isinstance(dt, T.BinaryType):
         return f"hex({c})"
     return f"CAST({c} AS STRING)"
@@ -108,8 +127,30 @@ def render_value(family_col: Column, type_col: Column) -> Column:
     )
 
 
+#: Bytes up to which a text is a key of its own, and characters that a shortened one keeps, so that its order stays.
+LONG_TEXT, KEPT_START = 256, 128
+#: What stands between the beginning and the digest of a shortened text.
+CUT = "\0"
+
+
+def shortened_sql(text: str) -> str:
+    """SQL text that replaces a long text by its beginning and a digest of the whole."""
+    return f"CASE WHEN octet_length({text}) > {LONG_TEXT} THEN concat(left({text}, {KEPT_START}), char(0), md5({text})) ELSE {text} END"
+
+
+def whole_texts(source: DataFrame, found: dict[str, list[str]]) -> dict[tuple[str, str], str]:
+    """The texts behind shortened ones: by column name and shortened text. Only columns that have any are read."""
+    parts = []
+    for name, texts in found.items():
+        if cut := [t for t in texts if CUT in t]:
+            c = C.sql_ident(name)
+            rows = source.select(F.lit(name).alias("name"), F.expr(shortened_sql(c)).alias("short"), C.qcol(name).alias("text"))
+            parts.append(rows.where(F.col("short").isin(cut)).groupBy("name", "short").agg(F.min("text").alias("text")))
+    return {(r.name, r.short): r.text for r in reduce(DataFrame.union, parts).collect()} if parts else {}
+
+
 def long_values(
-    df: DataFrame, infos: list[C.ColumnInfo], nan_is_null: bool = True, keys: dict[str, Column] | None = None
+    df: DataFrame, infos: list[C.ColumnInfo], nan_is_null: bool = True, keys: dict[str, Column] | None = None, shorten: bool = False
 ) -> DataFrame:
     """Every cell of the listed columns as a row ``(keys..., pos, l, d, s)``, before any counting."""
     keys = keys or {}
@@ -123,7 +164,8 @@ def long_values(
         if not group:
             continue
         positions = F.expr("array(" + ", ".join(str(i.position) for i in group) + ")")
-        values = F.expr("array(" + ", ".join(f"CAST({_encode_sql(i, nan_is_null)} AS {spark_type})" for i in group) + ")")
+        encoded = [shortened_sql(_encode_sql(i)) if shorten and i.family == C.STRING else _encode_sql(i, nan_is_null) for i in group]
+        values = F.expr("array(" + ", ".join(f"CAST({e} AS {spark_type})" for e in encoded) + ")")
         exploded = df.select(*[e.alias(k) for k, e in keys.items()], F.posexplode(values).alias("i", "v"))
         slots = {name: F.lit(None).cast(t) for name, t in (("l", "bigint"), ("d", "double"), ("s", "string"))}
         if slot == "decimal":
@@ -146,16 +188,16 @@ def long_values(
 
 
 def value_table(
-    df: DataFrame, infos: list[C.ColumnInfo], nan_is_null: bool = True, keys: dict[str, Column] | None = None
+    df: DataFrame, infos: list[C.ColumnInfo], nan_is_null: bool = True, keys: dict[str, Column] | None = None, shorten: bool = False
 ) -> DataFrame:
     """Frequency of every value of every listed column, missing kept as a value.
 
     Returns ``(pos, l, d, s, n)``; see the module docstring for the slot encoding.
     ``keys`` (name -> expression) adds grouping columns in front, e.g. a batch date,
-    giving one value table per key in the same pass.
+    giving one value table per key in the same pass. ``shorten`` cuts long texts (see :func:`shortened_sql`).
     """
     keys = keys or {}
-    longs = long_values(df, infos, nan_is_null, keys)
+    longs = long_values(df, infos, nan_is_null, keys, shorten)
     return longs.groupBy(*[F.col(f"`{k}`") for k in keys], "pos", "l", "d", "s").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -322,6 +364,8 @@ class TableProfile:
     stats: DataFrame
     #: The settings whose decisions a screened profile supports; None if all columns are counted exactly.
     screened_for: ReductionSettings | None = None
+    #: Where the texts behind shortened values can be found; None if texts are whole.
+    source: DataFrame | None = None
 
     def persisted(self) -> "_Persisted":
         return _Persisted(self)
@@ -345,11 +389,16 @@ class _Persisted:
         self.profile.values.unpersist()
 
 
-def profile(df: DataFrame, columns: list[str] | None = None, nan_is_null: bool = True) -> TableProfile:
-    """Profile ``df`` (or the named columns): value table and per-column statistics."""
+def profile(df: DataFrame, columns: list[str] | None = None, nan_is_null: bool = True, shorten: bool = False) -> TableProfile:
+    """Profile ``df`` (or the named columns): value table and per-column statistics.
+
+    With ``shorten``, long texts travel as their beginning and a digest. All statistics stay the same;
+    the texts of kept categories are looked up when a plan is fitted. Values that are equally
+    frequent and begin with the same 128 characters then rank in order of their digests.
+    """
     infos = C.columns_of(df, columns)
-    values = value_table(df, infos, nan_is_null=nan_is_null)
-    return TableProfile(infos, values, stats_from_values(values, infos))
+    values = value_table(df, infos, nan_is_null=nan_is_null, shorten=shorten)
+    return TableProfile(infos, values, stats_from_values(values, infos), source=df if shorten else None)
 
 
 def top_values(values: DataFrame, positions: list[int] | None = None, k: int = 500, min_count: int = 50) -> DataFrame:

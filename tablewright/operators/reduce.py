@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions import columns as C
 from tablewright.functions.tokens import BOOL_FALSE, BOOL_FALSE_CI, BOOL_TRUE, BOOL_TRUE_CI, OTHER
-from tablewright.operators.profile import TableProfile, profile, running_stats, top_values
+from tablewright.operators.profile import TableProfile, profile, running_stats, top_values, whole_texts
 from tablewright.plans.reduction import (
     DEFAULT,
     INTEGER_TYPES,
@@ -168,7 +168,7 @@ def fit_plan(
     since columns without exact counts could be decided wrongly.
     """
     if isinstance(prof, DataFrame):
-        prof = profile(prof)
+        prof = profile(prof, shorten=True)
     if prof.screened_for is not None and _thresholds(prof.screened_for) != _thresholds(settings):
         raise ValueError("the profile was screened for other thresholds: pass these settings to screened_profile")
     with prof.persisted():
@@ -178,6 +178,10 @@ def fit_plan(
         if categories:
             for r in top_values(prof.values, categories, settings.top_k, settings.min_count).collect():
                 kept[r.pos].append((r.value, r.n))
+            if prof.source is not None:
+                names = {r.position: r.column_name for r in rows}
+                texts = whole_texts(prof.source, {names[p]: [v for v, _ in found] for p, found in kept.items()})
+                kept = {p: [(texts.get((names[p], v), v), n) for v, n in found] for p, found in kept.items()}
     n_rows = max((r.n_rows for r in rows), default=0)
     decisions = []
     for r in sorted(rows, key=lambda r: r.position):
@@ -186,7 +190,7 @@ def fit_plan(
         if r.action == "category":
             values = kept[r.position]
             kv = tuple(sorted(v for v, _ in values))
-            n_other = int(r.n_rows - sum(c for _, c in values))
+            n_other = int(r.n_rows - sum(c for v, c in values if v != OTHER))
         decisions.append(
             ColumnDecision(
                 column_name=r.column_name,
@@ -281,6 +285,36 @@ def column_metadata(d: ColumnDecision) -> dict:
     return meta
 
 
+#: Kept values that a plan may have in all before they are looked up instead of being written into the query.
+MOST_LITERALS = 20_000
+#: The column that holds all looked-up categories of a row for a moment.
+LOOKED_UP = "__tablewright_categories"
+
+
+def _bucketed(df: DataFrame, decisions: dict[str, ColumnDecision]) -> tuple[DataFrame, dict[str, Column]]:
+    """For plans with very many kept values: ``df`` with its category columns looked up, and where each of them is.
+
+    A query can't hold hundreds of thousands of literals. The kept values, at most ``top_k`` per column,
+    are sent to the workers once, and each column is compared with its own in whole Arrow batches.
+    """
+    kept = {f.name: decisions[f.name].kept_values for f in df.schema.fields if f.name in decisions and decisions[f.name].action == "category"}
+    if sum(map(len, kept.values())) <= MOST_LITERALS:
+        return df, {}
+    lookup = df.sparkSession.sparkContext.broadcast(list(kept.values()))
+
+    def bucket(rows):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        columns = [pc.if_else(pc.is_in(column, value_set=pa.array(values, column.type)), column, OTHER) for column, values in zip(rows.flatten(), lookup.value)]
+        return pa.StructArray.from_arrays(columns, names)
+
+    names = [f"c{i}" for i in range(len(kept))]
+    found = F.arrow_udf(bucket, ", ".join(f"{n} string" for n in names))
+    df = df.withColumn(LOOKED_UP, found(F.struct(*[C.qcol(c).cast("string") for c in kept])))
+    return df, {c: F.col(f"{LOOKED_UP}.{n}") for c, n in zip(kept, names)}
+
+
 def apply_plan(df: DataFrame, plan: ReductionPlan, on_overflow: str = "error") -> DataFrame:
     """Apply ``plan`` to ``df`` in one projection, keeping every row and the column order.
 
@@ -293,7 +327,10 @@ def apply_plan(df: DataFrame, plan: ReductionPlan, on_overflow: str = "error") -
         raise ValueError("on_overflow must be 'error', 'null' or 'keep'")
     exprs = []
     decisions = {d.column_name: d for d in plan.decisions}
+    df, bucketed = _bucketed(df, decisions)
     for field in df.schema.fields:
+        if field.name == LOOKED_UP:
+            continue
         c = C.qcol(field.name)
         d = decisions.get(field.name)
         if d is None:
@@ -301,7 +338,9 @@ def apply_plan(df: DataFrame, plan: ReductionPlan, on_overflow: str = "error") -
             continue
         if d.dropped:
             continue
-        value = F.expr(column_sql(d, on_overflow, plan.settings.booleans))
+        value = bucketed.get(field.name)
+        if value is None:
+            value = F.expr(column_sql(d, on_overflow, plan.settings.booleans))
         meta = column_metadata(d)
         exprs.append(value.alias(field.name, metadata=meta) if meta else value.alias(field.name))
     if not exprs:
@@ -378,7 +417,7 @@ def reduce_table(
     from tablewright.sources.parquet import bytes_on_disk, file_rows, write_parquet
 
     if plan is None:
-        plan = fit_plan(prof if prof is not None else profile(df), settings, sample_stats)
+        plan = fit_plan(prof if prof is not None else profile(df, shorten=True), settings, sample_stats)
     reduced = apply_plan(df, plan, on_overflow)
     write_parquet(
         reduced,

@@ -54,13 +54,5 @@ def file_rows(spark: SparkSession, path: str) -> DataFrame:
 
 
 def bytes_on_disk(spark: SparkSession, path: str) -> int:
-    """Total bytes of the data files read from ``path`` (any Spark file source)."""
-    df = spark.read.parquet(path)
-    row = (
-        df.select(F.col("_metadata.file_path").alias("p"), F.col("_metadata.file_size").alias("size"))
-        .groupBy("p")
-        .agg(F.max("size").alias("size"))
-        .agg(F.sum("size").alias("total"))
-        .collect()[0]
-    )
-    return int(row.total or 0)
+    """Total bytes of the data files at ``path``, of any format; the files are listed, not read."""
+    return int(spark.read.format("binaryFile").load(path).agg(F.sum("length")).first()[0] or 0)

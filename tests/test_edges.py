@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -205,3 +206,21 @@ def test_other_types_profile_and_roles(spark):
     plan = RD.fit_plan(P.profile(df), NO_DROPS)
     assert plan.decision("m").action == "keep" and plan.decision("d").action == "keep"
     assert RD.apply_plan(df, plan).count() == 3
+
+
+def test_nested_values_are_compared_by_value(spark):
+    schema = "a array<double>, s struct<x: float, y: array<double>>, m map<string, double>"
+    rows = [([0.0], (0.0, [1.0, -0.0]), {"p": 0.0, "q": 1.0}), ([-0.0], (-0.0, [1.0, 0.0]), {"q": 1.0, "p": -0.0}), ([None], (None, None), {}), (None, None, None)]
+    stats = {r.column_name: r for r in P.profile(spark.createDataFrame(rows, schema)).stats.collect()}
+    assert {c: (r.n_distinct, r.n_missing, r.mode_count) for c, r in stats.items()} == {c: (2, 1, 2) for c in "asm"}
+
+
+def test_long_texts_travel_as_digests(spark):
+    long = ["é" * 200 + "a", "é" * 200 + "b", "z" * 256, "z" * 257]
+    df = spark.createDataFrame([(v,) for v in long for _ in range(60)] + [("rare" * 100,)], "t string")
+    prof = P.profile(df, shorten=True)
+    assert max(len(r.s.encode()) for r in prof.values.collect()) <= 2 * 128 + 33
+    assert prof.stats.first() == P.profile(df).stats.first()
+    settings = replace(DEFAULT, low_card_fraction=0.5)
+    plan = RD.fit_plan(prof, settings)
+    assert plan == RD.fit_plan(P.profile(df), settings) and plan.decisions[0].kept_values == tuple(sorted(long))

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tablewright.operators import profile as P
 from tablewright.operators import reduce as RD
-from tablewright.plans.reduction import DEFAULT
+from tablewright.plans.reduction import DEFAULT, ColumnDecision, ReductionPlan
 
 
 def _wide(spark, width):
@@ -97,3 +99,22 @@ def test_simple_statistics_shuffle_one_row_per_column(spark, sf0001, tmp_out):
     for frame in frames:
         keys = re.findall(r"hashpartitioning\(([^)]*)\)", frame._jdf.queryExecution().executedPlan().toString())
         assert keys and all(re.fullmatch(r"(pos|position)#\d+, \d+", k) for k in keys), keys
+
+
+def test_plans_with_hundreds_of_thousands_of_kept_values(spark, monkeypatch):
+    pick = random.Random(3)
+    names, kept = [f"c {i}" for i in range(1_400)], tuple(sorted(f"value {i}" for i in range(500)))
+    rows = [tuple(pick.choice([None, "OTHER", "rare", *kept]) for _ in names) for _ in range(40)]
+    df = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in names)).withColumn("n", F.lit(5))
+    decisions = [ColumnDecision(c, i, "string", "category", "string", kept_values=kept, n_other=1) for i, c in enumerate(names)]
+    plan = ReductionPlan((*decisions, ColumnDecision("n", 1_400, "int", "tinyint", "tinyint")), 40)
+    reduced = RD.apply_plan(df, plan)
+    want = [tuple(v if v in set(kept) else "OTHER" for v in r) + (5,) for r in rows]
+    assert sorted(map(tuple, reduced.collect())) == sorted(want)
+    assert reduced.columns == [*names, "n"] and reduced.schema["c 7"].metadata["tablewright.kind"] == "category"
+    assert reduced._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    few = ReductionPlan((*decisions[:3], plan.decisions[-1]), 40)
+    small = df.select(*[f"`{c}`" for c in names[:3]], "n")
+    literal = RD.apply_plan(small, few).collect()
+    monkeypatch.setattr(RD, "MOST_LITERALS", 0)
+    assert sorted(RD.apply_plan(small, few).collect()) == sorted(literal)
