@@ -290,7 +290,8 @@ def links_within(regions: DataFrame, sets: DataFrame, least: float, folder: str)
     sets.join(F.broadcast(regions) if small_table else regions, "point").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     sizes = regions.groupBy("pivot").agg(F.count("*").alias("size"))
-    large = sizes.where(F.col("size") > REGION_POINTS)
+    # One row per REGION_POINTS rows at most, so the table can be sent to all tasks and the sets stay where they are.
+    large = F.broadcast(sizes.where(F.col("size") > REGION_POINTS))
 
     def compare(table: pa.Table) -> pa.Table:
         points, first = np.unique(table.column("point").to_numpy(), return_index=True)
