@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tablewright.session import work_path
 
 FANOUT = 8
-#: Levels of the tree that one task builds, and the leaves of such a block.
-BLOCK_LEVELS = 4
+#: Levels of the tree that one task builds at once, and the leaves of such a block. Their proofs take about 3 KB each.
+BLOCK_LEVELS = 3
 BLOCK = FANOUT ** BLOCK_LEVELS
 #: One step up: the digests left and right of a node among those that are hashed together.
 STEPS = "array<struct<before: string, after: string>>"

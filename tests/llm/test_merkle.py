@@ -50,7 +50,7 @@ def expected(rows, names) -> dict:
 NAMES = ["doc_id", "source", "lang", "n_chars", "text"]
 
 
-@pytest.mark.parametrize("block_levels", [4, 1])
+@pytest.mark.parametrize("block_levels", [3, 1])
 @pytest.mark.parametrize("counts", [{"a": 700, None: 9, "b": 1, "é": 73, "": 8}, {"a": 1}, {"a": 65, "b": 64}])
 def test_tree_equals_plain_python(spark, monkeypatch, block_levels, counts):
     monkeypatch.setattr(merkle, "BLOCK_LEVELS", block_levels)
