@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.jaccard_join import REGION_POINTS, connected, links_within, point_of
+from tablewright.llm.jaccard_join import BROADCAST_ROWS, REGION_POINTS, connected, links_within, point_of
 from tablewright.llm.shingles import shingle_sets
 from tablewright.llm.tokens import as_bytes, release_memory
 from tablewright.session import work_path
@@ -103,13 +103,15 @@ def _nodes(points: DataFrame, trees: int, branches: int, folder: str) -> DataFra
         sizes = spark.read.parquet(f"{folder}/sizes{level}")
         finished.append(rows.join(sizes.where("stops").select("path", "pivot"), "path").select("pivot", "point"))
         large = sizes.where("not stops").select("path", "n")
-        if large.isEmpty():
+        branching = large.agg(F.sum("n")).first()[0]
+        if not branching:
             return reduce(DataFrame.union, finished).distinct()
         # The path chooses neighbouring tokens from those that no root uses.
         chosen = F.explode(F.sequence(F.lit(0), F.lit(branches - 1))).alias("branch")
-        rows = rows.drop("parent").join(large, "path").select("path", "point", "n", chosen)
+        rows = rows.drop("parent").join(F.broadcast(large), "path").select("path", "point", "n")  # NODE_POINTS rows share one of these
+        rows = F.broadcast(rows) if branching <= BROADCAST_ROWS else rows  # then the tokens stay where they are
         place = F.pmod(F.xxhash64("path") + F.col("branch"), F.lit(INNER_TOKENS)).cast("int") + trees
-        rows = rows.join(points.select("point", "tokens"), "point")
+        rows = rows.join(points.select("point", "tokens"), "point").select("*", chosen)
         rows = rows.select(F.xxhash64("path", place, F.get("tokens", place)).alias("path"), "point", F.col("n").alias("parent"))
         level += 1
 
