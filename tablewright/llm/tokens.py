@@ -19,7 +19,7 @@ import pyarrow
 from pyspark.sql import SparkSession
 
 #: Words after which a worker's memo is set aside for a new one, and the longest word worth keeping. Only speed depends on them.
-MEMO_WORDS, MEMO_BYTES = 300_000, 48
+MEMO_WORDS, MEMO_BYTES = 600_000, 48
 #: Texts in one batch from Spark.
 TEXTS_AT_ONCE = 1_000
 #: Bytes of text handled at once.
@@ -52,6 +52,7 @@ class TextEncoder:
         self.memo: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}  # the memo before; words still in use move on from it
         added = list(self.tokenizer.get_added_tokens_decoder().values())
+        self.added = [t.content.encode().lower() for t in added]
         plain = not any(t.lstrip or t.rstrip or t.content.isalpha() or t.content.split() != [t.content] for t in added)
         self.words_apart = plain and self._same(PROBE, PROBE.split())
         self.stops_apart = self.words_apart and self._same("probe. Probe,", ["probe", ".", "Probe", ","])
@@ -77,27 +78,22 @@ class TextEncoder:
             yield from map(ids.__getitem__, map(slice, cut[:-1], cut[1:]))
 
     def _learn(self, words: set[bytes]) -> None:
-        """Puts words into the memo. Those that differ by case or a stop at the end share one encoding."""
+        """Puts words into the memo. Those that differ only by a stop at the end share one encoding."""
         memo, earlier = self.memo, self.earlier
         if earlier:
-            memo.update([(word, earlier[word]) for word in words if word in earlier])
-            words = words - memo.keys()
-        stems, plain, stopped = set(), [], []
-        for word in words:
-            if self.stops_apart and word[-1] in b".," and word[-2:-1].isalpha():
-                stem = word[:-1].lower() if self.any_case and word[:-1].isalpha() else word[:-1]
-                stopped.append((word, stem, word[-1:]))
-                stems.add(stem)
-            elif self.any_case and word.isalpha():
-                stem = word.lower()
-                plain.append((word, stem))
-                stems.add(stem)
-            else:
-                stems.add(word)
-        stems = list(stems.union(b".,"[i:i + 1] for i in range(2)) - memo.keys())
-        memo.update(zip(stems, self._encode_words(stems)))
-        memo.update([(word, memo[stem]) for word, stem in plain])
-        memo.update([(word, memo[stem] + memo[stop]) for word, stem, stop in stopped])
+            kept = words.intersection(earlier)
+            memo.update(zip(kept, map(earlier.__getitem__, kept)))
+            words = words.difference(kept)
+        stopped = [word for word in words if word[-1] in b".," and word[-2:-1].isalpha()] if self.stops_apart else []
+        stems = [word[:-1] for word in stopped]
+        new = list(words.difference(stopped).union(stems, [b".", b","]).difference(memo))
+        memo.update(zip(new, self._encode_words(new)))
+        memo.update([(word, memo[stem] + memo[word[-1:]]) for word, stem in zip(stopped, stems)])
+
+    def _one_case(self, text: bytes) -> bytes:
+        """The text in lower case if that changes no id: added tokens may be matched by their exact letters."""
+        lower = text.lower()
+        return text if any(token in lower for token in self.added) else lower
 
     def vocabulary_size(self) -> int:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
@@ -109,16 +105,16 @@ class TextEncoder:
                 for text in part:
                     yield from self._encode([text.decode("utf-8", "replace")])
                 continue
-            split = [text.split() for text in part]
+            split = [text.split() for text in (map(self._one_case, part) if self.any_case else part)]
             words = set().union(*split)
-            if len(self.memo) + len(words) > MEMO_WORDS:
-                self.memo, self.earlier = {}, self.memo
-            self._learn(words - self.memo.keys())
+            new = words.difference(self.memo)
+            if len(self.memo) + len(new) > MEMO_WORDS:
+                self.memo, self.earlier, new = {}, self.memo, words
+            self._learn(new)
             for text in split:
                 yield b"".join(map(self.memo.__getitem__, text))
-            for word in words:
-                if len(word) > MEMO_BYTES:
-                    self.memo.pop(word)
+            for word in [word for word in new if len(word) > MEMO_BYTES]:
+                self.memo.pop(word)
 
 
 def modest_batches(spark: SparkSession) -> None:

@@ -119,3 +119,9 @@ def test_token_files_round_trip(odd_docs, no_docs, tmp_out):
         assert reader.ids(a, b).tolist() == everything[a:b].tolist()
     assert token_files.read_token_files(token_files.write_token_files(no_docs, tmp_out + "/b", vocabulary())).count() == 0
     assert zlib.crc32(everything.astype("<u4").tobytes()) != 0
+
+
+def test_capital_letters_keep_their_ids_beside_added_tokens():
+    texts = ["Plain Words. AND capitals, È", "<|endoftext|> Some WORDS", "<|EndOfText|> Some WORDS", "x<|ENDOFTEXT|>.", "", " . , .. ,. A. 3. É."]
+    got = text_encoder(vocabulary("word_bpe_49k.json")).ids([t.encode() for t in texts])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == library_ids(texts)
