@@ -115,7 +115,9 @@ def score_quality(docs: DataFrame, model: QualityModel, host: Column, path: Colu
         return pa.array(model.probability(as_bytes(texts)), pa.float64())
 
     spark, part = docs.sparkSession, lambda c: F.coalesce(c.cast("string"), F.lit(""))
-    judged = docs.withColumn("__place", F.struct(part(host).alias("host"), part(path).alias("path"))).withColumn("__p", judge(F.col(text_col)))
+    # Never NULL: Spark would otherwise look for NULLs first and judge every text twice.
+    evidence = F.coalesce(judge(F.col(text_col)), F.lit(0.0))
+    judged = docs.withColumn("__place", F.struct(part(host).alias("host"), part(path).alias("path"))).withColumn("__p", evidence)
     sums = work_path(spark, "site_quality")
     judged.groupBy("__place").agg(F.count("*").alias("n"), F.sum("__p").alias("good")).write.parquet(sums)
     paths = spark.read.parquet(sums)

@@ -126,8 +126,12 @@ def modest_batches(spark: SparkSession) -> None:
         spark.conf.set(setting, str(TEXTS_AT_ONCE))
 
 
+_in_use: dict[str, object] = {}
+
+
 def release_memory() -> None:
-    """Gives memory that is no longer used back to the system; idle workers would keep it otherwise."""
+    """Drops what is kept for later tasks and gives free memory back to the system; idle workers would hold it otherwise."""
+    _in_use.clear()
     gc.collect()
     pyarrow.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
@@ -135,15 +139,11 @@ def release_memory() -> None:
         trim(0)
 
 
-_in_use: dict[str, object] = {}
-
-
 def kept_in_worker(name: str, make: Callable[[], object]):
     """What ``make`` returns, kept for the worker's next tasks. Only the latest is kept, so
     that workers which serve one operator after another don't hold the memos of all.
     """
     if name not in _in_use:
-        _in_use.clear()
         release_memory()
         _in_use[name] = make()
     return _in_use[name]

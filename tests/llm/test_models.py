@@ -138,3 +138,11 @@ def test_word_is_masked_and_probabilities_add_up():
     within = np.bincount(model.class_of, np.exp(model.within.astype(float)), pseudo_likelihood.CLASSES)
     assert np.allclose(within[np.unique(model.class_of)], 1, atol=1e-3)
     assert np.allclose((classes[:, model.class_of] * np.exp(model.within)).sum(1), 1, atol=1e-3)
+
+
+def test_each_text_is_judged_once(spark):
+    texts = [("good words in a row %d" % i, i % 2) for i in range(20)]
+    model = site_quality.fit_quality_model([t.encode() for t, _ in texts], [g == 0 for _, g in texts])
+    docs = spark.createDataFrame([(i, t, "a", "b") for i, (t, _) in enumerate(texts)], "doc_id long, text string, source string, lang string")
+    kept = site_quality.score_quality(docs, model, F.col("source"), F.col("lang")).where("site_quality.kept").select(docs.columns)
+    assert kept._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
