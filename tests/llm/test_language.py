@@ -36,7 +36,7 @@ def test_held_out_texts_and_odd_ones(spark, odd_docs, no_docs):
     pick = random.Random(1)
     texts = [(i, lang, invented_text(pick, lang)) for i in range(100) for lang in ("xa", "xb", "xc")]
     rows = spark.createDataFrame([*texts, (500, None, "no label"), (501, "xa", None)], "doc_id long, lang string, text string")
-    model = language.fit_language_model(rows.where("doc_id % 3 != 1"), F.col("text"), F.col("lang"), 40)
+    model = language.fit_language_model(rows.where("doc_id % 3 != 1"), F.col("text"), F.col("lang"))
     assert model.languages == ["xa", "xb", "xc"]
     found = rows.where("doc_id % 3 = 1").select("lang", language.predict_language(F.col("text"), model).alias("p")).collect()
     assert len(found) == 99 and all(r.lang == r.p.lang and 0.5 < r.p.score <= 1 for r in found)
@@ -46,3 +46,15 @@ def test_held_out_texts_and_odd_ones(spark, odd_docs, no_docs):
         assert (r.p.lang == "und") == unknown and (r.p.score == 0) == unknown
     nothing = language.fit_language_model(no_docs, F.col("text"), F.col("lang"))
     assert {r.p.lang for r in odd_docs.select(language.predict_language(F.col("text"), nothing).alias("p")).collect()} == {"und"}
+
+
+def test_every_labelled_text_is_learnt_from(spark):
+    """Each of eight alphabets occurs in a single one of many texts (all of them made up for this test)."""
+    pick = random.Random(2)
+    alphabets = [0x3B1, 0x430, 0x561, 0x5D0, 0x628, 0x915, 0xE01, 0x10D0]
+    text = lambda first: " ".join("".join(chr(first + pick.randrange(16)) for _ in range(pick.randrange(2, 6))) for _ in range(60))
+    common = [(lang, invented_text(pick, lang)) for _ in range(500) for lang in ("xa", "xb")]
+    rare = [("xa" if i % 2 else "xb", text(first)) for i, first in enumerate(alphabets)]
+    model = language.fit_language_model(spark.createDataFrame(common + rare, "lang string, text string"), F.col("text"), F.col("lang"))
+    new = spark.createDataFrame([("xa" if i % 2 else "xb", text(first)) for i, first in enumerate(alphabets)], "lang string, text string")
+    assert all(r.lang == r.found for r in new.select("lang", language.predict_language(F.col("text"), model)["lang"].alias("found")).collect())
