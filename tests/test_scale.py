@@ -118,3 +118,12 @@ def test_plans_with_hundreds_of_thousands_of_kept_values(spark, monkeypatch):
     literal = RD.apply_plan(small, few).collect()
     monkeypatch.setattr(RD, "MOST_LITERALS", 0)
     assert sorted(RD.apply_plan(small, few).collect()) == sorted(literal)
+
+
+def test_wide_lookups_take_fewer_rows_at_once(spark, monkeypatch):
+    monkeypatch.setattr(RD, "MOST_LITERALS", 0)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "10000")
+    names = [f"c{i}" for i in range(500)]
+    plan = ReductionPlan(tuple(ColumnDecision(c, i, "string", "category", "string", kept_values=("a",), n_other=0) for i, c in enumerate(names)), 1)
+    RD.apply_plan(spark.range(1).selectExpr(*[f"'a' AS {c}" for c in names]), plan)
+    assert int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) * len(names) <= 500_000
