@@ -33,7 +33,9 @@ CLASSES = OWN_CLASS + SHARED
 SIDE, HIDDEN = 2, 16
 OFFSETS = [*range(-SIDE, 0), *range(1, SIDE + 1)]
 #: Words scored at once; keeps the probabilities of a batch in the processor's cache.
-BATCH = 2048
+BATCH = 512
+#: Logits up to this size need no shift before they are exponentiated in single precision.
+LARGEST_LOGIT = 80
 #: Distinct words counted in a worker before the counts are handed to Spark.
 COUNTED_AT_ONCE = 200_000
 
@@ -68,24 +70,29 @@ class WindowModel:
     rare: float
     counts: str = ""
 
-    def parts(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Input weights by offset and class (the last class stands for the edge of a text), output weights, constants."""
-        a, b = len(OFFSETS) * (CLASSES + 1) * HIDDEN, HIDDEN * CLASSES
-        return self.weights[:a].reshape(len(OFFSETS), CLASSES + 1, HIDDEN), self.weights[a:a + b].reshape(HIDDEN, CLASSES), self.weights[a + b:]
+    def parts(self) -> tuple[np.ndarray, np.ndarray]:
+        """Input weights, a row per offset and class (the last class stands for the edge of a text), and output weights, the constants last."""
+        inputs = len(OFFSETS) * (CLASSES + 1) * HIDDEN
+        return self.weights[:inputs].reshape(-1, HIDDEN), self.weights[inputs:].reshape(HIDDEN + 1, CLASSES)
 
     def windows(self, words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The class of every word, and those of its neighbours (offset by word)."""
+        """The class of every word, and the rows of input weights for its neighbours (offset by word)."""
         places = np.arange(len(words)) + SIDE * np.repeat(np.arange(1, len(sizes) + 1), sizes)
         padded = np.full(len(words) + SIDE * (len(sizes) + 1), CLASSES)
         padded[places] = own = self.class_of[words]
-        return own, np.stack([padded[places + o] for o in OFFSETS])
-
-    def logits(self, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hidden layer and the classes' logits (the largest is 0), from the neighbours alone."""
-        inputs, output, constant = self.parts()
-        hidden = np.tanh(sum(table[c] for table, c in zip(inputs, around)))
-        logits = hidden @ output + constant
-        logits -= logits.max(1, keepdims=True)
+        return own, np.stack([padded[places + o] + i * (CLASSES + 1) for i, o in enumerate(OFFSETS)])
+
+    def logits(self, around: np.ndarray, room: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """The hidden layer, with a last column of ones for the constants, and the classes' logits, from the neighbours alone.
+
+        The logits are written into ``room`` if it is given; new memory for every block costs more than the product.
+        """
+        inputs, output = self.parts()
+        hidden = np.ones((around.shape[1], HIDDEN + 1), np.float32)
+        np.tanh(inputs.take(around, 0).sum(0), out=hidden[:, :-1])
+        logits = np.matmul(hidden, output, out=None if room is None else room[:len(hidden)])
+        if np.abs(output).sum(0).max() > LARGEST_LOGIT:
+            logits -= logits.max(1, keepdims=True)
         return hidden, logits
 
     def score(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[bytes]]:
@@ -93,6 +100,7 @@ class WindowModel:
         and the word wherever a word isn't known: its probability within its class is still to be added.
         """
         counts, sums, owners, rare, before = [np.zeros(0, np.int64)], [np.zeros(0)], [np.zeros(0, np.int64)], [], 0
+        room, ones = np.empty((BATCH, CLASSES), np.float32), np.ones(CLASSES, np.float32)
         for part in slices(texts):
             found, sizes = words_of(part)
             words = self.places.of(found)
@@ -100,8 +108,9 @@ class WindowModel:
             logs = self.within[words].astype(np.float64)
             for first in range(0, len(words), BATCH):
                 block = slice(first, first + BATCH)
-                logits = self.logits(around[:, block])[1]
-                logs[block] += logits[np.arange(len(logits)), own[block]] - np.log(np.exp(logits).sum(1))
+                logits = self.logits(around[:, block], room)[1]
+                logs[block] += logits[np.arange(len(logits)), own[block]]
+                logs[block] -= np.log(np.exp(logits, out=logits) @ ones)
             total = np.concatenate([[0.0], np.cumsum(logs)])
             ends = np.cumsum(sizes)
             counts.append(sizes)
@@ -115,19 +124,25 @@ class WindowModel:
     def train(self, words: np.ndarray, sizes: np.ndarray, rate: float) -> None:
         """One pass of gradient steps over the words, in an order fixed by their number."""
         own, around = self.windows(words, sizes)
-        inputs, output, constant = self.parts()
+        inputs, output = self.parts()
+        cells, places = inputs.reshape(-1), np.arange(inputs.size).reshape(inputs.shape)
+        room, ones = np.empty((256, CLASSES), np.float32), np.ones(CLASSES, np.float32)
+        around = np.ascontiguousarray(around.T)  # a word's neighbours side by side, as words are taken in random order
         order = np.random.default_rng(len(words)).permutation(len(words))
         for first in range(0, len(order), 256):
             block = order[first:first + 256]
-            hidden, error = self.logits(around[:, block])
+            near = np.ascontiguousarray(around.take(block, 0).T)
+            hidden, error = self.logits(near, room)
             np.exp(error, out=error)
-            error /= error.sum(1, keepdims=True)
-            error[np.arange(len(block)), own[block]] -= 1
-            back = (error @ output.T) * (1 - hidden ** 2)
-            output -= rate / 16 * hidden.T @ error / 16
-            constant -= rate * error.mean(0)
-            for table, c in zip(inputs, around[:, block]):
-                np.subtract.at(table, c, rate / 16 * back)
+            total = error @ ones
+            error[np.arange(len(block)), own[block]] -= total
+            total = total[:, None]
+            # The errors are still to be divided by the totals, which is done on the narrow side of each product.
+            back = (error @ output[:-1].T) * ((1 - hidden[:, :-1] ** 2) * (rate / 16 / total))
+            change = (hidden / total).T @ error
+            output[:-1] -= rate / 256 * change[:-1]
+            output[-1] -= rate / len(block) * change[-1]
+            np.subtract.at(cells, places.take(near, 0).ravel(), np.concatenate([back.ravel()] * len(near)))
 
 
 def count_words(docs: DataFrame, text_col: str) -> str:

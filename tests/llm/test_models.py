@@ -140,6 +140,26 @@ def test_word_is_masked_and_probabilities_add_up():
     assert np.allclose((classes[:, model.class_of] * np.exp(model.within)).sum(1), 1, atol=1e-3)
 
 
+def test_training_follows_the_gradient_in_reused_memory():
+    pick = np.random.default_rng(1)
+    words, sizes = pick.integers(0, 300, 200), np.array([120, 0, 80])
+    model = pseudo_likelihood.first_model({b"w%d" % i: 300 - i for i in range(300)})
+    own, around = model.windows(words, sizes)
+    room = np.empty((256, pseudo_likelihood.CLASSES), np.float32)
+    hidden, logits = model.logits(around, room)
+    assert np.shares_memory(logits, room)
+    inputs, output = (part.astype(float) for part in model.parts())
+    error = np.exp(logits.astype(float))
+    error = error / error.sum(1, keepdims=True) - np.eye(pseudo_likelihood.CLASSES)[own]
+    back = (error @ output[:-1].T) * (1 - hidden[:, :-1].astype(float) ** 2)
+    output[:-1] -= 0.5 / 256 * hidden[:, :-1].T @ error
+    output[-1] -= 0.5 * error.mean(0)
+    for rows in around:
+        np.subtract.at(inputs, rows, 0.5 / 16 * back)
+    model.train(words, sizes, 0.5)
+    assert all(np.allclose(got, want, atol=1e-5) for got, want in zip(model.parts(), (inputs, output)))
+
+
 def test_each_text_is_judged_once(spark):
     texts = [("good words in a row %d" % i, i % 2) for i in range(20)]
     model = site_quality.fit_quality_model([t.encode() for t, _ in texts], [g == 0 for _, g in texts])
