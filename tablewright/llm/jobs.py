@@ -116,10 +116,10 @@ def mixing_rates(spark: SparkSession, docs: DataFrame, budget: float | None = No
     """
     model = mixing.learn_domains(docs, F.col("text"), F.col("lang"))
     members = work_path(spark, "mixing")
-    docs.select(mixing.membership(F.col("text"), model).alias("m")).select("m.*").write.parquet(members)
+    docs.withColumn("mix", mixing.membership(F.col("text"), model)).write.parquet(members)  # each text is classified once
+    rated = spark.read.parquet(members)
     weights = [DOMAIN_WEIGHTS.get(d) for d in model.domains]
-    rates = mixing.fit_rates(spark.read.parquet(members), weights, MOST_COPIES, least=1.0 if budget is None else 0.0, budget=budget)
-    rated = docs.withColumn("mix", mixing.membership(F.col("text"), model))
+    rates = mixing.fit_rates(rated.select("mix.*"), weights, MOST_COPIES, least=1.0 if budget is None else 0.0, budget=budget)
     rated = rated.withColumn("mix", F.struct("mix.*", rates.of("mix.p").alias("rate")))
     return rated.withColumn("mix", F.struct("mix.*", mixing.copies(F.col("mix.rate"), "doc_id", "text").alias("copies")))
 

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tablewright.llm import mixing, pseudo_likelihood, site_quality
+from tablewright.llm import jobs, mixing, pseudo_likelihood, site_quality
 
 
 def sentence(pick: random.Random, letters: str, n: int) -> str:
@@ -160,6 +160,13 @@ def test_training_follows_the_gradient_in_reused_memory():
     assert all(np.allclose(got, want, atol=1e-5) for got, want in zip(model.parts(), (inputs, output)))
 
 
+def test_each_text_is_classified_once_for_mixing(spark):
+    rows = [(i, "aa bb cc" if i % 2 else "xx yy zz", "en" if i % 2 else "de") for i in range(40)]
+    mixed = jobs.mixing_rates(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert "ArrowEvalPython" not in mixed._jdf.queryExecution().optimizedPlan().toString()
+    assert mixed.count() == 40
+
+
 def test_each_text_is_judged_once(spark):
     texts = [("good words in a row %d" % i, i % 2) for i in range(20)]
     model = site_quality.fit_quality_model([t.encode() for t, _ in texts], [g == 0 for _, g in texts])
