@@ -14,6 +14,10 @@ from tablewright.llm.tokens import modest_batches
 from tablewright.session import work_path
 
 
+#: Words whose token ids a worker keeps while it packs. Executors still hold memory from the stages before.
+PACKING_MEMO = 150_000
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Removes documents without letters and those that read like none of the labelled languages."""
     modest_batches(spark)
@@ -43,7 +47,7 @@ def balanced_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def training_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The token ids of every document in pieces, with their places in the training windows and a checksum."""
-    return packing.pack_documents(docs, jobs.word_vocabulary(), jobs.WINDOW_TOKENS).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack_documents(docs, jobs.word_vocabulary(), jobs.WINDOW_TOKENS, memo_words=PACKING_MEMO).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [

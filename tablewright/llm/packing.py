@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.llm.tokens import as_bytes, text_encoder
+from tablewright.llm.tokens import MEMO_WORDS, as_bytes, text_encoder
 
 #: Windows that are balanced against each other, and the longest piece cut from what doesn't fill a window.
 GROUP_WINDOWS, PIECE_TOKENS = 128, 512
@@ -78,19 +78,20 @@ def balanced_windows(sizes: np.ndarray, capacity: int) -> np.ndarray:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, end_id: int = 1,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+                   id_col: str = "doc_id", text_col: str = "text", memo_words: int = MEMO_WORDS) -> DataFrame:
     """Pieces of documents in windows: (id, start, length, ids, doc_tokens, sequence_id, offset).
 
     ``ids`` holds the piece's tokens as little-endian unsigned 32-bit integers. Each
     document ends with ``end_id``, so an empty or NULL text gives one piece of one
     token. Repeated rows are packed once each. Other columns are ignored.
+    ``memo_words`` are the words whose ids a worker keeps; with fewer it needs less memory and more time.
     """
     id_type = docs.schema[id_col].dataType.simpleString()
 
     def pack(batches: Iterator) -> Iterator:
         import pyarrow as pa
 
-        encoder, end = text_encoder(tokenizer_path), np.array([end_id], "<u4").tobytes()
+        encoder, end = text_encoder(tokenizer_path, memo_words), np.array([end_id], "<u4").tobytes()
         sequence = TaskContext.get().partitionId() << 32
         names = ["id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
         slack = min(SLACK, capacity // 8)

@@ -42,13 +42,14 @@ def slices(texts: list[bytes], limit: int = SLICE_BYTES) -> Iterator[list[bytes]
 class TextEncoder:
     """Encodes UTF-8 texts into little-endian unsigned 32-bit ids, without added special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, memo_words: int = MEMO_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.memo_words = memo_words
         self.memo: dict[bytes, bytes] = {}
         self.earlier: dict[bytes, bytes] = {}  # the memo before; words still in use move on from it
         added = list(self.tokenizer.get_added_tokens_decoder().values())
@@ -108,7 +109,7 @@ class TextEncoder:
             split = [text.split() for text in (map(self._one_case, part) if self.any_case else part)]
             words = set().union(*split)
             new = words.difference(self.memo)
-            if len(self.memo) + len(new) > MEMO_WORDS:
+            if len(self.memo) + len(new) > self.memo_words:
                 self.memo, self.earlier, new = {}, self.memo, words
             self._learn(new)
             for text in split:
@@ -149,9 +150,9 @@ def kept_in_worker(name: str, make: Callable[[], object]):
     return _in_use[name]
 
 
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a vocabulary file, loaded once per worker."""
-    return kept_in_worker(f"encoder {path}", lambda: TextEncoder(path))
+def text_encoder(path: str, memo_words: int = MEMO_WORDS) -> TextEncoder:
+    """The encoder of a vocabulary file, loaded once per worker. A smaller memo takes less memory and more time."""
+    return kept_in_worker(f"encoder {memo_words} {path}", lambda: TextEncoder(path, memo_words))
 
 
 def tokenizer_version(path: str) -> str:

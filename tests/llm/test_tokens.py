@@ -121,6 +121,15 @@ def test_token_files_round_trip(odd_docs, no_docs, tmp_out):
     assert zlib.crc32(everything.astype("<u4").tobytes()) != 0
 
 
+def test_a_small_memo_changes_no_ids():
+    texts = [f"w{i % 90} river, Stone{i}. the w{i % 7}" for i in range(400)]
+    encoder = text_encoder(vocabulary(), memo_words=50)
+    for first in range(0, 400, 10):
+        part = texts[first:first + 10]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.ids([t.encode() for t in part])] == library_ids(part)
+        assert len(encoder.memo) <= 100 and len(encoder.earlier) <= 100
+
+
 def test_capital_letters_keep_their_ids_beside_added_tokens():
     texts = ["Plain Words. AND capitals, È", "<|endoftext|> Some WORDS", "<|EndOfText|> Some WORDS", "x<|ENDOFTEXT|>.", "", " . , .. ,. A. 3. É."]
     got = text_encoder(vocabulary("word_bpe_49k.json")).ids([t.encode() for t in texts])
