@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 from pyspark import TaskContext
@@ -49,11 +49,8 @@ def words_of(texts: list[bytes]) -> tuple[list[bytes], np.ndarray]:
 class Places(dict):
     """The place of each known word; all others have the place after the last."""
 
-    def __missing__(self, word: bytes) -> int:
-        return len(self)
-
     def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        return np.fromiter(map(self.get, words, repeat(len(self))), np.int64, len(words))
 
 
 @dataclass
@@ -70,6 +67,14 @@ class WindowModel:
     rare: float
     counts: str = ""
 
+    def to_train(self) -> WindowModel:
+        """The model with weights of its own.
+
+        ``astype`` gives them NumPy's own data type. Arrays that Spark sends to a worker have an equal one, with which
+        ``subtract.at`` is several times slower.
+        """
+        return replace(self, weights=self.weights.astype(np.float32))
+
     def parts(self) -> tuple[np.ndarray, np.ndarray]:
         """Input weights, a row per offset and class (the last class stands for the edge of a text), and output weights, the constants last."""
         inputs = len(OFFSETS) * (CLASSES + 1) * HIDDEN
@@ -217,7 +222,7 @@ def train_window_model(docs: DataFrame, text_col: str = "text", one_in: int = 1,
         def improve(batches: Iterator, start=model, rate=rate) -> Iterator:
             import pyarrow as pa
 
-            own, seen = replace(start, weights=start.weights.copy()), 0
+            own, seen = start.to_train(), 0
             for batch in batches:
                 for part in slices(as_bytes(batch.column(0)), 400_000):
                     words, sizes = words_of(part)

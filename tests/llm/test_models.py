@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import pickle
 import random
 import zlib
 
@@ -160,6 +161,13 @@ def test_training_follows_the_gradient_in_reused_memory():
     assert all(np.allclose(got, want, atol=1e-5) for got, want in zip(model.parts(), (inputs, output)))
 
 
+def test_weights_sent_to_a_worker_train_as_fast():
+    sent = pickle.loads(pickle.dumps(pseudo_likelihood.first_model({b"one": 5, b"two": 3})))
+    own = sent.to_train()
+    assert own.weights.dtype is np.dtype(np.float32)  # an equal type isn't enough for the fast way
+    assert np.array_equal(own.weights, sent.weights) and not np.shares_memory(own.weights, sent.weights)
+
+
 def test_each_text_is_classified_once_for_mixing(spark):
     rows = [(i, "aa bb cc" if i % 2 else "xx yy zz", "en" if i % 2 else "de") for i in range(40)]
     mixed = jobs.mixing_rates(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string"))
