@@ -1,7 +1,7 @@
 """Comparing tables as multisets, whole rows or column by column, without matching rows one by one.
 
-Both tables' values are counted, and the counts meet in one aggregation. Values that are
-frequent are counted before the shuffle, so they cost one record per task.
+The values of both tables are counted in one aggregation, so a task holds each of its values once.
+Values that are frequent are counted before the shuffle, so they cost one record per task.
 """
 
 from __future__ import annotations
@@ -38,7 +38,7 @@ def columns_compared(df: DataFrame, other: DataFrame) -> DataFrame:
     Both tables have the same columns. Returns (column_name, position, out_type, n_rows, n_missing, n_distinct, same).
     """
     infos = C.columns_of(df)
-    values = P.value_table(df, infos, shorten=True).withColumn("m", F.lit(0)).union(P.value_table(other, C.columns_of(other), shorten=True).select(*VALUE, F.lit(0), "n"))
+    values = P.cell_table(df, infos, shorten=True).withColumn("m", F.lit(0)).union(P.cell_table(other, C.columns_of(other), shorten=True).select(*VALUE, F.lit(0), "n"))
     values = values.groupBy(*VALUE).agg(F.sum("n").alias("n"), F.sum("m").alias("m"))
     present = F.coalesce(F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull(), F.lit(False))
     stats = values.groupBy("pos").agg(
@@ -69,12 +69,12 @@ def reduction_losses(source: DataFrame, reduced: DataFrame, plan: ReductionPlan)
     finite = F.abs(value) < F.lit(float("inf"))
     error = F.when(finite & (value != 0) & F.col("pos").isin(floats), F.abs(F.col("w") - value) / F.abs(value))
     typed = apply_plan(source, exact)
-    before = P.value_table(typed, C.columns_of(typed), shorten=True).withColumn("w", written)
+    before = P.cell_table(typed, C.columns_of(typed), shorten=True).withColumn("w", written)
     before = before.select("pos", "l", F.col("w").alias("d"), "s", "n", F.lit(0).alias("kept"),
                            F.when(finite & (F.col("w") != value), F.col("n")).otherwise(0).alias("rounded"), error.alias("error"))
     places = {i.name: i.position for i in infos}
     read_back = [replace(i, position=places[i.name]) for i in C.columns_of(reduced)]
-    after = P.value_table(reduced, read_back, shorten=True).select(*VALUE, F.lit(0), "n", F.lit(0), F.lit(None).cast("double"))
+    after = P.cell_table(reduced, read_back, shorten=True).select(*VALUE, F.lit(0), "n", F.lit(0), F.lit(None).cast("double"))
     values = before.union(after).groupBy(*VALUE).agg(*[F.sum(c).alias(c) for c in ("n", "kept", "rounded")], F.max("error").alias("error"))
 
     present = F.col("l").isNotNull() | F.col("d").isNotNull() | F.col("s").isNotNull()

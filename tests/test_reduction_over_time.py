@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
 from dataclasses import replace
 
@@ -84,6 +85,8 @@ def test_differences_are_found(spark):
     assert rows_differing(one, one) == 0 and rows_differing(one, other) == 2
     assert [tuple(r) for r in columns_compared(one, other).orderBy("position").collect()] == [("x", 0, "int", 3, 0, 2, False), ("y", 1, "string", 3, 1, 1, False)]
     assert all(r.same for r in columns_compared(one, one.orderBy(F.desc("x"))).collect())
+    plan = columns_compared(one, other)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[pos#\d+, l#", plan)) == 1  # a task holds one table of values, not one per side
 
 
 def test_losses_equal_a_comparison_row_by_row(spark, sf001):
