@@ -256,6 +256,16 @@ def fit_language_model(rows: DataFrame, text: Column, lang: Column) -> LanguageM
     return train_network(rows.sparkSession.read.parquet(count_labelled_words(rows, text, lang)))
 
 
+def score_levels(rows: DataFrame, text: Column, model: LanguageModel) -> DataFrame:
+    """How many texts reach which score, by their number of words and whether they have a language at all.
+
+    Texts without one are counted too: to leave them out, Spark would read every text twice, in two workers per task.
+    """
+    words = F.least(F.size(F.split(text, r"\s+")), F.lit(ENOUGH_WORDS))
+    found = rows.select(words.alias("words"), predict_language(text, model).alias("found"))
+    return found.groupBy("words", (F.col("found.lang") != UNKNOWN).alias("known"), F.floor(F.col("found.score") * LEVELS).alias("level")).count()
+
+
 def fit_with_least_score(rows: DataFrame, text: Column, lang: Column) -> tuple[LanguageModel, float]:
     """A model, and the score below which a text is in none of its languages.
 
@@ -266,9 +276,7 @@ def fit_with_least_score(rows: DataFrame, text: Column, lang: Column) -> tuple[L
     model = fit_language_model(rows.where(~unseen), text, lang)
     if not model.languages:
         return model, 0.0
-    found = rows.where(unseen & lang.isNotNull()).select(F.least(F.size(F.split(text, r"\s+")), F.lit(ENOUGH_WORDS)).alias("words"), predict_language(text, model).alias("found"))
-    level = F.floor(F.col("found.score") * LEVELS).alias("level")
-    scores = found.where(F.col("found.lang") != UNKNOWN).groupBy("words", level).count().collect()
+    scores = [r for r in score_levels(rows.where(unseen & lang.isNotNull()), text, model).collect() if r.known]
     enough = max((r.words for r in scores), default=0)
     known = sorted((r.level, r["count"]) for r in scores if r.words == enough)
     if not known:

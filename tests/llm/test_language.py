@@ -48,6 +48,15 @@ def test_held_out_texts_and_odd_ones(spark, odd_docs, no_docs):
     assert {r.p.lang for r in odd_docs.select(language.predict_language(F.col("text"), nothing).alias("p")).collect()} == {"und"}
 
 
+def test_scores_are_counted_in_one_reading(spark):
+    rng = np.random.default_rng(0)
+    model = language.LanguageModel(["xa", "xb"], language.GatedLayer(3, rng), language.GatedLayer(3, rng), np.zeros((7, 2), np.float32))
+    texts = spark.createDataFrame([("one two",), ("three four",), ("12",), (None,)], "text string")
+    levels = language.score_levels(texts, F.col("text"), model)
+    assert levels._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+    assert [(r.words, r.level, r["count"]) for r in levels.collect() if r.known] == [(2, language.LEVELS // 2, 2)]
+
+
 def test_every_labelled_text_is_learnt_from(spark):
     """Each of eight alphabets occurs in a single one of many texts (all of them made up for this test)."""
     pick = random.Random(2)
