@@ -7,6 +7,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tablewright.jobs import csv_tables, modelling
@@ -128,6 +129,14 @@ def test_gaps_are_named(spark):
     assert FE.fit_role_model(df, "y", ["whole", "part"], [], gaps="mean").gaps == ["part"]
 
 
+def test_scores_in_a_session_that_observed_metrics(spark):
+    df = spark.createDataFrame([(0, 1.0), (1, 2.0), (1, 0.5), (0, 2.5)], "y int, x double")
+    seen = Observation()
+    df.observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 4}
+    assert len(FE.fit_role_model(df, "y", ["x"], []).score(df, "y").collect()) == 4
+
+
 def test_from_csv_to_scores(spark, tmp_out):
     # Made-up records: a key the rules would drop as constant, gaps in a feature, and repeated records.
     pick = random.Random(9)
